@@ -82,3 +82,30 @@ def running_sum(
     summed = summed.withColumn(out, F.when(F.col("_off").isNull(), local).otherwise(local + F.col("_off")))
     drop = ["_off"] + (["_chunk"] if ck == "_chunk" else [])
     return summed.drop(*drop)
+
+
+def running_max(
+    df: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    chunk: Column | str,
+    value: str,
+    out: str,
+    include_current: bool = True,
+) -> DataFrame:
+    """Add ``out`` = max of ``value`` over rows of the group before (and, when
+    ``include_current``, at) this one in ``order``; NULL when there are none.
+
+    ``chunk`` must never decrease along ``order`` within a group.
+    """
+    group = list(group)
+    df, ck = _with_chunk(df, chunk)
+    tops = df.groupBy(*group, ck).agg(F.max(value).alias("_m"))
+    before = Window.partitionBy(*group).orderBy(ck).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tops.select(*group, ck, F.max("_m").over(before).alias("_prior"))
+    last = Window.currentRow if include_current else -1
+    inside = Window.partitionBy(*group, ck).orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
+    joined = _null_safe_join(df, offsets, [*group, ck])
+    joined = joined.withColumn(out, F.greatest(F.max(value).over(inside), F.col("_prior")))
+    drop = ["_prior"] + (["_chunk"] if ck == "_chunk" else [])
+    return joined.drop(*drop)

@@ -1,0 +1,4 @@
+BACKTEST_JOURNAL = BACKTEST_STATISTICS = ENTRIES_AT_TIME = TRADE_BARRIERS = PROBE_FIRST_TOUCH = OPEN_TRADES = ""
+BOTH_TOUCHED_TRADES = BACKTEST_EQUITY_CURVE = BAR_RANGE = BAR_GAP_REPORT = BAR_REVISION_LOG = HOURLY_BARS_RESAMPLE = ""
+DAILY_BARS_RESAMPLE = REPEATED_HOUR_BARS = CROSS_FEED_DIVERGENCE = STRATEGY_VALIDATION = TRADE_NUMBERING = ""
+EQUITY_CURVE = JOURNAL_STATISTICS = TRADE_DURATION_SUMMARY = EVENT_HOURLY_BARS = EVENT_BACKTEST_STATISTICS = ""
