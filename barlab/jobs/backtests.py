@@ -189,3 +189,116 @@ def single_probe_first_touch(
         .alias("close_price"),
         seconds_between(F.col("entry_time"), F.col("close_time")).alias("time_difference_s"),
     )
+
+
+# Reference SQL (DuckDB, tables as views) for the default strategy 09:00 buy 10 / 5, lot 0.20.
+# The exit is found by a plain theta join, independent of the block search.
+_CURRENT_BARS_CTE = """
+cur AS (
+  SELECT feed, symbol, seq, bar_time, open, high, low, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, symbol, seq ORDER BY ingested_at DESC) AS rn
+    FROM minute_bars) WHERE rn = 1)"""
+
+TRADES_SQL_BODY = """,
+e AS (
+  SELECT feed, symbol, seq AS entry_seq, bar_time AS entry_time, CAST(open AS DECIMAL(7,2)) AS open_price
+  FROM cur WHERE hour(bar_time) = 9 AND minute(bar_time) = 0 AND second(bar_time) = 0),
+t AS (
+  SELECT *, CAST(open_price + 10 AS DECIMAL(7,2)) AS tp_price, CAST(open_price - 5 AS DECIMAL(7,2)) AS sl_price
+  FROM e),
+x AS (SELECT *, greatest(tp_price, sl_price) AS up, least(tp_price, sl_price) AS lo FROM t),
+m AS (
+  SELECT x.feed, x.symbol, x.entry_seq, min(b.seq) AS exit_seq
+  FROM x JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.bar_time >= x.entry_time
+   AND (b.high >= x.up OR b.low <= x.lo)
+  GROUP BY 1, 2, 3),
+r AS (
+  SELECT x.*, b.seq AS exit_seq, b.bar_time AS exit_time, b.high AS exit_high, b.low AS exit_low,
+         CAST(CASE WHEN b.high >= x.up THEN b.high ELSE b.low END AS DECIMAL(7,2)) AS close_price
+  FROM x LEFT JOIN m USING (feed, symbol, entry_seq)
+  LEFT JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.seq = m.exit_seq),
+j AS (
+  SELECT feed, symbol, CAST(row_number() OVER (PARTITION BY feed, symbol ORDER BY entry_seq) AS BIGINT) AS id,
+         entry_seq, entry_time, 'buy' AS type, CAST(0.20 AS DECIMAL(3,2)) AS lot_size, open_price, tp_price,
+         sl_price, close_price, exit_time, CAST(date_diff('second', entry_time, exit_time) AS BIGINT) AS duration_s,
+         CAST(CASE WHEN close_price > open_price THEN abs(open_price - tp_price)
+                   ELSE -abs(open_price - sl_price) END AS DECIMAL(7,2)) AS utility_pips,
+         exit_seq, exit_high >= up AND exit_low <= lo AS both_touched
+  FROM r WHERE exit_seq IS NOT NULL)"""
+_TRADES_CTE = _CURRENT_BARS_CTE + TRADES_SQL_BODY
+
+BACKTEST_JOURNAL_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, id, entry_seq, entry_time, type, lot_size, open_price, tp_price, sl_price, close_price,
+       exit_time, duration_s, utility_pips FROM j"""
+
+ENTRIES_AT_TIME_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, CAST(row_number() OVER (PARTITION BY feed, symbol ORDER BY seq) AS BIGINT) AS id,
+       seq AS entry_seq, bar_time AS entry_time, CAST(open AS DECIMAL(7,2)) AS open_price
+FROM cur WHERE hour(bar_time) = 9 AND minute(bar_time) = 0 AND second(bar_time) = 0"""
+
+TRADE_BARRIERS_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, entry_seq, entry_time, open_price, tp_price, sl_price, 'buy' AS type,
+       CAST(0.20 AS DECIMAL(3,2)) AS lot_size FROM t"""
+
+OPEN_TRADES_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, entry_seq, entry_time, open_price, tp_price, sl_price FROM r WHERE exit_seq IS NULL"""
+
+BOTH_TOUCHED_TRADES_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, entry_seq, exit_seq, type, utility_pips FROM j WHERE both_touched"""
+
+BACKTEST_EQUITY_CURVE_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, id, entry_time, utility_pips,
+       CAST(sum(utility_pips) OVER (PARTITION BY feed, symbol ORDER BY id) AS DECIMAL(17,2)) AS equity FROM j"""
+
+OVERNIGHT_TRADES_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, CAST(count(*) AS BIGINT) AS closed,
+       CAST(count(*) FILTER (WHERE duration_s = 0) AS BIGINT) AS same_bar,
+       CAST(count(*) FILTER (WHERE duration_s > 86400) AS BIGINT) AS over_one_day,
+       CAST(max(duration_s) AS BIGINT) AS max_duration_s
+FROM j GROUP BY feed, symbol"""
+
+# Statistics over trades u in order o per group g (a CTE named s with g..., o, u), one row per key in k.
+STATISTICS_SELECT = """
+agg AS (
+  SELECT {g}, count(*) AS n, count(*) FILTER (WHERE u > 0) AS w, count(*) FILTER (WHERE u < 0) AS l,
+         sum(u) FILTER (WHERE u > 0) AS gain, sum(u) FILTER (WHERE u < 0) AS lost, sum(u) AS net,
+         max(eq) AS mx, min(eq) AS mn
+  FROM (SELECT *, sum(u) OVER (PARTITION BY {g} ORDER BY {o} ROWS UNBOUNDED PRECEDING) AS eq FROM s)
+  GROUP BY {g}),
+fin AS (
+  SELECT k.*, CAST(a.n AS BIGINT) AS total_trades, CAST(coalesce(a.w, 0) AS BIGINT) AS win_trades,
+         CAST(coalesce(a.l, 0) AS BIGINT) AS loss_trades, CAST(round(a.gain) AS BIGINT) AS pips_gains,
+         CAST(round(abs(a.lost)) AS BIGINT) AS pips_losses, CAST(round(a.net) AS BIGINT) AS pips_utility,
+         CAST(round(a.mx) AS BIGINT) AS max_pips_utility, CAST(round(a.mn) AS BIGINT) AS min_pips_utility
+  FROM k LEFT JOIN agg a USING ({g})),
+out AS (
+  SELECT *, CASE WHEN total_trades IS NULL THEN '%'
+                 ELSE printf('%d.%02d%%', ((20000 * win_trades + total_trades) // (2 * total_trades)) // 100,
+                                          ((20000 * win_trades + total_trades) // (2 * total_trades)) % 100) END AS win_rate,
+         CASE WHEN pips_losses > 0 THEN CAST(printf('%d.%02d', ((200 * pips_gains + pips_losses) // (2 * pips_losses)) // 100,
+                                                   ((200 * pips_gains + pips_losses) // (2 * pips_losses)) % 100) AS DECIMAL(20,2)) END
+           AS profit_factor
+  FROM fin)"""
+
+STATISTICS_COLUMNS_SQL = (
+    "total_trades, win_trades, loss_trades, pips_gains, pips_losses, pips_utility, win_rate, profit_factor, "
+    "max_pips_utility, min_pips_utility"
+)
+
+BACKTEST_STATISTICS_SQL = "WITH " + _TRADES_CTE + """,
+s AS (SELECT feed, symbol, id, utility_pips AS u FROM j),
+k AS (SELECT DISTINCT feed, symbol FROM cur),""" + STATISTICS_SELECT.format(g="feed, symbol", o="id") + """
+SELECT feed, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"
+
+# Probes: first bar at or after the probe time reaching either price, by a plain theta join.
+PROBE_FIRST_TOUCH_SQL = "WITH " + _CURRENT_BARS_CTE + """,
+p AS (SELECT DISTINCT probe_id, feed, symbol, entry_time, greatest(val1, val2) AS up, least(val1, val2) AS lo
+      FROM probes),
+m AS (SELECT p.probe_id, min(b.seq) AS close_seq FROM p JOIN cur b
+        ON b.feed = p.feed AND b.symbol = p.symbol AND b.bar_time >= p.entry_time AND (b.high >= p.up OR b.low <= p.lo)
+      GROUP BY p.probe_id)
+SELECT p.probe_id, b.bar_time AS close_time, m.close_seq,
+       CAST(CASE WHEN b.high >= p.up THEN b.high ELSE b.low END AS DECIMAL(7,2)) AS close_price,
+       CAST(date_diff('second', p.entry_time, b.bar_time) AS BIGINT) AS time_difference_s,
+       b.high >= p.up AND b.low <= p.lo AS both_touched
+FROM p JOIN m USING (probe_id) JOIN cur b ON b.feed = p.feed AND b.symbol = p.symbol AND b.seq = m.close_seq"""

@@ -125,3 +125,80 @@ def approx_distinct_trading_days(spark: SparkSession, tables_dir: str) -> DataFr
     return mb.groupBy("symbol").agg(
         F.approx_count_distinct(F.to_date("bar_time"), 0.01).cast("bigint").alias("days")
     )
+
+
+# Reference SQL (DuckDB, tables as views).
+_CURRENT_BARS_CTE = """
+cur AS (
+  SELECT feed, symbol, seq, bar_time, open, high, low, close, ingested_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, symbol, seq ORDER BY ingested_at DESC) AS rn
+    FROM minute_bars) WHERE rn = 1)"""
+
+BAR_RANGE_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, seq, bar_time, CAST(abs(high - low) AS DECIMAL(6,2)) AS pips FROM cur"""
+
+BAR_GAP_REPORT_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT a.feed, a.symbol, a.seq AS seq_before, a.bar_time AS time_before, b.bar_time AS time_after,
+       CAST(date_diff('second', a.bar_time, b.bar_time) AS BIGINT) AS gap_seconds
+FROM cur a JOIN cur b ON a.feed = b.feed AND a.symbol = b.symbol AND b.seq = a.seq + 1
+WHERE date_diff('second', a.bar_time, b.bar_time) <> 60"""
+
+HOURLY_BARS_RESAMPLE_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, date_trunc('hour', bar_time) AS hour_time,
+       CAST(date_diff('hour', TIMESTAMP '1970-01-01 00:00:00', date_trunc('hour', bar_time)) AS BIGINT) AS seq,
+       arg_min_null(open, seq) AS open, max(high) AS high, min(low) AS low, arg_max_null(close, seq) AS close,
+       CAST(count(*) AS BIGINT) AS bars
+FROM cur GROUP BY feed, symbol, date_trunc('hour', bar_time)"""
+
+DAILY_BARS_RESAMPLE_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, CAST(bar_time AS DATE) AS bar_date, arg_min_null(open, seq) AS open, max(high) AS high,
+       min(low) AS low, arg_max_null(close, seq) AS close, CAST(count(*) AS BIGINT) AS bars,
+       CAST(max(high) - min(low) AS DECIMAL(6,2)) AS pips
+FROM cur GROUP BY feed, symbol, CAST(bar_time AS DATE)"""
+
+REPEATED_HOUR_BARS_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT b.feed, b.symbol, b.seq, b.bar_time,
+       (SELECT min(e.seq) FROM cur e WHERE e.feed = b.feed AND e.symbol = b.symbol AND e.seq < b.seq
+          AND e.bar_time = b.bar_time) AS earlier_seq
+FROM cur b
+WHERE EXISTS (SELECT 1 FROM cur e WHERE e.feed = b.feed AND e.symbol = b.symbol AND e.seq < b.seq
+                AND e.bar_time >= b.bar_time)"""
+
+CROSS_FEED_DIVERGENCE_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT a.symbol, a.bar_time, a.feed AS feed_a, a.seq AS seq_a, b.feed AS feed_b, b.seq AS seq_b,
+       CAST(greatest(abs(a.open - b.open), abs(a.high - b.high), abs(a.low - b.low)) AS DECIMAL(6,2)) AS max_diff
+FROM cur a JOIN cur b ON a.symbol = b.symbol AND a.bar_time = b.bar_time AND a.feed < b.feed
+WHERE greatest(abs(a.open - b.open), abs(a.high - b.high), abs(a.low - b.low)) > 0"""
+
+BAR_REVISION_LOG_SQL = """
+WITH v AS (SELECT DISTINCT feed, symbol, seq, bar_time, open, high, low, close, ingested_at FROM minute_bars),
+g AS (SELECT feed, symbol, seq, count(*) AS versions, arg_min(v, ingested_at) AS f, arg_max(v, ingested_at) AS l
+      FROM v GROUP BY feed, symbol, seq HAVING count(*) >= 2)
+SELECT feed, symbol, seq, l.bar_time AS bar_time, CAST(versions AS BIGINT) AS versions,
+       f.open AS first_open, f.high AS first_high, f.low AS first_low, f.close AS first_close,
+       l.open AS final_open, l.high AS final_high, l.low AS final_low, l.close AS final_close,
+       f.ingested_at AS first_ingested, l.ingested_at AS final_ingested
+FROM g"""
+
+BAR_ANOMALY_REPORT_SQL = "WITH " + _CURRENT_BARS_CTE + """,
+n AS (SELECT c.*, p.high AS ph, x.high AS nh FROM cur c
+      LEFT JOIN cur p ON p.feed = c.feed AND p.symbol = c.symbol AND p.seq = c.seq - 1
+      LEFT JOIN cur x ON x.feed = c.feed AND x.symbol = c.symbol AND x.seq = c.seq + 1)
+SELECT feed, symbol, seq, bar_time, 'high_below_body' AS flag FROM n WHERE high < open OR high < close
+UNION ALL SELECT feed, symbol, seq, bar_time, 'low_above_body' FROM n WHERE low > open OR low > close
+UNION ALL SELECT feed, symbol, seq, bar_time, 'high_below_low' FROM n WHERE high < low
+UNION ALL SELECT feed, symbol, seq, bar_time, 'spike' FROM n
+  WHERE ph IS NOT NULL AND nh IS NOT NULL AND high > greatest(ph, nh) + open * 0.01"""
+
+BAR_SERIES_COVERAGE_SQL = "WITH " + _CURRENT_BARS_CTE + """,
+t AS (SELECT feed, symbol, min(bar_time) AS first_time, max(bar_time) AS last_time, count(*) AS rows_,
+             max(seq) AS max_seq, count(DISTINCT CAST(bar_time AS DATE)) AS days
+      FROM minute_bars GROUP BY feed, symbol),
+d AS (SELECT feed, symbol, seq, count(*) AS versions FROM (SELECT DISTINCT * FROM minute_bars) GROUP BY 1, 2, 3),
+s AS (SELECT feed, symbol, count(*) AS bars, sum(versions) AS distinct_rows,
+             count(*) FILTER (WHERE versions >= 2) AS revised FROM d GROUP BY 1, 2),
+c AS (SELECT feed, symbol, count(*) FILTER (WHERE close IS NULL) AS null_close FROM cur GROUP BY 1, 2)
+SELECT feed, symbol, first_time, last_time, CAST(bars AS BIGINT) AS bars, CAST(days AS BIGINT) AS days,
+       CAST(rows_ AS BIGINT) AS rows, CAST(rows_ - distinct_rows AS BIGINT) AS repeats,
+       CAST(revised AS BIGINT) AS revised, CAST(null_close AS BIGINT) AS null_close, max_seq
+FROM t JOIN s USING (feed, symbol) JOIN c USING (feed, symbol)"""

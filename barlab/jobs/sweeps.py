@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,24 +34,25 @@ def strategy_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result
 
 
+def _sweep_dir(spark: SparkSession, tables_dir: str) -> str:
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return table_path(spark, f"sweep-{digest}")
+
+
 def strategy_sweep_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Journal of closed trades of every valid strategy on every series, written as ``sweep_journal``."""
-    journal = sweep.sweep_journal(bars(spark, tables_dir), _strategies(spark, tables_dir))
-    return write_table(journal, "sweep_journal", partition_by=["strategy_id"])
+    """Journal of closed trades of every valid strategy on every series (restartable sweep)."""
+    journal, _ = sweep.run_sweep(spark, bars(spark, tables_dir), _strategies(spark, tables_dir), _sweep_dir(spark, tables_dir))
+    return journal
 
 
 def strategy_sweep_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Statistics of every valid strategy on every series.
+    """Statistics of every valid strategy on every series, also without closed trades.
 
-    Invalid strategies are recorded by ``strategy_validation``. The journal is
-    written first, partitioned by strategy, and the statistics are computed
-    from the written journal and written as ``sweep_statistics``.
+    The sweep quarantines invalid strategies, writes journal and statistics
+    per strategy and skips strategies finished by an earlier, interrupted run.
     """
-    strategy_validation(spark, tables_dir)
-    current = bars(spark, tables_dir)
-    journal = strategy_sweep_journal(spark, tables_dir)
-    stats = sweep.sweep_statistics(current, _strategies(spark, tables_dir), journal=journal)
-    return write_table(stats, "sweep_statistics")
+    _, stats = sweep.run_sweep(spark, bars(spark, tables_dir), _strategies(spark, tables_dir), _sweep_dir(spark, tables_dir))
+    return stats
 
 
 def strategy_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +91,21 @@ def hourly_backtest(
     strategy = Strategy(hour, 0, side, tp, sl, lot_size)
     journal = bt.backtest_journal(hourly, strategy)
     return journal_statistics(journal, ["feed", "symbol"], ["id"], entry_chunk(), groups=bt.series_of(hourly))
+
+
+# Reference SQL (DuckDB, tables as views).
+STRATEGY_VALIDATION_SQL = """
+SELECT s.strategy_id,
+       CASE WHEN s.start_hour IS NULL OR s.start_minute IS NULL OR s.type_order IS NULL OR s.take_profit IS NULL
+                 OR s.stop_loss IS NULL OR s.lot_size IS NULL THEN 'null_argument'
+            WHEN s.type_order NOT IN ('buy', 'sell') THEN 'bad_side' END IS NULL AS valid,
+       CASE WHEN s.start_hour IS NULL OR s.start_minute IS NULL OR s.type_order IS NULL OR s.take_profit IS NULL
+                 OR s.stop_loss IS NULL OR s.lot_size IS NULL THEN 'null_argument'
+            WHEN s.type_order NOT IN ('buy', 'sell') THEN 'bad_side' END AS reason,
+       (SELECT min(o.strategy_id) FROM strategies o
+         WHERE o.strategy_id <> s.strategy_id
+           AND o.start_hour IS NOT DISTINCT FROM s.start_hour AND o.start_minute IS NOT DISTINCT FROM s.start_minute
+           AND o.type_order IS NOT DISTINCT FROM s.type_order AND o.take_profit IS NOT DISTINCT FROM s.take_profit
+           AND o.stop_loss IS NOT DISTINCT FROM s.stop_loss AND o.lot_size IS NOT DISTINCT FROM s.lot_size)
+         AS duplicate_of
+FROM strategies s"""

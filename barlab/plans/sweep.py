@@ -11,14 +11,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from barlab.functions.prices import LOT_SIZE, SIDES, TRADE_PRICE
 from barlab.functions.timecols import quarter_start
 from barlab.operators.entries import SERIES, add_barriers, entry_chunk
-from barlab.operators.journal import JOURNAL_COLUMNS, journal_statistics, number_journal, resolve_trades
-from barlab.operators.strategies import valid_strategies
+from barlab.operators.journal import (
+    JOURNAL_COLUMNS,
+    STATISTICS_COLUMNS,
+    journal_statistics,
+    number_journal,
+    resolve_trades,
+)
+from barlab.operators.strategies import valid_strategies, validate_strategies
+from barlab.session import run_path
 
 TP_GRID = (5, 10, 20, 50, 100, 250)
 SL_GRID = (5, 10, 20, 50, 100)
@@ -184,3 +192,89 @@ def walk_forward(
         F.coalesce("pips", zero).alias("pips"), F.coalesce("trades", zero).alias("trades"),
     )
 
+
+
+def _read_or_none(spark, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
+def run_sweep(
+    spark: SparkSession,
+    bars: DataFrame,
+    strategies: DataFrame,
+    out_dir: str,
+    batch_size: int = 200,
+) -> tuple[DataFrame, DataFrame]:
+    """Backtest every valid strategy on every series, restartably; returns ``(journal, statistics)``.
+
+    Layout under ``out_dir``:
+
+    * ``quarantine`` - invalid strategies with the reason they failed validation;
+    * ``journal`` and ``statistics`` - partitioned by ``batch``, the smallest
+      strategy id of the batch;
+    * ``done`` - ids of strategies whose results are written.
+
+    Strategies run in batches of ``batch_size`` (by id); each batch is one
+    distributed job whose partition replaces any partial output of an
+    interrupted earlier attempt (dynamic partition overwrite), and only then
+    are its ids recorded as done. A restarted sweep skips the recorded
+    strategies. The current bars are written once per run so batches do not
+    recompute them. Only strategy ids - bounded by the strategies table, not by
+    the bars - reach the driver.
+    """
+    checked = validate_strategies(strategies)
+    checked.where(~F.col("valid")).join(strategies, "strategy_id").write.mode("overwrite").parquet(
+        f"{out_dir}/quarantine"
+    )
+    valid = valid_strategies(strategies)
+    done = _read_or_none(spark, f"{out_dir}/done")
+    pending = valid if done is None else valid.join(done, "strategy_id", "left_anti")
+    ids = [r["strategy_id"] for r in pending.select("strategy_id").orderBy("strategy_id").collect()]
+    if ids:
+        stage = run_path(spark, "sweep-bars")
+        bars.select(*SERIES, "seq", "bar_time", "open", "high", "low").write.parquet(stage)
+        staged = spark.read.parquet(stage)
+        series = staged.select(*SERIES).distinct()
+        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        try:
+            for start in range(0, len(ids), batch_size):
+                batch_ids = ids[start : start + batch_size]
+                tag = F.lit(batch_ids[0]).cast("bigint").alias("batch")
+                batch = valid.where(F.col("strategy_id").isin(batch_ids))
+                journal = sweep_journal(staged, batch)
+                journal.select("*", tag).write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/journal")
+                written = spark.read.parquet(f"{out_dir}/journal").where(F.col("batch") == batch_ids[0]).drop("batch")
+                pairs = batch.select("strategy_id").crossJoin(series)
+                stats = journal_statistics(written, ["strategy_id", *SERIES], ["id"], entry_chunk(), groups=pairs)
+                stats.select("*", tag).write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/statistics")
+                spark.createDataFrame([(i,) for i in batch_ids], "strategy_id bigint").write.mode("append").parquet(
+                    f"{out_dir}/done"
+                )
+        finally:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    keep = valid.select("strategy_id")
+    journal = _read_or_none(spark, f"{out_dir}/journal")
+    stats = _read_or_none(spark, f"{out_dir}/statistics")
+    if journal is None:
+        journal = spark.createDataFrame([], SWEEP_JOURNAL_SCHEMA)
+    if stats is None:
+        stats = spark.createDataFrame([], SWEEP_STATISTICS_SCHEMA)
+    journal = journal.join(keep, "strategy_id", "left_semi").select("strategy_id", *SERIES, *JOURNAL_COLUMNS)
+    stats = stats.join(keep, "strategy_id", "left_semi").select("strategy_id", *SERIES, *STATISTICS_COLUMNS)
+    return journal, stats
+
+
+SWEEP_JOURNAL_SCHEMA = (
+    "strategy_id bigint, feed string, symbol string, id bigint, entry_seq bigint, entry_time timestamp_ntz, "
+    "type string, lot_size decimal(3,2), open_price decimal(7,2), tp_price decimal(7,2), sl_price decimal(7,2), "
+    "close_price decimal(7,2), exit_time timestamp_ntz, duration_s bigint, utility_pips decimal(7,2)"
+)
+SWEEP_STATISTICS_SCHEMA = (
+    "strategy_id bigint, feed string, symbol string, total_trades bigint, win_trades bigint, loss_trades bigint, "
+    "pips_gains bigint, pips_losses bigint, pips_utility bigint, win_rate string, profit_factor decimal(20,2), "
+    "max_pips_utility bigint, min_pips_utility bigint"
+)
