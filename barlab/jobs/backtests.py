@@ -17,13 +17,13 @@ from barlab.operators.current import current_bars
 from barlab.operators.touch import first_touch
 from barlab.plans import backtest as bt
 from barlab.plans.backtest import DEFAULT_STRATEGY, Strategy
-from barlab.session import write_table
+from barlab.session import materialize, write_table
 from barlab.sources.tables import read_table
 
 
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current minute bars of ``tables_dir``."""
-    return current_bars(read_table(spark, tables_dir, "minute_bars"))
+    """Current minute bars of ``tables_dir``, materialized once for the branches of a backtest."""
+    return materialize(current_bars(read_table(spark, tables_dir, "minute_bars")), "current-bars")
 
 
 def entries_at_time(spark: SparkSession, tables_dir: str, hour: int = 9, minute: int = 0) -> DataFrame:
@@ -103,7 +103,8 @@ def _probe_searches(probes: DataFrame) -> DataFrame:
 
 def _probe_hits(probes: DataFrame, current: DataFrame) -> DataFrame:
     searches = _probe_searches(probes)
-    search_bars = current.select("feed", "symbol", "seq", F.col("bar_time").alias("time"), "high", "low")
+    extra = ["seq_block"] if "seq_block" in current.columns else []
+    search_bars = current.select("feed", "symbol", "seq", F.col("bar_time").alias("time"), "high", "low", *extra)
     hits = first_touch(searches, search_bars)
     return searches.join(hits, ["feed", "symbol", "entry_time", "upper", "lower"], "inner")
 
@@ -135,7 +136,10 @@ def probe_unresolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     probes = read_table(spark, tables_dir, "probes")
     current = bars(spark, tables_dir)
     searches = _probe_searches(probes)
-    hits = first_touch(searches, current.select("feed", "symbol", "seq", F.col("bar_time").alias("time"), "high", "low"))
+    extra = ["seq_block"] if "seq_block" in current.columns else []
+    hits = first_touch(
+        searches, current.select("feed", "symbol", "seq", F.col("bar_time").alias("time"), "high", "low", *extra)
+    )
     missing = searches.join(hits, ["feed", "symbol", "entry_time", "upper", "lower"], "left_anti")
     counted = count_at_or_after(missing, current, ["feed", "symbol"], "entry_time", "bar_time", "bars_after")
     known = current.select("feed", "symbol").distinct().withColumn("_known", F.lit(True))

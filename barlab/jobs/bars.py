@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barlab.operators import quality, resample
 from barlab.operators.current import current_bars
-from barlab.session import table_path
+from barlab.session import materialize, table_path
 from barlab.sources import bar_store
 from barlab.sources.tables import read_table
 
@@ -18,8 +18,10 @@ def _minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "minute_bars")
 
 
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_bars(_minute_bars(spark, tables_dir))
+def _current(spark: SparkSession, tables_dir: str, reused: bool = False) -> DataFrame:
+    """Current bars; ``reused`` materializes them once for plans that read them in several branches."""
+    current = current_bars(_minute_bars(spark, tables_dir))
+    return materialize(current) if reused else current
 
 
 def store_path(spark: SparkSession, tables_dir: str) -> str:
@@ -53,17 +55,17 @@ def bar_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bar_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consecutive bars (seq n, n + 1) not exactly one minute apart."""
-    return quality.bar_gaps(_current(spark, tables_dir))
+    return quality.bar_gaps(_current(spark, tables_dir, reused=True))
 
 
 def bar_anomaly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current bars with impossible or suspicious prices."""
-    return quality.bar_anomalies(_current(spark, tables_dir))
+    return quality.bar_anomalies(_current(spark, tables_dir, reused=True))
 
 
 def repeated_hour_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bars whose New York time repeats or runs backwards within their series."""
-    return quality.repeated_hour_bars(_current(spark, tables_dir))
+    return quality.repeated_hour_bars(_current(spark, tables_dir, reused=True))
 
 
 def bar_revision_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,7 +90,7 @@ def bar_column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cross_feed_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minutes where two feeds of a symbol disagree on open, high or low."""
-    return quality.cross_feed_divergence(_current(spark, tables_dir))
+    return quality.cross_feed_divergence(_current(spark, tables_dir, reused=True))
 
 
 def hourly_bars_resample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from barlab.operators.journal import journal_statistics
 from barlab.plans import backtest as bt
 from barlab.plans.backtest import DEFAULT_STRATEGY, Strategy
 from barlab.plans.events import event_hourly_bars as build_bars
+from barlab.session import materialize
 from barlab.sources.tables import read_table
 
 
@@ -19,7 +20,8 @@ def event_hourly_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return event_hourly_bars(spark, tables_dir).drop("events")
+    """Event bars materialized once for the branches of a backtest."""
+    return materialize(event_hourly_bars(spark, tables_dir).drop("events"), "event-bars")
 
 
 def event_backtest_journal(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:

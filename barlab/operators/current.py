@@ -29,11 +29,15 @@ def current_versions(
     """One row per ``key``: the version with the largest ``order``, all columns kept."""
     key = list(key)
     rest = [c for c in versions.columns if c not in key]
-    latest = F.max_by(F.struct(*rest), F.col(order)).alias("_v")
-    return versions.groupBy(*key).agg(latest).select(*key, *[F.col(f"_v.{c}").alias(c) for c in rest])
+    # One max_by per column keeps fixed-width buffers, so Spark uses a hash
+    # aggregate with partial aggregation; versions tied on ``order`` are copies.
+    latest = [F.max_by(c, order).alias(c) if c != order else F.max(c).alias(c) for c in rest]
+    return versions.groupBy(*key).agg(*latest).select(*key, *rest)
+
+
+BAR_COLUMNS = ["feed", "symbol", "seq", "bar_time", "open", "high", "low", "close", "ingested_at"]
 
 
 def current_bars(minute_bars: DataFrame) -> DataFrame:
     """Current minute bars: ``feed, symbol, seq, bar_time, open, high, low, close, ingested_at``."""
-    cols = ["feed", "symbol", "seq", "bar_time", "open", "high", "low", "close", "ingested_at"]
-    return current_versions(minute_bars.select(*cols)).select(*cols)
+    return current_versions(minute_bars.select(*BAR_COLUMNS)).select(*BAR_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlab.functions.prices import exit_price, lower_barrier, to_bigint, trade_result, upper_barrier
@@ -50,7 +50,7 @@ def resolve_trades(
     series: Sequence[str] = SERIES,
     time_col: str = "bar_time",
     fanout: int = DEFAULT_FANOUT,
-    max_seq: int | None = None,
+    distinct_searches: bool = True,
 ) -> DataFrame:
     """Attach each trade's exit; trades that never close keep NULL exit columns.
 
@@ -66,8 +66,9 @@ def resolve_trades(
             "lower": lower_barrier(F.col("tp_price"), F.col("sl_price")),
         }
     )
-    search_bars = bars.select(*series, "seq", F.col(time_col).alias("time"), "high", "low")
-    hits = first_touch(with_barriers, search_bars, series, fanout=fanout, max_seq=max_seq)
+    extra = ["seq_block"] if "seq_block" in bars.columns else []
+    search_bars = bars.select(*series, "seq", F.col(time_col).alias("time"), "high", "low", *extra)
+    hits = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=distinct_searches)
     joined = with_barriers.join(hits, [*series, "entry_time", "upper", "lower"], "left")
     close_price = exit_price(F.col("close_high"), F.col("close_low"), F.col("upper"), F.col("lower"))
     return joined.withColumns(
@@ -130,18 +131,38 @@ def journal_statistics(
     trades.
     """
     group = list(group)
-    closed = journal.where(F.col(value).isNotNull())
-    curve = running_sum(closed, group, list(order), chunk, value, "_equity")
     u = F.col(value)
-    agg = curve.groupBy(*group).agg(
+    closed = journal.where(u.isNotNull()).withColumn("_chunk", chunk)
+    # Prefix scan: the running total at a trade is the sum of earlier chunks
+    # plus the chunk-local running total, so each chunk reduces to its total
+    # and the extremes of its local running total, and only one row per chunk
+    # is ordered across the group.
+    inside = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = closed.withColumn("_p", F.sum(u).over(inside))
+    chunks = local.groupBy(*group, "_chunk").agg(
         F.count(u).alias("_n"),
         F.count_if(u > 0).alias("_wins"),
         F.count_if(u < 0).alias("_losses"),
         F.sum(F.when(u > 0, u)).alias("_gains"),
         F.sum(F.when(u < 0, u)).alias("_lost"),
         F.sum(u).alias("_net"),
-        F.max("_equity").alias("_max"),
-        F.min("_equity").alias("_min"),
+        F.max("_p").alias("_pmax"),
+        F.min("_p").alias("_pmin"),
+    )
+    before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offset = F.coalesce(F.sum("_net").over(before), F.lit(0))
+    chunks = chunks.withColumn("_off", offset)
+    agg = chunks.groupBy(*group).agg(
+        F.sum("_n").alias("_n"),
+        F.sum("_wins").alias("_wins"),
+        F.sum("_losses").alias("_losses"),
+        F.sum("_gains").alias("_gains"),
+        F.sum("_lost").alias("_lost"),
+        F.sum("_net").alias("_net"),
+        F.max(F.col("_off") + F.col("_pmax")).alias("_max"),
+        F.min(F.col("_off") + F.col("_pmin")).alias("_min"),
     )
     if groups is not None:
         agg = groups.select(*group).join(agg, group, "left")

@@ -11,9 +11,9 @@ The search descends a tree of block summaries instead, using equi-joins only:
 * level ``k`` cuts each series into blocks of ``fanout**k`` consecutive seq
   values and keeps ``min(time), max(time), max(high), min(low)`` per block;
   level 0 is the bars themselves;
-* the descent starts at the single top block of each series; at every level a
-  candidate block is joined to its at most ``fanout`` children on
-  ``(series, parent block)``;
+* the descent starts at the top-level blocks of each series (a table of a
+  few rows per series); at every level a candidate block is joined to its at
+  most ``fanout`` children on ``(series, parent block)``;
 * a child survives when it may hold a match (``max_time >= entry_time`` and
   its range reaches a barrier). A child whose bars all lie at or after the
   entry time (``min_time >= entry_time``) and that reaches a barrier surely
@@ -36,25 +36,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_FANOUT = 64
+# Levels above the bars; the top level's blocks span fanout**levels seq values
+# (about 262k minutes, six months of a 24-hour market, with the defaults).
+DEFAULT_LEVELS = 3
+SEQ_BLOCK = "seq_block"
 
 
-def _block(seq_col: str, width: int):
+def seq_block(seq: Column, width: int) -> Column:
     """Floor division of seq by ``width`` (also right for negative seq)."""
-    seq = F.col(seq_col)
     return ((seq - F.pmod(seq, F.lit(width))) / F.lit(width)).cast("bigint")
 
 
-def levels_needed(max_seq: int, fanout: int) -> int:
-    """Smallest level count whose top block covers seq values 0..max_seq."""
-    levels, span = 1, fanout
-    while span <= max(max_seq, 0):
-        levels += 1
-        span *= fanout
-    return levels
+def with_seq_block(bars: DataFrame, fanout: int = DEFAULT_FANOUT) -> DataFrame:
+    """Add ``seq_block`` = seq div ``fanout``, the level-1 block of each bar.
+
+    Bars that are hash-partitioned by ``(series..., seq_block)`` let the
+    search build its level-1 summaries and join candidates to bars without
+    shuffling the bars again.
+    """
+    return bars.withColumn(SEQ_BLOCK, seq_block(F.col("seq"), fanout))
 
 
 def block_summaries(
@@ -66,10 +70,13 @@ def block_summaries(
 ) -> list[DataFrame]:
     """Summaries per level: ``series, block, parent, min_t, max_t, hi, lo``.
 
-    Element 0 is the bars themselves (block = seq); element ``k`` holds blocks
-    of ``fanout**k`` seq values, built from element ``k - 1``.
+    Element 0 is the bars themselves (block = seq, parent = seq_block);
+    element ``k`` holds blocks of ``fanout**k`` seq values, built from
+    element ``k - 1``.
     """
     series = list(series)
+    if SEQ_BLOCK not in bars.columns:
+        bars = with_seq_block(bars, fanout)
     base = bars.select(
         *series,
         F.col("seq").cast("bigint").alias("block"),
@@ -77,18 +84,21 @@ def block_summaries(
         F.col(time_col).alias("max_t"),
         F.col("high").alias("hi"),
         F.col("low").alias("lo"),
+        F.col(SEQ_BLOCK).alias("parent"),
     )
-    out = [base.withColumn("parent", _block("block", fanout))]
-    current = out[0]
-    for _ in range(levels):
-        current = current.groupBy(*series, F.col("parent").alias("block")).agg(
+    out = [base]
+    # Every level aggregates the bars directly (partial aggregation keeps the
+    # shuffles small), so the levels' stages run side by side, not in a chain.
+    for level in range(1, levels + 1):
+        width = fanout ** (level - 1)
+        block = base.withColumn("_b", seq_block(F.col("parent"), width) if level > 1 else F.col("parent"))
+        current = block.groupBy(*series, F.col("_b").alias("block")).agg(
             F.min("min_t").alias("min_t"),
             F.max("max_t").alias("max_t"),
             F.max("hi").alias("hi"),
             F.min("lo").alias("lo"),
         )
-        current = current.withColumn("parent", _block("block", fanout))
-        out.append(current)
+        out.append(current.withColumn("parent", seq_block(F.col("block"), fanout)))
     return out
 
 
@@ -101,32 +111,45 @@ def first_touch(
     lower_col: str = "lower",
     time_col: str = "time",
     fanout: int = DEFAULT_FANOUT,
-    max_seq: int | None = None,
+    levels: int = DEFAULT_LEVELS,
+    distinct: bool = True,
 ) -> DataFrame:
     """Match every distinct ``(series, entry, upper, lower)`` of ``probes`` to its first touching bar.
 
     Returns one row per distinct search with a match: the series and search
     columns, plus ``close_seq``, ``close_time``, ``close_high``, ``close_low``.
     Searches without a match are absent. Bars need ``seq``, ``time_col``,
-    ``high`` and ``low``; seq must be unique within a series.
+    ``high`` and ``low``, and may carry ``seq_block`` (see ``with_seq_block``);
+    seq must be unique within a series. Pass ``distinct=False`` when the
+    searches are already unique, to save a shuffle.
 
-    ``max_seq`` sizes the block tree; when omitted it is read with one small
-    aggregate over the bars' seq column.
+    The search starts from the top-level blocks of each series (a small table,
+    joined on the series) and descends ``levels`` levels; no pass over the
+    data is needed to plan it.
     """
     series = list(series)
     search = [*series, entry_col, upper_col, lower_col]
-    if max_seq is None:
-        max_seq = bars.agg(F.max("seq")).first()[0] or 0
-    levels = levels_needed(int(max_seq), fanout)
     summaries = block_summaries(bars, series, levels, fanout, time_col)
 
-    # Deduplicate identical searches: sweeps repeat the same barriers often.
     cand = probes.select(*search).where(
         F.col(entry_col).isNotNull() & (F.col(upper_col).isNotNull() | F.col(lower_col).isNotNull())
-    ).distinct().withColumn("block", F.lit(0).cast("bigint"))
+    )
+    if distinct:
+        cand = cand.distinct()
 
     entry, upper, lower = F.col(entry_col), F.col(upper_col), F.col(lower_col)
     may_hold = (F.col("max_t") >= entry) & ((F.col("hi") >= upper) | (F.col("lo") <= lower))
+    sure = F.col("min_t") >= entry
+
+    def keep_until_first_sure(step: DataFrame, per: list[str]) -> DataFrame:
+        first_sure = F.min(F.when(sure, F.col("child"))).over(Window.partitionBy(*per))
+        step = step.withColumn("_first_sure", first_sure)
+        return step.where(F.col("_first_sure").isNull() | (F.col("child") <= F.col("_first_sure"))).select(
+            *search, F.col("child").alias("block")
+        )
+
+    top = summaries[levels].select(*series, F.col("block").alias("child"), "min_t", "max_t", "hi", "lo")
+    cand = keep_until_first_sure(cand.join(top, series, "inner").where(may_hold), search)
 
     for level in range(levels, 0, -1):
         children = summaries[level - 1].select(
@@ -136,13 +159,7 @@ def first_touch(
         if level == 1:
             cand = step
             break
-        sure = (F.col("min_t") >= entry)
-        per_parent = Window.partitionBy(*search, "block")
-        first_sure = F.min(F.when(sure, F.col("child"))).over(per_parent)
-        step = step.withColumn("_first_sure", first_sure)
-        cand = step.where(F.col("_first_sure").isNull() | (F.col("child") <= F.col("_first_sure"))).select(
-            *search, F.col("child").alias("block")
-        )
+        cand = keep_until_first_sure(step, [*search, "block"])
 
     # Level 0 children are bars that satisfy the touch predicate.
     hit = F.struct(

@@ -86,8 +86,13 @@ def resolved_trades(
     time_col: str = "bar_time",
     fanout: int = DEFAULT_FANOUT,
 ) -> DataFrame:
-    """Every entry of the strategy with its exit columns (NULL while open)."""
-    return resolve_trades(trade_barriers(bars, strategy, time_col), bars, SERIES, time_col, fanout)
+    """Every entry of the strategy with its exit columns (NULL while open).
+
+    One strategy has one search per entry bar, so the searches are already
+    distinct and the search skips its deduplication shuffle.
+    """
+    trades = trade_barriers(bars, strategy, time_col)
+    return resolve_trades(trades, bars, SERIES, time_col, fanout, distinct_searches=False)
 
 
 def journal_of(resolved: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -109,15 +114,19 @@ def series_of(bars: DataFrame) -> DataFrame:
 
 
 def backtest_statistics(bars: DataFrame, strategy: Strategy, time_col: str = "bar_time") -> DataFrame:
-    """Statistics per series, also for series without a closed trade."""
-    journal = backtest_journal(bars, strategy, time_col)
-    return journal_statistics(journal, list(SERIES), ["id"], entry_chunk(), groups=series_of(bars))
+    """Statistics per series, also for series without a closed trade.
+
+    Journal ids follow entry_seq, so the running total is taken in entry_seq
+    order straight from the resolved trades, without numbering them first.
+    """
+    resolved = resolved_trades(bars, strategy, time_col)
+    return journal_statistics(resolved, list(SERIES), ["entry_seq"], entry_chunk(), groups=series_of(bars))
 
 
 def backtest(bars: DataFrame, strategy: Strategy, time_col: str = "bar_time") -> tuple[DataFrame, DataFrame]:
     """Journal and statistics of one strategy. Persist the journal when reading both."""
     journal = backtest_journal(bars, strategy, time_col)
-    stats = journal_statistics(journal, list(SERIES), ["id"], entry_chunk(), groups=series_of(bars))
+    stats = journal_statistics(journal, list(SERIES), ["entry_seq"], entry_chunk(), groups=series_of(bars))
     return journal, stats
 
 
@@ -147,8 +156,7 @@ def both_touched_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
 def backtest_by_year(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Statistics per series and calendar year of entry; ids restart each year."""
     resolved = resolved_trades(bars, strategy).withColumn("year", F.year("entry_time"))
-    journal = number_journal(resolved, ["year", *SERIES], entry_chunk())
-    stats = journal_statistics(journal, [*SERIES, "year"], ["id"], entry_chunk())
+    stats = journal_statistics(resolved, [*SERIES, "year"], ["entry_seq"], entry_chunk())
     return stats.select(*SERIES, "year", *[c for c in stats.columns if c not in (*SERIES, "year")])
 
 
@@ -166,9 +174,9 @@ def backtest_by_weekday(bars: DataFrame, strategy: Strategy) -> DataFrame:
 
 def backtest_portfolio_statistics(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Statistics over all series as one book, ordered by entry time, feed, symbol, entry_seq."""
-    journal = backtest_journal(bars, strategy)
+    resolved = resolved_trades(bars, strategy)
     order = ["entry_time", "feed", "symbol", "entry_seq"]
-    return journal_statistics(journal, [], order, F.to_date("entry_time"))
+    return journal_statistics(resolved, [], order, F.to_date("entry_time"))
 
 
 def overnight_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:

@@ -58,3 +58,17 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.parquet(path)
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet to a fresh folder under the shared folder and read it back.
+
+    Used where one input feeds several branches of a plan whose column
+    pruning differs, which would otherwise recompute it per branch. The
+    written files cut the lineage - a lost executor re-reads them instead of
+    recomputing - and later branches read only the columns they need.
+    """
+    spark = df.sparkSession
+    path = run_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
