@@ -197,7 +197,7 @@ def single_probe_first_touch(
 
 # Reference SQL (DuckDB, tables as views) for the default strategy 09:00 buy 10 / 5, lot 0.20.
 # The exit is found by a plain theta join, independent of the block search.
-_CURRENT_BARS_CTE = """
+CURRENT_BARS_CTE = """
 cur AS (
   SELECT feed, symbol, seq, bar_time, open, high, low, close FROM (
     SELECT *, row_number() OVER (PARTITION BY feed, symbol, seq ORDER BY ingested_at DESC) AS rn
@@ -229,13 +229,13 @@ j AS (
                    ELSE -abs(open_price - sl_price) END AS DECIMAL(7,2)) AS utility_pips,
          exit_seq, exit_high >= up AND exit_low <= lo AS both_touched
   FROM r WHERE exit_seq IS NOT NULL)"""
-_TRADES_CTE = _CURRENT_BARS_CTE + TRADES_SQL_BODY
+_TRADES_CTE = CURRENT_BARS_CTE + TRADES_SQL_BODY
 
 BACKTEST_JOURNAL_SQL = "WITH " + _TRADES_CTE + """
 SELECT feed, symbol, id, entry_seq, entry_time, type, lot_size, open_price, tp_price, sl_price, close_price,
        exit_time, duration_s, utility_pips FROM j"""
 
-ENTRIES_AT_TIME_SQL = "WITH " + _CURRENT_BARS_CTE + """
+ENTRIES_AT_TIME_SQL = "WITH " + CURRENT_BARS_CTE + """
 SELECT feed, symbol, CAST(row_number() OVER (PARTITION BY feed, symbol ORDER BY seq) AS BIGINT) AS id,
        seq AS entry_seq, bar_time AS entry_time, CAST(open AS DECIMAL(7,2)) AS open_price
 FROM cur WHERE hour(bar_time) = 9 AND minute(bar_time) = 0 AND second(bar_time) = 0"""
@@ -295,7 +295,7 @@ k AS (SELECT DISTINCT feed, symbol FROM cur),""" + STATISTICS_SELECT.format(g="f
 SELECT feed, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"
 
 # Probes: first bar at or after the probe time reaching either price, by a plain theta join.
-PROBE_FIRST_TOUCH_SQL = "WITH " + _CURRENT_BARS_CTE + """,
+PROBE_FIRST_TOUCH_SQL = "WITH " + CURRENT_BARS_CTE + """,
 p AS (SELECT DISTINCT probe_id, feed, symbol, entry_time, greatest(val1, val2) AS up, least(val1, val2) AS lo
       FROM probes),
 m AS (SELECT p.probe_id, min(b.seq) AS close_seq FROM p JOIN cur b
@@ -306,3 +306,69 @@ SELECT p.probe_id, b.bar_time AS close_time, m.close_seq,
        CAST(date_diff('second', p.entry_time, b.bar_time) AS BIGINT) AS time_difference_s,
        b.high >= p.up AND b.low <= p.lo AS both_touched
 FROM p JOIN m USING (probe_id) JOIN cur b ON b.feed = p.feed AND b.symbol = p.symbol AND b.seq = m.close_seq"""
+
+BACKTEST_BY_WEEKDAY_SQL = "WITH " + _TRADES_CTE + """
+SELECT feed, symbol, CAST(isodow(entry_time) AS INT) AS weekday, CAST(count(*) AS BIGINT) AS trades,
+       CAST(count(*) FILTER (WHERE utility_pips > 0) AS BIGINT) AS win_trades,
+       CAST(round(sum(utility_pips)) AS BIGINT) AS net_pips, avg(duration_s) AS avg_duration_s
+FROM j GROUP BY feed, symbol, isodow(entry_time)"""
+
+BACKTEST_BY_YEAR_SQL = "WITH " + _TRADES_CTE + """,
+s AS (SELECT feed, symbol, CAST(year(entry_time) AS INT) AS year, entry_seq, utility_pips AS u FROM j),
+k AS (SELECT DISTINCT feed, symbol, year FROM s),""" + STATISTICS_SELECT.format(g="feed, symbol, year", o="entry_seq") + """
+SELECT feed, symbol, year, """ + STATISTICS_COLUMNS_SQL + " FROM out"
+
+BACKTEST_PORTFOLIO_STATISTICS_SQL = "WITH " + _TRADES_CTE + """,
+s AS (SELECT 1 AS grp, entry_time, feed, symbol, entry_seq, utility_pips AS u FROM j),
+k AS (SELECT 1 AS grp),""" + STATISTICS_SELECT.format(g="grp", o="entry_time, feed, symbol, entry_seq") + """
+SELECT """ + STATISTICS_COLUMNS_SQL + " FROM out"
+
+CONCURRENT_TRADES_SQL = "WITH " + _TRADES_CTE + """
+SELECT a.feed, a.symbol, a.entry_seq, a.entry_time, CAST(count(*) AS BIGINT) AS open_at_entry
+FROM r a JOIN r b ON a.feed = b.feed AND a.symbol = b.symbol AND b.entry_time <= a.entry_time
+ AND (b.exit_time IS NULL OR b.exit_time >= a.entry_time)
+GROUP BY a.feed, a.symbol, a.entry_seq, a.entry_time"""
+
+PROBE_UNRESOLVED_SQL = "WITH " + CURRENT_BARS_CTE + """,
+p AS (SELECT DISTINCT probe_id, feed, symbol, entry_time, greatest(val1, val2) AS up, least(val1, val2) AS lo
+      FROM probes),
+m AS (SELECT DISTINCT p.probe_id FROM p JOIN cur b
+        ON b.feed = p.feed AND b.symbol = p.symbol AND b.bar_time >= p.entry_time AND (b.high >= p.up OR b.low <= p.lo)),
+u AS (SELECT * FROM p WHERE probe_id NOT IN (SELECT probe_id FROM m)),
+s AS (SELECT DISTINCT feed, symbol FROM cur)
+SELECT u.probe_id,
+       CASE WHEN s.feed IS NULL THEN 'no_series' WHEN count(b.seq) = 0 THEN 'after_end' ELSE 'not_reached' END AS reason,
+       CAST(count(b.seq) AS BIGINT) AS bars_after
+FROM u LEFT JOIN s ON s.feed = u.feed AND s.symbol = u.symbol
+LEFT JOIN cur b ON b.feed = u.feed AND b.symbol = u.symbol AND b.bar_time >= u.entry_time
+GROUP BY u.probe_id, s.feed"""
+
+# Trades of every valid strategy (arguments set, side exactly buy or sell), by a plain theta join.
+SWEEP_TRADES_CTE = CURRENT_BARS_CTE + """,
+vs AS (SELECT * FROM strategies
+       WHERE start_hour IS NOT NULL AND start_minute IS NOT NULL AND take_profit IS NOT NULL
+         AND stop_loss IS NOT NULL AND lot_size IS NOT NULL AND type_order IN ('buy', 'sell')),
+e AS (SELECT vs.strategy_id, c.feed, c.symbol, c.seq AS entry_seq, c.bar_time AS entry_time,
+             CAST(c.open AS DECIMAL(7,2)) AS open_price, vs.type_order AS type, vs.lot_size, vs.take_profit, vs.stop_loss
+      FROM cur c JOIN vs ON hour(c.bar_time) = vs.start_hour AND minute(c.bar_time) = vs.start_minute
+       AND second(c.bar_time) = 0),
+t AS (SELECT *,
+        CAST(CASE WHEN type = 'buy' THEN open_price + take_profit ELSE open_price - take_profit END AS DECIMAL(7,2)) AS tp_price,
+        CAST(CASE WHEN type = 'buy' THEN open_price - stop_loss ELSE open_price + stop_loss END AS DECIMAL(7,2)) AS sl_price
+      FROM e),
+x AS (SELECT *, greatest(tp_price, sl_price) AS up, least(tp_price, sl_price) AS lo FROM t),
+m AS (SELECT x.strategy_id, x.feed, x.symbol, x.entry_seq, min(b.seq) AS exit_seq
+      FROM x JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.bar_time >= x.entry_time
+       AND (b.high >= x.up OR b.low <= x.lo)
+      GROUP BY 1, 2, 3, 4),
+r AS (SELECT x.*, b.bar_time AS exit_time,
+             CAST(CASE WHEN b.high >= x.up THEN b.high ELSE b.low END AS DECIMAL(7,2)) AS close_price
+      FROM x JOIN m USING (strategy_id, feed, symbol, entry_seq)
+      JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.seq = m.exit_seq),
+j AS (SELECT strategy_id, feed, symbol,
+             CAST(row_number() OVER (PARTITION BY strategy_id, feed, symbol ORDER BY entry_seq) AS BIGINT) AS id,
+             entry_seq, entry_time, type, lot_size, open_price, tp_price, sl_price, close_price, exit_time,
+             CAST(date_diff('second', entry_time, exit_time) AS BIGINT) AS duration_s,
+             CAST(CASE WHEN (type = 'buy' AND close_price > open_price) OR (type = 'sell' AND close_price < open_price)
+                       THEN abs(open_price - tp_price) ELSE -abs(open_price - sl_price) END AS DECIMAL(7,2)) AS utility_pips
+      FROM r)"""

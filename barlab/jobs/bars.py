@@ -204,3 +204,11 @@ SELECT feed, symbol, first_time, last_time, CAST(bars AS BIGINT) AS bars, CAST(d
        CAST(rows_ AS BIGINT) AS rows, CAST(rows_ - distinct_rows AS BIGINT) AS repeats,
        CAST(revised AS BIGINT) AS revised, CAST(null_close AS BIGINT) AS null_close, max_seq
 FROM t JOIN s USING (feed, symbol) JOIN c USING (feed, symbol)"""
+
+LATE_BAR_REPORT_SQL = """
+WITH d AS (SELECT feed, CAST(bar_time AS DATE) AS bar_date,
+                  epoch_us(timezone('America/New_York', ingested_at)) - epoch_us(bar_time + INTERVAL 60 SECOND) AS us
+           FROM minute_bars)
+SELECT feed, bar_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE us > 3600000000) AS BIGINT) AS late_rows,
+       CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_s
+FROM d GROUP BY feed, bar_date"""

@@ -99,3 +99,10 @@ UNION ALL SELECT trade_id, strategy_id, 'bad_barriers' FROM e
   WHERE (type = 'buy' AND (tp_price <> open_price + take_profit OR sl_price <> open_price - stop_loss))
      OR (type = 'sell' AND (tp_price <> open_price - take_profit OR sl_price <> open_price + stop_loss))
 UNION ALL SELECT trade_id, strategy_id, 'bad_result' FROM e WHERE utility_pips IS NOT NULL AND utility_pips <> want"""
+
+JOURNAL_STATISTICS_BY_SYMBOL_SQL = "WITH " + _TRADES_CTE + """,
+s AS (SELECT strategy_id, symbol, entry_time, trade_id, utility_pips AS u FROM cl),
+k AS (SELECT DISTINCT strategy_id, symbol FROM tr),""" + STATISTICS_SELECT.format(
+    g="strategy_id, symbol", o="entry_time, trade_id"
+) + """
+SELECT strategy_id, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"

@@ -7,7 +7,14 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.jobs.backtests import bars
+from barlab.jobs.backtests import (
+    STATISTICS_COLUMNS_SQL,
+    STATISTICS_SELECT,
+    SWEEP_TRADES_CTE,
+    TRADES_SQL_BODY,
+    CURRENT_BARS_CTE,
+    bars,
+)
 from barlab.operators import resample
 from barlab.operators.entries import entry_chunk
 from barlab.operators.journal import journal_statistics
@@ -109,3 +116,77 @@ SELECT s.strategy_id,
            AND o.stop_loss IS NOT DISTINCT FROM s.stop_loss AND o.lot_size IS NOT DISTINCT FROM s.lot_size)
          AS duplicate_of
 FROM strategies s"""
+
+STRATEGY_SWEEP_JOURNAL_SQL = "WITH " + SWEEP_TRADES_CTE + """
+SELECT strategy_id, feed, symbol, id, entry_seq, entry_time, type, lot_size, open_price, tp_price, sl_price,
+       close_price, exit_time, duration_s, utility_pips FROM j"""
+
+STRATEGY_SWEEP_STATISTICS_SQL = "WITH " + SWEEP_TRADES_CTE + """,
+s AS (SELECT strategy_id, feed, symbol, id, utility_pips AS u FROM j),
+k AS (SELECT vs.strategy_id, c.feed, c.symbol FROM vs, (SELECT DISTINCT feed, symbol FROM cur) c),""" + STATISTICS_SELECT.format(
+    g="strategy_id, feed, symbol", o="id"
+) + """
+SELECT strategy_id, feed, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"
+
+STRATEGY_RANKING_SQL = "WITH " + SWEEP_TRADES_CTE + """,
+p AS (SELECT symbol, strategy_id, CAST(round(sum(utility_pips)) AS BIGINT) AS net_pips, CAST(count(*) AS BIGINT) AS trades
+      FROM j GROUP BY symbol, strategy_id),
+rk AS (SELECT *, CAST(row_number() OVER (PARTITION BY symbol ORDER BY net_pips DESC, strategy_id) AS INT) AS rank FROM p)
+SELECT symbol, rank, strategy_id, net_pips, trades FROM rk WHERE rank <= 3"""
+
+WALK_FORWARD_SELECTION_SQL = "WITH " + SWEEP_TRADES_CTE + """,
+p AS (SELECT strategy_id, feed, symbol, CAST(date_trunc('quarter', entry_time) AS DATE) AS quarter,
+             sum(utility_pips) AS net, CAST(count(*) AS BIGINT) AS trades
+      FROM j GROUP BY 1, 2, 3, 4),
+b AS (SELECT *, row_number() OVER (PARTITION BY feed, symbol, quarter ORDER BY net DESC, strategy_id) AS rn FROM p),
+ch AS (SELECT strategy_id, feed, symbol, CAST(quarter + INTERVAL 3 MONTH AS DATE) AS quarter_start,
+              CAST(round(net) AS BIGINT) AS prior_pips
+       FROM b WHERE rn = 1 AND quarter + INTERVAL 3 MONTH > DATE '2022-01-01'
+                 AND quarter + INTERVAL 3 MONTH <= DATE '2023-10-01')
+SELECT ch.feed, ch.symbol, ch.quarter_start, ch.strategy_id, ch.prior_pips,
+       coalesce(CAST(round(p.net) AS BIGINT), 0) AS pips, coalesce(p.trades, 0) AS trades
+FROM ch LEFT JOIN p ON p.strategy_id = ch.strategy_id AND p.feed = ch.feed AND p.symbol = ch.symbol
+ AND p.quarter = ch.quarter_start"""
+
+TP_SL_GRID_SQL = "WITH " + CURRENT_BARS_CTE + """,
+g AS (SELECT side, tp, sl FROM (VALUES ('buy'), ('sell')) s(side), (VALUES (5), (10), (20), (50), (100), (250)) a(tp),
+      (VALUES (5), (10), (20), (50), (100)) b(sl)),
+e AS (SELECT feed, symbol, seq AS entry_seq, bar_time AS entry_time, CAST(open AS DECIMAL(7,2)) AS open_price
+      FROM cur WHERE hour(bar_time) = 9 AND minute(bar_time) = 0 AND second(bar_time) = 0),
+t AS (SELECT g.*, e.*,
+        CAST(CASE WHEN side = 'buy' THEN open_price + tp ELSE open_price - tp END AS DECIMAL(7,2)) AS tp_price,
+        CAST(CASE WHEN side = 'buy' THEN open_price - sl ELSE open_price + sl END AS DECIMAL(7,2)) AS sl_price
+      FROM g, e),
+x AS (SELECT *, greatest(tp_price, sl_price) AS up, least(tp_price, sl_price) AS lo FROM t),
+m AS (SELECT x.side, x.tp, x.sl, x.feed, x.symbol, x.entry_seq, min(b.seq) AS exit_seq
+      FROM x JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.bar_time >= x.entry_time
+       AND (b.high >= x.up OR b.low <= x.lo) GROUP BY 1, 2, 3, 4, 5, 6),
+r AS (SELECT x.*, m.exit_seq,
+             CASE WHEN m.exit_seq IS NULL THEN NULL
+                  WHEN (x.side = 'buy' AND (CASE WHEN b.high >= x.up THEN b.high ELSE b.low END) > x.open_price)
+                    OR (x.side = 'sell' AND (CASE WHEN b.high >= x.up THEN b.high ELSE b.low END) < x.open_price)
+                  THEN abs(x.open_price - x.tp_price) ELSE -abs(x.open_price - x.sl_price) END AS u
+      FROM x LEFT JOIN m USING (side, tp, sl, feed, symbol, entry_seq)
+      LEFT JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.seq = m.exit_seq),
+a AS (SELECT side, tp, sl, count(*) AS entries, count(exit_seq) AS closed, count(*) FILTER (WHERE u > 0) AS w,
+             count(*) FILTER (WHERE u < 0) AS l, count(*) FILTER (WHERE exit_seq IS NULL) AS o, sum(u) AS net
+      FROM r GROUP BY 1, 2, 3)
+SELECT g.side, CAST(g.tp AS INT) AS tp, CAST(g.sl AS INT) AS sl, CAST(coalesce(a.entries, 0) AS BIGINT) AS entries,
+       CAST(coalesce(a.closed, 0) AS BIGINT) AS closed, CAST(coalesce(a.w, 0) AS BIGINT) AS win_trades,
+       CAST(coalesce(a.l, 0) AS BIGINT) AS loss_trades, CAST(coalesce(a.o, 0) AS BIGINT) AS open_trades,
+       CAST(coalesce(round(a.net), 0) AS BIGINT) AS net_pips
+FROM g LEFT JOIN a USING (side, tp, sl)"""
+
+HOURLY_BACKTEST_SQL = """WITH
+raw AS (
+  SELECT feed, symbol, seq, bar_time, open, high, low, close FROM (
+    SELECT *, row_number() OVER (PARTITION BY feed, symbol, seq ORDER BY ingested_at DESC) AS rn
+    FROM minute_bars) WHERE rn = 1),
+cur AS (
+  SELECT feed, symbol, CAST(date_diff('hour', TIMESTAMP '1970-01-01 00:00:00', date_trunc('hour', bar_time)) AS BIGINT) AS seq,
+         date_trunc('hour', bar_time) AS bar_time, arg_min_null(open, seq) AS open, max(high) AS high, min(low) AS low,
+         arg_max_null(close, seq) AS close
+  FROM raw GROUP BY feed, symbol, date_trunc('hour', bar_time))""" + TRADES_SQL_BODY + """,
+s AS (SELECT feed, symbol, id, utility_pips AS u FROM j),
+k AS (SELECT DISTINCT feed, symbol FROM cur),""" + STATISTICS_SELECT.format(g="feed, symbol", o="id") + """
+SELECT feed, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"
