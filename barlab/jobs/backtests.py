@@ -372,3 +372,14 @@ j AS (SELECT strategy_id, feed, symbol,
              CAST(CASE WHEN (type = 'buy' AND close_price > open_price) OR (type = 'sell' AND close_price < open_price)
                        THEN abs(open_price - tp_price) ELSE -abs(open_price - sl_price) END AS DECIMAL(7,2)) AS utility_pips
       FROM r)"""
+
+SINGLE_PROBE_FIRST_TOUCH_SQL = "WITH " + CURRENT_BARS_CTE + """,
+p AS (SELECT DISTINCT probe_id, feed, symbol, entry_time, greatest(val1, val2) AS up, least(val1, val2) AS lo
+      FROM probes WHERE probe_id = (SELECT min(probe_id) FROM probes)),
+m AS (SELECT p.probe_id, min(b.seq) AS close_seq FROM p JOIN cur b
+        ON b.feed = p.feed AND b.symbol = p.symbol AND b.bar_time >= p.entry_time AND (b.high >= p.up OR b.low <= p.lo)
+      GROUP BY p.probe_id)
+SELECT b.bar_time AS close_time,
+       CAST(CASE WHEN b.high >= p.up THEN b.high ELSE b.low END AS DECIMAL(7,2)) AS close_price,
+       CAST(date_diff('second', p.entry_time, b.bar_time) AS BIGINT) AS time_difference_s
+FROM p JOIN m USING (probe_id) JOIN cur b ON b.feed = p.feed AND b.symbol = p.symbol AND b.seq = m.close_seq"""

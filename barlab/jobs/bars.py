@@ -212,3 +212,22 @@ WITH d AS (SELECT feed, CAST(bar_time AS DATE) AS bar_date,
 SELECT feed, bar_date, CAST(count(*) AS BIGINT) AS rows, CAST(count(*) FILTER (WHERE us > 3600000000) AS BIGINT) AS late_rows,
        CAST(floor(max(us) / 1000000) AS BIGINT) AS max_delay_s
 FROM d GROUP BY feed, bar_date"""
+
+BAR_STORE_MERGE_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, seq, bar_time, open, high, low, close, ingested_at FROM cur"""
+
+BARS_BETWEEN_SQL = "WITH " + _CURRENT_BARS_CTE + """
+SELECT feed, symbol, seq, bar_time, open, high, low, close FROM cur
+WHERE symbol = 'GLX/USD' AND bar_time BETWEEN TIMESTAMP '2022-01-01 00:00:00' AND TIMESTAMP '2023-12-31 23:59:59'"""
+
+BAR_COLUMN_PROFILE_SQL = """
+WITH v AS (SELECT 'open' AS column_name, open AS x FROM minute_bars UNION ALL SELECT 'high', high FROM minute_bars
+           UNION ALL SELECT 'low', low FROM minute_bars UNION ALL SELECT 'close', close FROM minute_bars),
+a AS (SELECT column_name, max(abs(x)) AS m, max(x) AS max_value, min(x) AS min_value,
+             CAST(count(*) FILTER (WHERE x IS NULL) AS BIGINT) AS nulls FROM v GROUP BY column_name)
+SELECT 'minute_bars' AS table_name, a.column_name, CAST(i.numeric_precision AS INT) AS precision,
+       CAST(i.numeric_scale AS INT) AS scale,
+       CAST(CASE WHEN m IS NULL THEN NULL WHEN m < 1 THEN 0 ELSE length(CAST(CAST(floor(m) AS BIGINT) AS VARCHAR)) END AS INT)
+         AS max_int_digits,
+       max_value, min_value, nulls
+FROM a JOIN information_schema.columns i ON i.table_name = 'minute_bars' AND i.column_name = a.column_name"""

@@ -190,3 +190,20 @@ cur AS (
 s AS (SELECT feed, symbol, id, utility_pips AS u FROM j),
 k AS (SELECT DISTINCT feed, symbol FROM cur),""" + STATISTICS_SELECT.format(g="feed, symbol", o="id") + """
 SELECT feed, symbol, """ + STATISTICS_COLUMNS_SQL + " FROM out"
+
+ENTRY_MINUTE_SCAN_SQL = "WITH " + CURRENT_BARS_CTE + """,
+x AS (SELECT feed, symbol, seq AS entry_seq, bar_time AS entry_time, hour(bar_time) AS h, minute(bar_time) AS mi,
+             CAST(open AS DECIMAL(7,2)) AS open_price, CAST(open + 10 AS DECIMAL(7,2)) AS up, CAST(open - 5 AS DECIMAL(7,2)) AS lo
+      FROM cur WHERE second(bar_time) = 0),
+m AS (SELECT x.feed, x.symbol, x.entry_seq, min(b.seq) AS exit_seq
+      FROM x JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.bar_time >= x.entry_time
+       AND (b.high >= x.up OR b.low <= x.lo) GROUP BY 1, 2, 3),
+r AS (SELECT x.*, m.exit_seq,
+             CASE WHEN m.exit_seq IS NULL THEN NULL
+                  WHEN (CASE WHEN b.high >= x.up THEN b.high ELSE b.low END) > x.open_price THEN 10.00 ELSE -5.00 END AS u
+      FROM x LEFT JOIN m USING (feed, symbol, entry_seq)
+      LEFT JOIN cur b ON b.feed = x.feed AND b.symbol = x.symbol AND b.seq = m.exit_seq)
+SELECT CAST(h AS INT) AS hour, CAST(mi AS INT) AS minute, CAST(count(*) AS BIGINT) AS entries,
+       CAST(count(exit_seq) AS BIGINT) AS closed, CAST(count(*) FILTER (WHERE u > 0) AS BIGINT) AS win_trades,
+       CAST(coalesce(round(sum(u)), 0) AS BIGINT) AS net_pips
+FROM r GROUP BY h, mi"""
