@@ -20,9 +20,9 @@ from barlab.operators.entries import entry_chunk
 from barlab.operators.journal import journal_statistics
 from barlab.operators.strategies import validate_strategies
 from barlab.plans import backtest as bt
-from barlab.plans import sweep
+from barlab.plans import sweep, win_model
 from barlab.plans.backtest import Strategy
-from barlab.session import table_path, write_table
+from barlab.session import materialize, table_path, write_table
 from barlab.sources.tables import read_table
 
 
@@ -207,3 +207,17 @@ SELECT CAST(h AS INT) AS hour, CAST(mi AS INT) AS minute, CAST(count(*) AS BIGIN
        CAST(count(exit_seq) AS BIGINT) AS closed, CAST(count(*) FILTER (WHERE u > 0) AS BIGINT) AS win_trades,
        CAST(coalesce(round(sum(u)), 0) AS BIGINT) AS net_pips
 FROM r GROUP BY h, mi"""
+
+
+def trade_win_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Win probability of every open trade of the valid strategies, from a model of the closed ones.
+
+    The held-out metrics of the model are written as table ``win_model_metrics``.
+    """
+    current = bars(spark, tables_dir)
+    strategies = _strategies(spark, tables_dir)
+    resolved = materialize(sweep.sweep_resolved(current, strategies), "sweep-trades")
+    features = materialize(win_model.trade_features(resolved, current, strategies), "win-features")
+    scored, metrics = win_model.train_and_score(features)
+    spark.createDataFrame([metrics]).write.mode("overwrite").parquet(table_path(spark, "win_model_metrics"))
+    return scored
