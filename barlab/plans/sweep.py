@@ -206,7 +206,7 @@ def run_sweep(
     bars: DataFrame,
     strategies: DataFrame,
     out_dir: str,
-    batch_size: int = 200,
+    batch_size: int = 512,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest every valid strategy on every series, restartably; returns ``(journal, statistics)``.
 
