@@ -6,7 +6,6 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from barlab.operators.entries import entry_chunk
 from barlab.operators.journal import journal_statistics
