@@ -51,6 +51,7 @@ def resolve_trades(
     time_col: str = "bar_time",
     fanout: int = DEFAULT_FANOUT,
     distinct_searches: bool = True,
+    keep_open: bool = True,
 ) -> DataFrame:
     """Attach each trade's exit; trades that never close keep NULL exit columns.
 
@@ -58,6 +59,10 @@ def resolve_trades(
     ``tp_price``, ``sl_price`` and ``type``. Adds ``upper``, ``lower``,
     ``exit_seq``, ``exit_time``, ``close_price``, ``duration_s``,
     ``utility_pips`` and ``both_touched``.
+
+    With ``keep_open=False`` only closed trades are returned; when the
+    searches are also unique (``distinct_searches=False``) the trade columns
+    travel through the search and no join back to the trades is needed.
     """
     series = list(series)
     with_barriers = trades.withColumns(
@@ -68,8 +73,14 @@ def resolve_trades(
     )
     extra = ["seq_block"] if "seq_block" in bars.columns else []
     search_bars = bars.select(*series, "seq", F.col(time_col).alias("time"), "high", "low", *extra)
-    hits = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=distinct_searches)
-    joined = with_barriers.join(hits, [*series, "entry_time", "upper", "lower"], "left")
+    keys = [*series, "entry_time", "upper", "lower"]
+    if not keep_open and not distinct_searches:
+        carried = [c for c in with_barriers.columns if c not in keys]
+        joined = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=False, carry=carried)
+        joined = joined.select(*with_barriers.columns, "close_seq", "close_time", "close_high", "close_low")
+    else:
+        hits = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=distinct_searches)
+        joined = with_barriers.join(hits, keys, "left" if keep_open else "inner")
     close_price = exit_price(F.col("close_high"), F.col("close_low"), F.col("upper"), F.col("lower"))
     return joined.withColumns(
         {

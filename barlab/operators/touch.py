@@ -113,6 +113,7 @@ def first_touch(
     fanout: int = DEFAULT_FANOUT,
     levels: int = DEFAULT_LEVELS,
     distinct: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Match every distinct ``(series, entry, upper, lower)`` of ``probes`` to its first touching bar.
 
@@ -121,14 +122,18 @@ def first_touch(
     Searches without a match are absent. Bars need ``seq``, ``time_col``,
     ``high`` and ``low``, and may carry ``seq_block`` (see ``with_seq_block``);
     seq must be unique within a series. Pass ``distinct=False`` when the
-    searches are already unique, to save a shuffle.
+    searches are already unique, to save a shuffle; then ``carry`` may name
+    further probe columns to pass through to the result, which saves joining
+    the matches back to the probes.
 
     The search starts from the top-level blocks of each series (a small table,
     joined on the series) and descends ``levels`` levels; no pass over the
     data is needed to plan it.
     """
     series = list(series)
-    search = [*series, entry_col, upper_col, lower_col]
+    if carry and distinct:
+        raise ValueError("carried columns need distinct=False")
+    search = [*series, entry_col, upper_col, lower_col, *carry]
     summaries = block_summaries(bars, series, levels, fanout, time_col)
 
     cand = probes.select(*search).where(

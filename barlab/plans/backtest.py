@@ -85,14 +85,17 @@ def resolved_trades(
     strategy: Strategy,
     time_col: str = "bar_time",
     fanout: int = DEFAULT_FANOUT,
+    keep_open: bool = True,
 ) -> DataFrame:
     """Every entry of the strategy with its exit columns (NULL while open).
 
     One strategy has one search per entry bar, so the searches are already
-    distinct and the search skips its deduplication shuffle.
+    distinct and the search skips its deduplication shuffle. With
+    ``keep_open=False`` only closed trades are returned, straight from the
+    search.
     """
     trades = trade_barriers(bars, strategy, time_col)
-    return resolve_trades(trades, bars, SERIES, time_col, fanout, distinct_searches=False)
+    return resolve_trades(trades, bars, SERIES, time_col, fanout, distinct_searches=False, keep_open=keep_open)
 
 
 def journal_of(resolved: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -105,7 +108,7 @@ def journal_of(resolved: DataFrame, keys: list[str] | None = None) -> DataFrame:
 
 def backtest_journal(bars: DataFrame, strategy: Strategy, time_col: str = "bar_time") -> DataFrame:
     """Journal of closed trades: one row per entry with an exit, ``id`` per series by entry_seq."""
-    return journal_of(resolved_trades(bars, strategy, time_col))
+    return journal_of(resolved_trades(bars, strategy, time_col, keep_open=False))
 
 
 def series_of(bars: DataFrame) -> DataFrame:
@@ -119,7 +122,7 @@ def backtest_statistics(bars: DataFrame, strategy: Strategy, time_col: str = "ba
     Journal ids follow entry_seq, so the running total is taken in entry_seq
     order straight from the resolved trades, without numbering them first.
     """
-    resolved = resolved_trades(bars, strategy, time_col)
+    resolved = resolved_trades(bars, strategy, time_col, keep_open=False)
     return journal_statistics(resolved, list(SERIES), ["entry_seq"], entry_chunk(), groups=series_of(bars))
 
 
@@ -147,7 +150,7 @@ def open_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
 
 def both_touched_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Closed trades whose exit bar reaches both barriers (the high decides)."""
-    resolved = resolved_trades(bars, strategy)
+    resolved = resolved_trades(bars, strategy, keep_open=False)
     return resolved.where(F.col("both_touched")).select(
         *SERIES, "entry_seq", "exit_seq", "type", "utility_pips"
     )
@@ -155,7 +158,7 @@ def both_touched_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
 
 def backtest_by_year(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Statistics per series and calendar year of entry; ids restart each year."""
-    resolved = resolved_trades(bars, strategy).withColumn("year", F.year("entry_time"))
+    resolved = resolved_trades(bars, strategy, keep_open=False).withColumn("year", F.year("entry_time"))
     stats = journal_statistics(resolved, [*SERIES, "year"], ["entry_seq"], entry_chunk())
     return stats.select(*SERIES, "year", *[c for c in stats.columns if c not in (*SERIES, "year")])
 
@@ -174,7 +177,7 @@ def backtest_by_weekday(bars: DataFrame, strategy: Strategy) -> DataFrame:
 
 def backtest_portfolio_statistics(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Statistics over all series as one book, ordered by entry time, feed, symbol, entry_seq."""
-    resolved = resolved_trades(bars, strategy)
+    resolved = resolved_trades(bars, strategy, keep_open=False)
     order = ["entry_time", "feed", "symbol", "entry_seq"]
     return journal_statistics(resolved, [], order, F.to_date("entry_time"))
 
