@@ -43,8 +43,15 @@ def bars_between(
     from_time: str = "2022-01-01 00:00:00",
     to_time: str = "2023-12-31 23:59:59",
 ) -> DataFrame:
-    """Current bars of one symbol (all feeds) within an inclusive New York time range, read from the store."""
-    store = bar_store.merge_into_store(spark, _minute_bars(spark, tables_dir), store_path(spark, tables_dir))
+    """Current bars of one symbol (all feeds) within an inclusive New York time range, read from the store.
+
+    The store of ``tables_dir`` is built once when it does not exist yet;
+    ``bar_store_merge`` (or the streaming upsert) keeps it current.
+    """
+    path = store_path(spark, tables_dir)
+    store = bar_store.read_store(spark, path)
+    if store is None:
+        store = bar_store.merge_into_store(spark, _minute_bars(spark, tables_dir), path)
     return bar_store.bars_between(store, symbol, from_time, to_time)
 
 
