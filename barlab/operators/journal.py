@@ -11,7 +11,7 @@ from barlab.functions.prices import exit_price, lower_barrier, to_bigint, trade_
 from barlab.functions.stats import profit_factor, win_rate
 from barlab.functions.timecols import seconds_between
 from barlab.operators.running import number_rows, running_sum
-from barlab.operators.touch import DEFAULT_FANOUT, first_touch
+from barlab.operators.touch import DEFAULT_FANOUT, DEFAULT_LEVELS, first_touch
 
 SERIES = ("feed", "symbol")
 
@@ -52,6 +52,7 @@ def resolve_trades(
     fanout: int = DEFAULT_FANOUT,
     distinct_searches: bool = True,
     keep_open: bool = True,
+    levels: int = DEFAULT_LEVELS,
 ) -> DataFrame:
     """Attach each trade's exit; trades that never close keep NULL exit columns.
 
@@ -76,10 +77,12 @@ def resolve_trades(
     keys = [*series, "entry_time", "upper", "lower"]
     if not keep_open and not distinct_searches:
         carried = [c for c in with_barriers.columns if c not in keys]
-        joined = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=False, carry=carried)
+        joined = first_touch(
+            with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=False, carry=carried
+        )
         joined = joined.select(*with_barriers.columns, "close_seq", "close_time", "close_high", "close_low")
     else:
-        hits = first_touch(with_barriers, search_bars, series, fanout=fanout, distinct=distinct_searches)
+        hits = first_touch(with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=distinct_searches)
         joined = with_barriers.join(hits, keys, "left" if keep_open else "inner")
     close_price = exit_price(F.col("close_high"), F.col("close_low"), F.col("upper"), F.col("lower"))
     return joined.withColumns(
