@@ -126,36 +126,28 @@ def equity_curve(
     return curve.withColumn(out, F.col(out).cast("decimal(17,2)"))
 
 
-def journal_statistics(
+def chunk_summaries(
     journal: DataFrame,
     group: Sequence[str],
     order: Sequence[str],
     chunk: Column,
-    groups: DataFrame | None = None,
     value: str = "utility_pips",
 ) -> DataFrame:
-    """Ten summary metrics per ``group`` over closed trades (``value`` not NULL).
+    """One row per ``group`` and chunk of closed trades: counts, sums and running-total extremes.
 
-    ``total_trades`` counts trades (NULL when none); wins and losses count
-    results above and below zero; gains and losses are the sums of positive
-    results and the size of the sum of negative ones (NULL when none); the
-    maxima and minima are those of the running total in ``order``, which
-    starts at the first trade, not at zero. Sums round half away from zero to
-    integers. When ``groups`` is given, every row of it appears, also without
-    trades.
+    ``_pmax`` and ``_pmin`` are the extremes of the running total within the
+    chunk in ``order``. Chunks combine by a prefix scan (see
+    ``statistics_from_chunks``), so a chunk can be recomputed alone when only
+    its trades change.
     """
     group = list(group)
     u = F.col(value)
     closed = journal.where(u.isNotNull()).withColumn("_chunk", chunk)
-    # Prefix scan: the running total at a trade is the sum of earlier chunks
-    # plus the chunk-local running total, so each chunk reduces to its total
-    # and the extremes of its local running total, and only one row per chunk
-    # is ordered across the group.
     inside = Window.partitionBy(*group, "_chunk").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
     local = closed.withColumn("_p", F.sum(u).over(inside))
-    chunks = local.groupBy(*group, "_chunk").agg(
+    return local.groupBy(*group, "_chunk").agg(
         F.count(u).alias("_n"),
         F.count_if(u > 0).alias("_wins"),
         F.count_if(u < 0).alias("_losses"),
@@ -165,9 +157,17 @@ def journal_statistics(
         F.max("_p").alias("_pmax"),
         F.min("_p").alias("_pmin"),
     )
+
+
+def statistics_from_chunks(chunks: DataFrame, group: Sequence[str], groups: DataFrame | None = None) -> DataFrame:
+    """Fold chunk summaries in chunk order into the ten statistics per ``group``.
+
+    The running total at a trade is the sum of earlier chunks plus the
+    chunk-local running total, so only one row per chunk is ordered.
+    """
+    group = list(group)
     before = Window.partitionBy(*group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("_net").over(before), F.lit(0))
-    chunks = chunks.withColumn("_off", offset)
+    chunks = chunks.withColumn("_off", F.coalesce(F.sum("_net").over(before), F.lit(0)))
     agg = chunks.groupBy(*group).agg(
         F.sum("_n").alias("_n"),
         F.sum("_wins").alias("_wins"),
@@ -198,3 +198,25 @@ def journal_statistics(
         to_bigint(F.col("_max")).alias("max_pips_utility"),
         to_bigint(F.col("_min")).alias("min_pips_utility"),
     )
+
+
+def journal_statistics(
+    journal: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    chunk: Column,
+    groups: DataFrame | None = None,
+    value: str = "utility_pips",
+) -> DataFrame:
+    """Ten summary metrics per ``group`` over closed trades (``value`` not NULL).
+
+    ``total_trades`` counts trades (NULL when none); wins and losses count
+    results above and below zero; gains and losses are the sums of positive
+    results and the size of the sum of negative ones (NULL when none); the
+    maxima and minima are those of the running total in ``order``, which
+    starts at the first trade, not at zero. Sums round half away from zero to
+    integers. When ``groups`` is given, every row of it appears, also without
+    trades. Computed as a prefix scan over chunks (``chunk`` must never
+    decrease along ``order``).
+    """
+    return statistics_from_chunks(chunk_summaries(journal, group, order, chunk, value), group, groups)
