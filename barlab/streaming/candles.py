@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.operators.running import number_rows
-from barlab.sources.candles import DELIVERY, check_lines, delivery_report, normalize
+from barlab.sources.candles import DELIVERY, check_lines, delivery_report, line_chunk, normalize
 from barlab.sources.bar_store import read_store
 from barlab.streaming.runner import run_available
 
@@ -46,7 +46,7 @@ def load_incrementally(spark: SparkSession, lines: DataFrame, out_dir: str, chec
         latest = all_deliveries.groupBy("file_name").agg(F.max_by(F.struct("landed_at", "status"), "landed_at").alias("_d"))
         loadable = latest.where(F.col("_d.status") == "accepted").select("file_name", F.col("_d.landed_at").alias("landed_at"))
         rows = spark.read.parquet(lines_dir).drop("batch_id").join(loadable, DELIVERY, "left_semi")
-        rows = number_rows(rows, ["feed", "symbol"], ["file_name", "line_no", "line_id"], "file_name", out="id")
+        rows = number_rows(rows, ["feed", "symbol"], ["file_name", "line_no", "line_id"], line_chunk(), out="id")
         normalize(rows).write.mode("overwrite").parquet(f"{bars_dir}/batch_id={batch_id}")
         touched.write.mode("overwrite").parquet(f"{touched_dir}/batch_id={batch_id}")
 
