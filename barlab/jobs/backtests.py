@@ -195,7 +195,7 @@ def single_probe_first_touch(
     )
 
 
-# Reference SQL (DuckDB, tables as views) for the default strategy 09:00 buy 10 / 5, lot 0.20.
+# Expected-result SQL (DuckDB, tables as views) for the default strategy 09:00 buy 10 / 5, lot 0.20.
 # The exit is found by a plain theta join, independent of the block search.
 CURRENT_BARS_CTE = """
 cur AS (

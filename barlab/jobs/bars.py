@@ -136,7 +136,7 @@ def approx_distinct_trading_days(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 _CURRENT_BARS_CTE = """
 cur AS (
   SELECT feed, symbol, seq, bar_time, open, high, low, close, ingested_at FROM (

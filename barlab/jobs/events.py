@@ -39,7 +39,7 @@ def event_backtest_statistics(
     return stats.drop("feed")
 
 
-# Reference SQL (DuckDB, tables as views) for event bars and the default strategy on them.
+# Expected-result SQL (DuckDB, tables as views) for event bars and the default strategy on them.
 _EVENT_BARS_CTE = """
 ev AS (SELECT event_type AS symbol, date_trunc('hour', ts) AS bar_time, CAST(value AS DECIMAL(6,2)) AS p, ts, event_id
        FROM events WHERE ts IS NOT NULL AND event_type IS NOT NULL AND value IS NOT NULL),

@@ -57,7 +57,7 @@ def journal_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame
     return rec.consistency_violations(_records(spark, tables_dir), strategies)
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 _TRADES_CTE = """
 tr AS (SELECT DISTINCT * FROM trade_records),
 cl AS (SELECT *, CAST(row_number() OVER (PARTITION BY strategy_id ORDER BY entry_time, trade_id) AS BIGINT) AS id

@@ -100,7 +100,7 @@ def hourly_backtest(
     return journal_statistics(journal, ["feed", "symbol"], ["id"], entry_chunk(), groups=bt.series_of(hourly))
 
 
-# Reference SQL (DuckDB, tables as views).
+# Expected-result SQL (DuckDB, tables as views).
 STRATEGY_VALIDATION_SQL = """
 SELECT s.strategy_id,
        CASE WHEN s.start_hour IS NULL OR s.start_minute IS NULL OR s.type_order IS NULL OR s.take_profit IS NULL

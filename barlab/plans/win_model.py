@@ -12,7 +12,7 @@ bars before its entry:
 
 Closed trades are labelled won or lost. The model is a Spark ML logistic
 regression trained on the earlier 80% of closed trades by entry time and
-judged on the later 20% (area under ROC and accuracy); the open trades are
+evaluated on the later 20% (area under ROC and accuracy); the open trades are
 then scored with their probability of winning. Every step is a join or an
 ML stage over distributed data.
 """
@@ -65,7 +65,7 @@ def trade_features(resolved: DataFrame, bars: DataFrame, strategies: DataFrame)
 
 
 def train_and_score(features: DataFrame, holdout: float = 0.2) -> tuple[DataFrame, dict]:
-    """Fit on the earlier closed trades, judge on the later ones, score the open ones.
+    """Fit on the earlier closed trades, evaluate on the later ones, score the open ones.
 
     Returns the scored open trades (``p_win``) and the held-out metrics. The
     split point is one approximate quantile of entry time.
@@ -85,9 +85,9 @@ def train_and_score(features: DataFrame, holdout: float = 0.2) -> tuple[DataFram
         ]
     )
     model = pipeline.fit(train)
-    judged = model.transform(test)
-    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(judged)
-    acc_row = judged.agg(
+    evaluated = model.transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label", metricName="areaUnderROC").evaluate(evaluated)
+    acc_row = evaluated.agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
         F.avg("label").alias("base_rate"),
         F.count(F.lit(1)).alias("test_rows"),
