@@ -92,6 +92,11 @@ def concurrent_trades(spark: SparkSession, tables_dir: str, strategy: Strategy =
     return bt.concurrent_trades(bars(spark, tables_dir), strategy)
 
 
+def drawdown_report(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """Largest fall of equity from its running peak, per series."""
+    return bt.drawdown_report(bars(spark, tables_dir), strategy)
+
+
 def _probe_searches(probes: DataFrame) -> DataFrame:
     return probes.dropDuplicates(["probe_id"]).withColumns(
         {
@@ -383,3 +388,14 @@ SELECT b.bar_time AS close_time,
        CAST(CASE WHEN b.high >= p.up THEN b.high ELSE b.low END AS DECIMAL(7,2)) AS close_price,
        CAST(date_diff('second', p.entry_time, b.bar_time) AS BIGINT) AS time_difference_s
 FROM p JOIN m USING (probe_id) JOIN cur b ON b.feed = p.feed AND b.symbol = p.symbol AND b.seq = m.close_seq"""
+
+DRAWDOWN_REPORT_SQL = "WITH " + _TRADES_CTE + """,
+q AS (SELECT feed, symbol, id, entry_time,
+             CAST(sum(utility_pips) OVER (PARTITION BY feed, symbol ORDER BY id) AS DECIMAL(17,2)) AS equity FROM j),
+pk AS (SELECT *, greatest(max(equity) OVER (PARTITION BY feed, symbol ORDER BY id), 0) AS peak FROM q),
+d AS (SELECT *, CAST(peak - equity AS DECIMAL(17,2)) AS dd FROM pk),
+w AS (SELECT *, row_number() OVER (PARTITION BY feed, symbol ORDER BY dd DESC, id) AS rn,
+             count(*) OVER (PARTITION BY feed, symbol) AS n FROM d)
+SELECT feed, symbol, CAST(n AS BIGINT) AS trades, dd AS max_drawdown, CAST(peak AS DECIMAL(17,2)) AS peak_equity,
+       id AS trough_id, entry_time AS trough_time
+FROM w WHERE rn = 1"""

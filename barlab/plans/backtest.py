@@ -29,7 +29,7 @@ from barlab.operators.journal import (
     number_journal,
     resolve_trades,
 )
-from barlab.operators.running import running_sum
+from barlab.operators.running import running_max, running_sum
 from barlab.operators.touch import DEFAULT_FANOUT
 
 
@@ -218,3 +218,33 @@ def concurrent_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
     return resolved.join(
         events.select(*SERIES, F.col("t").alias("entry_time"), "open_at"), [*SERIES, "entry_time"], "inner"
     ).select(*SERIES, "entry_seq", "entry_time", F.col("open_at").cast("bigint").alias("open_at_entry"))
+
+
+def drawdown_report(bars: DataFrame, strategy: Strategy) -> DataFrame:
+    """Largest fall of each series' equity from its running peak, trade by trade.
+
+    Equity starts at zero before the first trade, so the peak is never below
+    zero. Per series with a closed trade: ``trades``, ``max_drawdown`` (peak
+    minus equity at the worst trade), ``peak_equity`` at that point, and the
+    id and entry time of that worst trade (the first one on ties). The
+    running total and running peak are both computed in chunks, so no series
+    is ordered in one task.
+    """
+    journal = backtest_journal(bars, strategy)
+    curve = equity_curve(journal, list(SERIES), ["id"], entry_chunk())
+    peaks = running_max(curve, list(SERIES), ["id"], entry_chunk(), "equity", "_peak")
+    peak = F.greatest(F.col("_peak"), F.lit(0).cast("decimal(17,2)"))
+    dd = peaks.withColumns({"_peak0": peak, "_dd": (peak - F.col("equity")).cast("decimal(17,2)")})
+    worst = F.struct(F.col("_dd"), (-F.col("id")).alias("_neg_id"))
+    out = dd.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.max_by(F.struct("_dd", "_peak0", "id", "entry_time"), worst).alias("_w"),
+    )
+    return out.select(
+        *SERIES,
+        "trades",
+        F.col("_w._dd").alias("max_drawdown"),
+        F.col("_w._peak0").cast("decimal(17,2)").alias("peak_equity"),
+        F.col("_w.id").alias("trough_id"),
+        F.col("_w.entry_time").alias("trough_time"),
+    )

@@ -147,3 +147,11 @@ def test_same_result_in_new_york_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert before == after
+
+
+def test_drawdown_from_running_peak(spark):
+    bars = bars_of(spark, CORE)
+    buy = bt.drawdown_report(bars, Strategy(9, 0, "buy", 10, 5, "0.2")).collect()[0]
+    sell = bt.drawdown_report(bars, Strategy(9, 0, "sell", 10, 5, "0.2")).collect()[0]
+    assert (buy.trades, buy.max_drawdown, buy.peak_equity, buy.trough_id) == (4, D("5.00"), D("10.00"), 2)
+    assert (sell.trades, sell.max_drawdown, sell.peak_equity, sell.trough_id) == (4, D("5.00"), D("0.00"), 1)
