@@ -21,9 +21,16 @@ from barlab.session import materialize, write_table
 from barlab.sources.tables import read_table
 
 
+SEARCH_COLUMNS = ["feed", "symbol", "seq", "bar_time", "open", "high", "low"]
+
+
 def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current minute bars of ``tables_dir``, materialized once for the branches of a backtest."""
-    return materialize(current_bars(read_table(spark, tables_dir, "minute_bars")), "current-bars")
+    """Current minute bars of ``tables_dir`` with the columns backtests read, materialized once.
+
+    Column pruning drops the unused columns' aggregates from the reduction.
+    """
+    current = current_bars(read_table(spark, tables_dir, "minute_bars")).select(*SEARCH_COLUMNS)
+    return materialize(current, "current-bars")
 
 
 def entries_at_time(spark: SparkSession, tables_dir: str, hour: int = 9, minute: int = 0) -> DataFrame:

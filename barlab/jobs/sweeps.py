@@ -16,6 +16,7 @@ from barlab.jobs.backtests import (
     bars,
 )
 from barlab.operators import resample
+from barlab.operators.current import current_bars
 from barlab.operators.entries import entry_chunk
 from barlab.operators.journal import journal_statistics
 from barlab.operators.strategies import validate_strategies
@@ -94,7 +95,8 @@ def hourly_backtest(
     lot_size: str = "0.20",
 ) -> DataFrame:
     """One strategy on hourly bars resampled from the current minute bars; statistics per series."""
-    hourly = resample.hourly_as_bars(resample.hourly_bars(bars(spark, tables_dir)))
+    current = current_bars(read_table(spark, tables_dir, "minute_bars"))
+    hourly = materialize(resample.hourly_as_bars(resample.hourly_bars(current)), "hourly-bars")
     strategy = Strategy(hour, 0, side, tp, sl, lot_size)
     journal = bt.backtest_journal(hourly, strategy)
     return journal_statistics(journal, ["feed", "symbol"], ["id"], entry_chunk(), groups=bt.series_of(hourly))
