@@ -17,7 +17,7 @@ BAR_SCHEMA = (
     "open decimal(6,2), high decimal(6,2), low decimal(6,2), close decimal(6,2)"
 )
 
-# Ten bars over a week: exact touches, an exit on the entry bar, a bar reaching
+# Made-up bars for the test. Ten bars over a week: exact touches, an exit on the entry bar, a bar reaching
 # both barriers, an overnight gap, a day without a 09:00 bar and an open trade.
 CORE = [
     ("2023-01-09 08:59", "1800.00", "1815.00", "1790.00", "1800.00"),
@@ -75,6 +75,7 @@ def test_open_trade_is_left_out_and_listed(spark):
 
 
 def test_open_trade_before_closed_one_keeps_pairing(spark):
+    # Made-up bars for the test.
     rows = [
         ("2023-01-09 09:00", "1800.00", "1801.00", "1799.00", "1800.00"),
         ("2023-01-10 09:00", "1808.00", "1809.00", "1807.00", "1807.00"),
