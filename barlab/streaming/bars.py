@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from barlab.operators.current import SERIES as _SERIES_TUPLE
 from barlab.operators.entries import entry_chunk
 from barlab.operators.journal import JOURNAL_COLUMNS, number_journal, resolve_trades
+from barlab.functions.timecols import hour_start
 from barlab.operators.resample import hourly_bars
 from barlab.plans.backtest import Strategy, trade_barriers
 from barlab.session import run_path
@@ -60,21 +61,29 @@ def maintain_hourly_bars(
 ) -> DataFrame:
     """Hourly bars kept current from a stream of bar versions, late and revised bars included.
 
-    Each batch is merged into the bar store; then the hourly bars of the
-    touched ``(symbol, year)`` partitions are rebuilt from the store and
-    replace those partitions of the hourly table.
+    Each batch is merged into the bar store; then only the hours the batch
+    touches - ``(feed, symbol, hour)`` keys - are rebuilt from the store's
+    touched partitions and written under ``<hourly_dir>/batch_id=<id>``. The
+    latest batch's row of each hour is current, so the work per batch follows
+    the batch, not the history, and a replayed batch rewrites its own folder.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol", F.year("bar_time").alias("year")).distinct()
-        touched = _staged(touched, "hourly-touched")
+        hours = batch.select(*SERIES, hour_start(F.col("bar_time")).alias("hour_time")).distinct()
+        hours = _staged(hours, "hourly-touched")
         store = merge_into_store(spark, batch, store_dir)
-        current = store.join(touched, PARTITIONS, "left_semi")
-        hourly = hourly_bars(current).withColumn("year", F.year("hour_time"))
-        _dynamic_overwrite(hourly, hourly_dir, PARTITIONS)
+        partitions = hours.select("symbol", F.year("hour_time").alias("year")).distinct()
+        current = store.join(partitions, PARTITIONS, "left_semi")
+        current = current.withColumn("_hour", hour_start(F.col("bar_time"))).join(
+            hours.withColumnRenamed("hour_time", "_hour"), [*SERIES, "_hour"], "left_semi"
+        ).drop("_hour")
+        hourly_bars(current).write.mode("overwrite").parquet(f"{hourly_dir}/batch_id={batch_id}")
 
     run_available(deliveries, apply, checkpoint_dir, "hourly_bars")
-    return spark.read.parquet(hourly_dir).drop("year")
+    written = spark.read.parquet(hourly_dir)
+    cols = ["seq", "open", "high", "low", "close", "bars"]
+    latest = written.groupBy(*SERIES, "hour_time").agg(*[F.max_by(c, "batch_id").alias(c) for c in cols])
+    return latest.select(*SERIES, "hour_time", *cols)
 
 
 def resolve_trades_stream(
