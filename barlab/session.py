@@ -71,4 +71,11 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     spark = df.sparkSession
     path = run_path(spark, name)
     df.write.parquet(path)
+    delete_at_exit(spark, path)
     return spark.read.parquet(path)
+
+
+def delete_at_exit(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this session wrote once the session's JVM ends and no returned result can need it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
