@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import mixing, packing, quality
-from barlab.llm.common import read_table, words_of
+from barlab.llm import mixing, packing, quality, simhash, toxicity
+from barlab.llm.common import id_remainder, read_table, words_of
 from barlab.session import materialize
 
 
@@ -47,3 +47,22 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset", "source")
+
+
+def simhash_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint of every document and the group of near-duplicates it belongs to."""
+    docs = simhash.with_fingerprints(read_table(spark, tables_dir, "documents"), "text", "print").select("doc_id", "print")
+    docs = materialize(docs, "document-fingerprints")
+    groups = simhash.near_duplicates(docs, "doc_id", "print")
+    return docs.join(groups, F.col("print") == F.col("fingerprint")).select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the documents is held out from the labelled examples."""
+    docs = read_table(spark, tables_dir, "documents")
+    labels = read_table(spark, tables_dir, "labels").filter(id_remainder("doc_id", 3) != 1)
+    scored = toxicity.with_scores(docs, toxicity.fit(docs, labels))
+    return scored.select(
+        "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "toxicity.score",
+        (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"), "toxicity.examples", "toxicity.cosines")

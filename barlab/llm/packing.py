@@ -36,7 +36,7 @@ def _tokenized(docs: DataFrame, key: str, text: str, source: str, tokenizer: str
         for batch in batches:
             keys, texts, sources = (batch.column(i).to_pylist() for i in range(3))
             for lo in range(0, len(keys), 500):
-                ids = [ids_of(t or "") + end for t in texts[lo : lo + 500]]
+                ids = [x + end for x in ids_of([t or "" for t in texts[lo : lo + 500]])]
                 starts = []
                 for s, x in zip(sources[lo : lo + 500], ids, strict=True):
                     starts.append(sent.get(s, 0))

@@ -1,37 +1,65 @@
-"""Token ids of whole texts, encoding each distinct word once per task."""
+"""Token ids of whole texts for tokenizers that split at white space, encoding each distinct word once per task."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterable
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
+#: Words for which lower-casing and the split below agree with the tokenizer's own rules.
+_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
+#: The tokenizer's split pattern, for simple words in lower case; a space ends a word.
+_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]| |[^ a-z0-9ß-öø-ÿ]+")
 
-class _Words(dict):
-    """Ids of words as bytes, filled on demand and emptied when it grows too large."""
 
-    def __init__(self, encode: Callable[[str], bytes], most: int) -> None:
-        super().__init__()
-        self.encode, self.most = encode, most
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = ids = self.encode(word)
-        return ids
+def word_ids(path: str, most: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
+    """A function from texts to their token ids, each as little-endian unsigned 32-bit numbers.
 
+    ``path`` names a BPE tokenizer with word ends, which lower-cases, drops
+    white space and splits at it: the ids of a text are those of its words, one
+    after the other. Known words are kept, and forgotten once there are ``most``.
+    """
+    whole = Tokenizer.from_file(path)
+    bare = Tokenizer.from_file(path)
+    bare.normalizer = None
+    bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    words: dict[str, bytes] = {"": b""}
+    parts: dict[str, bytes] = {}
 
-def word_ids(path: str, most: int = 400_000) -> Callable[[str], bytes]:
-    """A function from text to its token ids, as little-endian unsigned 32-bit numbers.
+    def packed(tokenizer: Tokenizer, texts: list[str]) -> Iterable[bytes]:
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = [x.ids for x in found]
+        flat = np.fromiter((i for x in ids for i in x), dtype="<u4").tobytes()
+        at = 0
+        for x in ids:
+            yield flat[at : at + 4 * len(x)]
+            at += 4 * len(x)
 
-    For tokenizers that drop white space and split at it, such as BPE with word
-    ends: the ids of a text are those of its words, one after the other.
-    """
-    tokenizer = Tokenizer.from_file(path)
+    def learn(new: list[str]) -> None:
+        simple = [w for w in new if _SIMPLE.fullmatch(w) and "<|" not in w]
+        rest = list(set(new).difference(simple))
+        words.update(zip(rest, packed(whole, rest), strict=True))
+        split = _PARTS.findall(" ".join(simple).lower() + " ")
+        unknown = list(set(split).difference(parts, " "))
+        parts.update(zip(unknown, packed(bare, unknown), strict=True))
+        ids, at = [], 0
+        for part in split if simple else ():
+            if part == " ":
+                words[simple[at]] = b"".join(ids)
+                ids, at = [], at + 1
+            else:
+                ids.append(parts[part])
 
-    def encode(word: str) -> bytes:
-        return np.array(tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def encode(texts: list[str]) -> list[bytes]:
+        if len(words) > most:
+            words.clear()
+            parts.clear()
+            words[""] = b""
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        if new := set().union(*split).difference(words):
+            learn(list(new))
+        return [b"".join(map(words.__getitem__, s)) for s in split]
 
-    words = _Words(encode, most)
-    return lambda text: b"".join(map(words.__getitem__, text.replace("\n", " ").split(" ")))
+    return encode
