@@ -23,6 +23,17 @@ from pyspark.sql import functions as F
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
+def features(text: str | None, heads: frozenset[str] | None = None) -> list[str]:
+    """The terms of a text: its words in lower case, and the stems of four and five letters that longer words start with.
+
+    With ``heads``, only words that start with one of them, whose first four letters they are.
+    """
+    words = LETTERS.findall((text or "").lower())
+    if heads is not None:
+        words = [w for w in words if w[:4] in heads]
+    return words + [w[:4] + "-" for w in words if len(w) > 4] + [w[:5] + "-" for w in words if len(w) > 5]
+
+
 @dataclass
 class Index:
     """Examples as sorted blocks of postings, and the calibration of their votes."""
@@ -38,16 +49,17 @@ class Index:
     prior: float
     steps: tuple[np.ndarray, np.ndarray] | None = None
     bounds: np.ndarray = field(init=False)
+    heads: frozenset[str] = field(init=False)
 
     def __post_init__(self) -> None:
-        n = len(self.keys)
+        n, self.heads = len(self.keys), heads_of(self.terms)
         starts = np.arange(0, n, self.block)
         self.bounds = np.maximum.reduceat(self.weights, starts, axis=0) if n else np.zeros((0, len(self.idf)), np.float32)
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and their TF-IDF weights, scaled to length 1."""
         terms = self.terms
-        counts = Counter(w for w in LETTERS.findall((text or "").lower()) if w in terms)
+        counts = Counter(w for w in features(text, self.heads) if w in terms)
         at = np.fromiter((terms[w] for w in counts), dtype=np.int64, count=len(counts))
         weight = (1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(counts)))) * self.idf[at]
         return at, weight / max(np.sqrt((weight**2).sum()), 1e-12)
@@ -82,6 +94,11 @@ class Index:
         return (float(np.interp(raw, *self.steps)) if self.steps else raw), best, scores
 
 
+def heads_of(terms: dict[str, int]) -> frozenset[str]:
+    """The first four letters of all terms."""
+    return frozenset(w.rstrip("-")[:4] for w in terms)
+
+
 def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Isotonic regression of ``y`` on ``x`` by pooling neighbours that fall."""
     pools: list[list[float]] = []
@@ -94,15 +111,15 @@ def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarra
     return table[:, 0] / table[:, 2], (table[:, 1] + 1e-3) / (table[:, 2] + 2e-3)
 
 
-def _telling_terms(texts: list[set[str]], labels: np.ndarray, ratio: float, least: int, most: int) -> list[str]:
-    """Terms at least ``ratio`` times as frequent under one label as under the other, clearest first."""
+def _telling_terms(texts: list[set[str]], labels: np.ndarray, ratio: float, share: float, most: int) -> list[str]:
+    """Terms in ``share`` of a label's documents and ``ratio`` times as frequent as under the other, clearest first."""
     seen = [Counter(w for t, x in zip(texts, labels, strict=True) if x == label for w in t) for label in (0, 1)]
     n0, n1 = max(1, (labels == 0).sum()), max(1, (labels == 1).sum())
     found = []
     for w in seen[0].keys() | seen[1].keys():
         a, b = seen[0][w], seen[1][w]
         p, q = (a + 0.5) / (n0 + 1), (b + 0.5) / (n1 + 1)
-        if a + b >= least and max(p / q, q / p) >= ratio:
+        if max(a / n0, b / n1) >= share and a + b >= 4 and max(p / q, q / p) >= ratio:
             z = abs(p - q) / np.sqrt((a + b + 1) / (n0 + n1 + 2) * (1 / n0 + 1 / n1))
             if z >= 4.5:
                 found.append((-z, w))
@@ -129,8 +146,8 @@ def fit(
     rows = docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
         F.broadcast(sample), F.col("_of") == F.col("_key")).select("_key", "_label", "_text").toPandas().sort_values("_key")
     y = rows["_label"].to_numpy(dtype=float)
-    words = [set(LETTERS.findall((t or "").lower())) for t in rows["_text"]]
-    vocabulary = {w: i for i, w in enumerate(_telling_terms(words, y, 4.0, 5, terms))}
+    words = [set(features(t)) for t in rows["_text"]]
+    vocabulary = {w: i for i, w in enumerate(_telling_terms(words, y, 4.0, 0.02, terms))}
     n, frequency = _frequencies(docs, text, vocabulary)
     prior = totals.get(1, 0) / max(1, sum(totals.values()))
     stands_for = np.array([totals.get(int(x), 0) / max(1, room[int(x)]) for x in y])
@@ -155,12 +172,14 @@ def fit(
 def _frequencies(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> tuple[int, np.ndarray]:
     """The number of documents, and of those that hold each term."""
 
+    heads = heads_of(vocabulary)
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: Counter[int] = Counter()
         for b in batches:
             seen[-1] += len(b)
             for t in b.iloc[:, 0]:
-                seen.update(vocabulary[w] for w in vocabulary.keys() & set(LETTERS.findall((t or "").lower())))
+                seen.update(vocabulary[w] for w in vocabulary.keys() & set(features(t, heads)))
         yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
 
     found = dict(docs.select(text).mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
