@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import mixing, packing, quality, simhash, toxicity
+from barlab.llm import language, mixing, packing, quality, simhash, token_counts, topk, toxicity
 from barlab.llm.common import id_remainder, read_table, words_of
 from barlab.session import materialize
 
@@ -66,3 +66,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (id_remainder("doc_id", 3) == 1).alias("held_out"), "toxicity.score",
         (F.col("toxicity.score") >= 0.7).cast("int").alias("predicted"), "toxicity.examples", "toxicity.cosines")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return topk.top_k(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", lambda i: i % 100 == 0)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of the documents is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    network = language.fit(docs.filter(id_remainder("doc_id", 4) != 2))
+    return language.with_language(docs, network).select(
+        "doc_id", (id_remainder("doc_id", 4) == 2).alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every line of every document, each line with the break that ends it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text").withColumn("sections", F.split("text", r"(?<=\n)"))
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return counted.select("doc_id", F.posexplode_outer("tokens").alias("line", "tokens"), F.aggregate(
+        "tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("doc_tokens"))
