@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, mixing, packing, quality, simhash, token_counts, topk, toxicity
+from barlab.llm import language, mixing, packing, quality, scoring, simhash, token_counts, topk, toxicity
 from barlab.llm.common import id_remainder, read_table, words_of
 from barlab.session import materialize
 
@@ -87,3 +87,10 @@ def line_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.tiktoken"))
     return counted.select("doc_id", F.posexplode_outer("tokens").alias("line", "tokens"), F.aggregate(
         "tokens", F.lit(0).cast("long"), lambda a, x: a + x).alias("doc_tokens"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    scored = scoring.score_documents(docs, id_remainder("doc_id", 7) != 2, tokenizer_file("byte_bpe_50k.tiktoken"))
+    return scored.withColumn("held_out", id_remainder("doc_id", 7) == 2)
