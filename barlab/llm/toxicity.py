@@ -20,6 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barlab.session import materialize
+
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -58,9 +60,12 @@ class Index:
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Terms of a text and their TF-IDF weights, scaled to length 1."""
-        terms = self.terms
-        counts = Counter(w for w in features(text, self.heads) if w in terms)
-        at = np.fromiter((terms[w] for w in counts), dtype=np.int64, count=len(counts))
+        return self.weigh([self.terms[w] for w in features(text, self.heads) if w in self.terms])
+
+    def weigh(self, found: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for a list of terms, with repeats."""
+        counts = Counter(found)
+        at = np.fromiter(counts, dtype=np.int64, count=len(counts))
         weight = (1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(counts)))) * self.idf[at]
         return at, weight / max(np.sqrt((weight**2).sum()), 1e-12)
 
@@ -111,18 +116,26 @@ def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarra
     return table[:, 0] / table[:, 2], (table[:, 1] + 1e-3) / (table[:, 2] + 2e-3)
 
 
-def _telling_terms(texts: list[set[str]], labels: np.ndarray, ratio: float, share: float, most: int) -> list[str]:
+def _telling_terms(sample: DataFrame, n0: int, n1: int, ratio: float, share: float, most: int) -> list[str]:
     """Terms in ``share`` of a label's documents and ``ratio`` times as frequent as under the other, clearest first."""
-    seen = [Counter(w for t, x in zip(texts, labels, strict=True) if x == label for w in t) for label in (0, 1)]
-    n0, n1 = max(1, (labels == 0).sum()), max(1, (labels == 1).sum())
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
+        for b in batches:
+            for label, t in zip(b["_label"], b["_text"], strict=True):
+                seen[label].update(set(features(t)))
+        for label in (0, 1):
+            yield pd.DataFrame({"term": list(seen[label]), "a": 0, "b": 0}).assign(**{"ab"[label]: list(seen[label].values())})
+
+    rows = sample.select("_label", "_text").mapInPandas(count, "term string, a long, b long").groupBy("term").agg(
+        F.sum("a").alias("a"), F.sum("b").alias("b"))
+    n0, n1 = max(1, n0), max(1, n1)
     found = []
-    for w in seen[0].keys() | seen[1].keys():
-        a, b = seen[0][w], seen[1][w]
+    for w, a, b in rows.filter((F.col("a") + F.col("b") >= 4) & ((F.col("a") >= share * n0) | (F.col("b") >= share * n1))).collect():
         p, q = (a + 0.5) / (n0 + 1), (b + 0.5) / (n1 + 1)
-        if max(a / n0, b / n1) >= share and a + b >= 4 and max(p / q, q / p) >= ratio:
-            z = abs(p - q) / np.sqrt((a + b + 1) / (n0 + n1 + 2) * (1 / n0 + 1 / n1))
-            if z >= 4.5:
-                found.append((-z, w))
+        z = abs(p - q) / np.sqrt((a + b + 1) / (n0 + n1 + 2) * (1 / n0 + 1 / n1))
+        if max(p / q, q / p) >= ratio and z >= 4.5:
+            found.append((-z, w))
     return [w for _, w in sorted(found)[:most]]
 
 
@@ -143,17 +156,23 @@ def fit(
     chosen = [
         known.filter(F.col("_label") == x).orderBy(F.xxhash64("_key", F.lit(7)), "_key").limit(room[x]).collect() for x in (0, 1)]
     sample = spark.createDataFrame([tuple(r) for rows in chosen for r in rows], "_key long, _label int")
-    rows = docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
-        F.broadcast(sample), F.col("_of") == F.col("_key")).select("_key", "_label", "_text").toPandas().sort_values("_key")
+    texts = materialize(docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
+        F.broadcast(sample), F.col("_of") == F.col("_key")).select("_key", "_label", "_text"), "labelled-examples")
+    vocabulary = {w: i for i, w in enumerate(_telling_terms(texts, room[0], room[1], 4.0, 0.02, terms))}
+    heads = heads_of(vocabulary)
+
+    @F.pandas_udf("array<int>")
+    def coded(column: pd.Series) -> pd.Series:
+        return column.map(lambda t: [vocabulary[w] for w in features(t, heads) if w in vocabulary])
+
+    rows = texts.select("_key", "_label", coded("_text").alias("_terms")).toPandas().sort_values("_key", kind="stable")
     y = rows["_label"].to_numpy(dtype=float)
-    words = [set(features(t)) for t in rows["_text"]]
-    vocabulary = {w: i for i, w in enumerate(_telling_terms(words, y, 4.0, 0.02, terms))}
     n, frequency = _frequencies(docs, text, vocabulary)
     prior = totals.get(1, 0) / max(1, sum(totals.values()))
     stands_for = np.array([totals.get(int(x), 0) / max(1, room[int(x)]) for x in y])
     index = Index(vocabulary, np.log((n + 1) / (frequency + 1)) + 1, np.zeros(0), np.zeros(0),
                   np.zeros((0, len(vocabulary)), np.float32), np.zeros(0), block, neighbours, prior)
-    vectors = [index.vector(t) for t in rows["_text"]]
+    vectors = [index.weigh(t) for t in rows["_terms"]]
     silent = np.array([not len(at) for at, _ in vectors], dtype=bool)
     if silent.any():  # documents without a telling term: how often they bear label 1
         index.prior = float((stands_for[silent] @ y[silent]) / stands_for[silent].sum())
