@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.functions.prices import lower_barrier, upper_barrier
-from barlab.functions.timecols import seconds_between
+from barlab.functions.timecols import at_time_of_day, seconds_between
 from barlab.operators.counting import count_at_or_after
 from barlab.operators.current import current_bars
 from barlab.operators.touch import first_touch
@@ -33,14 +33,21 @@ def bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(current, "current-bars")
 
 
+def _bars_at(spark: SparkSession, tables_dir: str, hour: int, minute: int) -> DataFrame:
+    """Current bars of one time of day. All versions of a bar share its time, so the filter comes before the reduction."""
+    versions = read_table(spark, tables_dir, "minute_bars").where(at_time_of_day(F.col("bar_time"), hour, minute))
+    return current_bars(versions).select(*SEARCH_COLUMNS)
+
+
 def entries_at_time(spark: SparkSession, tables_dir: str, hour: int = 9, minute: int = 0) -> DataFrame:
     """Entry bars at ``hour:minute`` on every series, numbered per series."""
-    return bt.entries_at_time(bars(spark, tables_dir), hour, minute)
+    return bt.entries_at_time(_bars_at(spark, tables_dir, hour, minute), hour, minute)
 
 
 def trade_barriers(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Entries with take-profit and stop-loss prices for the strategy's side."""
-    return bt.trade_barriers(bars(spark, tables_dir), strategy).select(
+    strategy.validate()
+    return bt.trade_barriers(_bars_at(spark, tables_dir, strategy.start_hour, strategy.start_minute), strategy).select(
         "feed", "symbol", "entry_seq", "entry_time", "open_price", "tp_price", "sl_price", "type", "lot_size"
     )
 
@@ -57,6 +64,14 @@ def backtest_statistics(spark: SparkSession, tables_dir: str, strategy: Strategy
     return write_table(bt.backtest_statistics(bars(spark, tables_dir), strategy), "statistics")
 
 
+def backtest_run(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """One search for both results: writes tables ``journal`` and ``statistics``, the latter from the journal's trades."""
+    strategy.validate()
+    current = bars(spark, tables_dir)
+    journal = write_table(bt.backtest_journal(current, strategy), "journal")
+    return write_table(bt.statistics_of(journal, current), "statistics")
+
+
 def backtest_equity_curve(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
     """Running total of results per series."""
     return bt.backtest_equity_curve(bars(spark, tables_dir), strategy)
@@ -195,7 +210,8 @@ def single_probe_first_touch(
         F.col("v2").cast("decimal(7,2)").alias("val2"),
         F.lit(0).cast("bigint").alias("probe_id"),
     )
-    current = bars(spark, tables_dir).where((F.col("feed") == feed) & (F.col("symbol") == symbol))
+    versions = read_table(spark, tables_dir, "minute_bars").where((F.col("feed") == feed) & (F.col("symbol") == symbol))
+    current = materialize(current_bars(versions).select(*SEARCH_COLUMNS), "current-bars")
     found = _probe_hits(probe, current)
     return found.select(
         "close_time",

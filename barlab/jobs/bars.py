@@ -43,16 +43,14 @@ def bars_between(
     from_time: str = "2022-01-01 00:00:00",
     to_time: str = "2023-12-31 23:59:59",
 ) -> DataFrame:
-    """Current bars of one symbol (all feeds) within an inclusive New York time range, read from the store.
+    """Current bars of one symbol (all feeds) within an inclusive New York time range.
 
-    The store of ``tables_dir`` is built once when it does not exist yet;
-    ``bar_store_merge`` (or the streaming upsert) keeps it current.
+    All versions of a bar share its time, so both filters reach the scan of the
+    delivered versions and only the rows asked for are reduced.
     """
-    path = store_path(spark, tables_dir)
-    store = bar_store.read_store(spark, path)
-    if store is None:
-        store = bar_store.merge_into_store(spark, _minute_bars(spark, tables_dir), path)
-    return bar_store.bars_between(store, symbol, from_time, to_time)
+    versions = _minute_bars(spark, tables_dir).withColumn("year", F.year("bar_time"))
+    return current_bars(bar_store.bars_between(versions, symbol, from_time, to_time, ["ingested_at"])).select(
+        "feed", "symbol", "seq", "bar_time", "open", "high", "low", "close")
 
 
 def bar_range(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from barlab.operators.strategies import validate_strategies
 from barlab.plans import backtest as bt
 from barlab.plans import sweep, win_model
 from barlab.plans.backtest import Strategy
-from barlab.session import materialize, table_path, write_table
+from barlab.session import files_state, materialize, table_path, write_table
 from barlab.sources.tables import read_table
 
 
@@ -43,7 +43,9 @@ def strategy_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _sweep_dir(spark: SparkSession, tables_dir: str) -> str:
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    """A folder for sweeps over exactly these input files, so changed bars or arguments start anew."""
+    seen = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("minute_bars", "strategies")]
+    digest = hashlib.sha1("\n".join(seen + files_state(spark, seen)).encode()).hexdigest()[:12]
     return table_path(spark, f"sweep-{digest}")
 
 
@@ -85,6 +87,11 @@ def entry_minute_scan(spark: SparkSession, tables_dir: str, side: str = "buy", t
     return sweep.entry_minute_scan(bars(spark, tables_dir), side, tp, sl)
 
 
+def entry_time_heatmap(spark: SparkSession, tables_dir: str, side: str = "buy", tp: int = 10, sl: int = 5) -> DataFrame:
+    """Net pips per weekday and entry minute, to see which entry times carry a strategy."""
+    return sweep.entry_time_heatmap(bars(spark, tables_dir), side, tp, sl)
+
+
 def hourly_backtest(
     spark: SparkSession,
     tables_dir: str,

@@ -110,7 +110,8 @@ def consistency_violations(records: DataFrame, strategies: DataFrame) -> DataFra
     all_set = ~exits[0] & ~exits[1] & ~exits[2]
     want_tp = take_profit_price(side, open_price, F.col("take_profit"))
     want_sl = stop_loss_price(side, open_price, F.col("stop_loss"))
-    barriers_wrong = (want_tp != F.col("tp_price")) | (want_sl != F.col("sl_price"))
+    known = F.col("take_profit").isNotNull() & F.col("stop_loss").isNotNull()
+    barriers_wrong = known & ((want_tp != F.col("tp_price")) | (want_sl != F.col("sl_price")))
     expected = trade_result(side, open_price, F.col("close_price"), F.col("tp_price"), F.col("sl_price"))
     rules = F.array(
         F.when(~side.isin(*SIDES) | side.isNull(), F.lit("bad_side")),

@@ -129,8 +129,12 @@ def backtest_statistics(bars: DataFrame, strategy: Strategy, time_col: str = "ba
 def backtest(bars: DataFrame, strategy: Strategy, time_col: str = "bar_time") -> tuple[DataFrame, DataFrame]:
     """Journal and statistics of one strategy. Persist the journal when reading both."""
     journal = backtest_journal(bars, strategy, time_col)
-    stats = journal_statistics(journal, list(SERIES), ["entry_seq"], entry_chunk(), groups=series_of(bars))
-    return journal, stats
+    return journal, statistics_of(journal, bars)
+
+
+def statistics_of(journal: DataFrame, bars: DataFrame) -> DataFrame:
+    """Statistics of a journal for every series of ``bars``, also without closed trades."""
+    return journal_statistics(journal, list(SERIES), ["entry_seq"], entry_chunk(), groups=series_of(bars))
 
 
 def backtest_equity_curve(bars: DataFrame, strategy: Strategy) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from barlab.functions.prices import LOT_SIZE, SIDES, TRADE_PRICE
-from barlab.functions.timecols import quarter_start
+from barlab.functions.timecols import iso_weekday, quarter_start
 from barlab.operators.entries import SERIES, add_barriers, entry_chunk
 from barlab.operators.journal import (
     JOURNAL_COLUMNS,
@@ -144,7 +144,7 @@ def tp_sl_grid(bars: DataFrame, hour: int, minute: int) -> DataFrame:
     )
 
 
-def entry_minute_scan(bars: DataFrame, side: str, tp: int, sl: int) -> DataFrame:
+def entry_minute_scan(bars: DataFrame, side: str, tp: int, sl: int, by_weekday: bool = False) -> DataFrame:
     """Every entry minute of the day for one side and barrier pair, across all series.
 
     Every bar at second 0 is the entry of the strategy for its hour and minute.
@@ -154,8 +154,16 @@ def entry_minute_scan(bars: DataFrame, side: str, tp: int, sl: int) -> DataFrame
     entries = entry_bars(bars)
     trades = add_barriers(entries, F.lit(side), F.lit(int(tp)), F.lit(int(sl)), F.lit(1).cast(LOT_SIZE))
     resolved = resolve_trades(trades, bars, SERIES)
-    out = _outcomes(resolved.withColumnRenamed("_h", "hour").withColumnRenamed("_m", "minute"), ["hour", "minute"])
-    return out.select("hour", "minute", "entries", "closed", "win_trades", "net_pips")
+    resolved = resolved.withColumnRenamed("_h", "hour").withColumnRenamed("_m", "minute")
+    keys = ["hour", "minute"]
+    if by_weekday:
+        resolved, keys = resolved.withColumn("weekday", iso_weekday(F.col("entry_time"))), ["weekday", *keys]
+    return _outcomes(resolved, keys).select(*keys, "entries", "closed", "win_trades", "net_pips")
+
+
+def entry_time_heatmap(bars: DataFrame, side: str, tp: int, sl: int) -> DataFrame:
+    """The figures of ``entry_minute_scan`` by weekday of the entry (1 = Monday ... 7 = Sunday)."""
+    return entry_minute_scan(bars, side, tp, sl, by_weekday=True)
 
 
 def walk_forward(
@@ -194,19 +202,24 @@ def walk_forward(
 
 
 
-def _read_or_none(spark, path: str) -> DataFrame | None:
+def _read_or_none(spark, path: str, schema: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return None
 
 
+def _write_batch(rows: DataFrame, path: str) -> None:
+    """Replace exactly the batch that ``rows`` hold."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
 def run_sweep(
     spark: SparkSession,
     bars: DataFrame,
     strategies: DataFrame,
     out_dir: str,
-    batch_size: int = 512,
+    batch_size: int = 100,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest every valid strategy on every series, restartably; returns ``(journal, statistics)``.
 
@@ -230,7 +243,7 @@ def run_sweep(
         f"{out_dir}/quarantine"
     )
     valid = valid_strategies(strategies)
-    done = _read_or_none(spark, f"{out_dir}/done")
+    done = _read_or_none(spark, f"{out_dir}/done", "strategy_id bigint")
     pending = valid if done is None else valid.join(done, "strategy_id", "left_anti")
     ids = [r["strategy_id"] for r in pending.select("strategy_id").orderBy("strategy_id").collect()]
     if ids:
@@ -238,27 +251,22 @@ def run_sweep(
         bars.select(*SERIES, "seq", "bar_time", "open", "high", "low").write.parquet(stage)
         staged = spark.read.parquet(stage)
         series = staged.select(*SERIES).distinct()
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            for start in range(0, len(ids), batch_size):
-                batch_ids = ids[start : start + batch_size]
-                tag = F.lit(batch_ids[0]).cast("bigint").alias("batch")
-                batch = valid.where(F.col("strategy_id").isin(batch_ids))
-                journal = sweep_journal(staged, batch)
-                journal.select("*", tag).write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/journal")
-                written = spark.read.parquet(f"{out_dir}/journal").where(F.col("batch") == batch_ids[0]).drop("batch")
-                pairs = batch.select("strategy_id").crossJoin(series)
-                stats = journal_statistics(written, ["strategy_id", *SERIES], ["id"], entry_chunk(), groups=pairs)
-                stats.select("*", tag).write.mode("overwrite").partitionBy("batch").parquet(f"{out_dir}/statistics")
-                spark.createDataFrame([(i,) for i in batch_ids], "strategy_id bigint").write.mode("append").parquet(
-                    f"{out_dir}/done"
-                )
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        for start in range(0, len(ids), batch_size):
+            batch_ids = ids[start : start + batch_size]
+            tag = F.lit(batch_ids[0]).cast("bigint").alias("batch")
+            batch = valid.where(F.col("strategy_id").isin(batch_ids))
+            journal = sweep_journal(staged, batch)
+            _write_batch(journal.select("*", tag), f"{out_dir}/journal")
+            written = spark.read.schema(f"{SWEEP_JOURNAL_SCHEMA}, batch bigint").parquet(f"{out_dir}/journal").where(F.col("batch") == batch_ids[0]).drop("batch")
+            pairs = batch.select("strategy_id").crossJoin(series)
+            stats = journal_statistics(written, ["strategy_id", *SERIES], ["id"], entry_chunk(), groups=pairs)
+            _write_batch(stats.select("*", tag), f"{out_dir}/statistics")
+            spark.createDataFrame([(i,) for i in batch_ids], "strategy_id bigint").write.mode("append").parquet(
+                f"{out_dir}/done"
+            )
     keep = valid.select("strategy_id")
-    journal = _read_or_none(spark, f"{out_dir}/journal")
-    stats = _read_or_none(spark, f"{out_dir}/statistics")
+    journal = _read_or_none(spark, f"{out_dir}/journal", SWEEP_JOURNAL_SCHEMA)
+    stats = _read_or_none(spark, f"{out_dir}/statistics", SWEEP_STATISTICS_SCHEMA)
     if journal is None:
         journal = spark.createDataFrame([], SWEEP_JOURNAL_SCHEMA)
     if stats is None:

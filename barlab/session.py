@@ -46,18 +46,22 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as the named table, replacing the previous version, and read it back.
+    """Write ``df`` as the latest run of the named table and read it back.
 
-    Reading the written files back cuts the lineage, so later steps and a
-    lost executor never recompute the job that produced it.
+    Each run has a folder of its own, so results returned by earlier runs stay
+    readable; the session's view ``name`` shows the latest. Reading the written
+    files back cuts the lineage, so later steps and a lost executor never
+    recompute the job that produced it.
     """
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = f"{table_path(spark, name)}/run-{uuid.uuid4().hex[:12]}"
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return spark.read.parquet(path)
+    written = spark.read.parquet(path)
+    written.createOrReplaceTempView(name)
+    return written
 
 
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
@@ -79,3 +83,15 @@ def delete_at_exit(spark: SparkSession, path: str) -> None:
     """Delete a folder that this session wrote once the session's JVM ends and no returned result can need it."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
+def files_state(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Path, length and time of change of every file under ``paths``: differs once any of them is rewritten."""
+    found = []
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return sorted(found)

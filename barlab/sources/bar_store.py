@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -31,10 +31,16 @@ STORE_COLUMNS = ["feed", "symbol", "seq", "bar_time", "open", "high", "low", "cl
 PARTITIONS = ["symbol", "year"]
 
 
-def read_store(spark: SparkSession, store_path: str) -> DataFrame | None:
-    """The store's rows, or None when it does not exist yet."""
+STORE_SCHEMA = (
+    "feed string, symbol string, seq bigint, bar_time timestamp_ntz, open decimal(6,2), high decimal(6,2), "
+    "low decimal(6,2), close decimal(6,2), ingested_at timestamp, year int"
+)
+
+
+def read_store(spark: SparkSession, store_path: str, schema: str | None = STORE_SCHEMA) -> DataFrame | None:
+    """The store's rows, or None when it does not exist yet; a store without rows has its ``schema`` all the same."""
     try:
-        return spark.read.parquet(store_path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(store_path)
     except AnalysisException:
         return None
 
@@ -44,8 +50,7 @@ def merge_into_store(spark: SparkSession, deliveries: DataFrame, store_path: str
     incoming = deliveries.select(*STORE_COLUMNS).withColumn("year", F.year("bar_time"))
     existing = read_store(spark, store_path)
     if existing is not None:
-        touched = incoming.select(*PARTITIONS).distinct()
-        old = existing.join(touched, PARTITIONS, "left_semi").select(*STORE_COLUMNS, "year")
+        old = existing.where(in_partitions(incoming)).select(*STORE_COLUMNS, "year")
         incoming = old.unionByName(incoming)
     merged = current_versions(incoming, key=("feed", "symbol", "seq"))
     staging = run_path(spark, "bar-store-stage")
@@ -55,16 +60,29 @@ def merge_into_store(spark: SparkSession, deliveries: DataFrame, store_path: str
     laid_out = staged.repartitionByRange(n, "symbol", "year", "bar_time").sortWithinPartitions(
         "symbol", "year", "bar_time", "feed", "seq"
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        laid_out.select(*STORE_COLUMNS, "year").write.mode("overwrite").partitionBy(*PARTITIONS).parquet(store_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return spark.read.parquet(store_path)
+    writer = laid_out.select(*STORE_COLUMNS, "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*PARTITIONS).parquet(store_path)
+    return read_store(spark, store_path)
+
+
+def in_partitions(rows: DataFrame) -> Column:
+    """A filter of literals for the store partitions that ``rows`` (with ``symbol`` and ``year``) fall in.
+
+    Literals prune folders when the scan is planned. One value per symbol and
+    year reaches the driver.
+    """
+    years: dict[int, list[str]] = {}
+    for symbol, year in rows.select(*PARTITIONS).distinct().collect():
+        years.setdefault(year, []).append(symbol)
+    found = F.lit(False)
+    for year, symbols in years.items():
+        found = found | ((F.col("year") == year) & F.col("symbol").isin(symbols))
+    return found
 
 
-def bars_between(store: DataFrame, symbol: str, from_time: str, to_time: str) -> DataFrame:
+def bars_between(
+    store: DataFrame, symbol: str, from_time: str, to_time: str, more: list[str] | None = None
+) -> DataFrame:
     """Bars of ``symbol`` (exact text) with ``from_time <= bar_time <= to_time`` (inclusive).
 
     The symbol and year filters prune partitions; the time filter is pushed to
@@ -77,4 +95,4 @@ def bars_between(store: DataFrame, symbol: str, from_time: str, to_time: str) ->
         & F.col("year").between(lo.year, hi.year)
         & (F.col("bar_time") >= F.lit(lo).cast("timestamp_ntz"))
         & (F.col("bar_time") <= F.lit(hi).cast("timestamp_ntz"))
-    ).select("feed", "symbol", "seq", "bar_time", "open", "high", "low", "close")
+    ).select("feed", "symbol", "seq", "bar_time", "open", "high", "low", "close", *(more or []))

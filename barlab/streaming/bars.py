@@ -12,7 +12,7 @@ from barlab.functions.timecols import hour_start
 from barlab.operators.resample import hourly_bars
 from barlab.plans.backtest import Strategy, trade_barriers
 from barlab.session import run_path
-from barlab.sources.bar_store import PARTITIONS, merge_into_store, read_store
+from barlab.sources.bar_store import in_partitions, merge_into_store, read_store
 from barlab.streaming.runner import run_available
 
 SERIES = list(_SERIES_TUPLE)
@@ -21,17 +21,16 @@ TRADE_COLUMNS = [
     "feed", "symbol", "entry_seq", "entry_time", "open_price", "tp_price", "sl_price", "type", "lot_size",
     "exit_seq", "exit_time", "close_price", "duration_s", "utility_pips",
 ]
+TRADE_SCHEMA = (
+    "feed string, symbol string, entry_seq bigint, entry_time timestamp_ntz, open_price decimal(7,2), "
+    "tp_price decimal(7,2), sl_price decimal(7,2), type string, lot_size decimal(3,2), exit_seq bigint, "
+    "exit_time timestamp_ntz, close_price decimal(7,2), duration_s bigint, utility_pips decimal(7,2)"
+)
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace exactly the partitions present in ``df``."""
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path)
 
 
 def _staged(df: DataFrame, name: str) -> DataFrame:
@@ -53,7 +52,7 @@ def upsert_bars(spark: SparkSession, deliveries: DataFrame, store_dir: str, chec
         merge_into_store(spark, batch, store_dir)
 
     run_available(deliveries, apply, checkpoint_dir, "bar_upsert")
-    return spark.read.parquet(store_dir)
+    return read_store(spark, store_dir)
 
 
 def maintain_hourly_bars(
@@ -72,8 +71,7 @@ def maintain_hourly_bars(
         hours = batch.select(*SERIES, hour_start(F.col("bar_time")).alias("hour_time")).distinct()
         hours = _staged(hours, "hourly-touched")
         store = merge_into_store(spark, batch, store_dir)
-        partitions = hours.select("symbol", F.year("hour_time").alias("year")).distinct()
-        current = store.join(partitions, PARTITIONS, "left_semi")
+        current = store.where(in_partitions(hours.select("symbol", F.year("hour_time").alias("year"))))
         current = current.withColumn("_hour", hour_start(F.col("bar_time"))).join(
             hours.withColumnRenamed("hour_time", "_hour"), [*SERIES, "_hour"], "left_semi"
         ).drop("_hour")
@@ -112,7 +110,7 @@ def resolve_trades_stream(
         store = merge_into_store(spark, batch, store_dir)
         symbols = touched.select("symbol").distinct()
         bars = store.join(symbols, "symbol", "left_semi").join(touched.select(*SERIES), SERIES, "left_semi")
-        old = read_store(spark, trades_dir)
+        old = read_store(spark, trades_dir, TRADE_SCHEMA)
         fresh = trade_barriers(bars, strategy).join(touched, SERIES).where(F.col("entry_seq") >= F.col("_s"))
         fresh = fresh.drop("_s")
         if old is None:
@@ -133,6 +131,6 @@ def resolve_trades_stream(
         _dynamic_overwrite(_staged(result, "trades-stage"), trades_dir, ["symbol"])
 
     run_available(deliveries, apply, checkpoint_dir, "trade_resolution")
-    trades = spark.read.parquet(trades_dir)
+    trades = spark.read.schema(TRADE_SCHEMA).parquet(trades_dir)
     journal = number_journal(trades, list(SERIES), entry_chunk())
     return journal.select(*SERIES, *JOURNAL_COLUMNS)

@@ -14,11 +14,13 @@ from barlab.streaming.runner import run_available
 def load_incrementally(spark: SparkSession, lines: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Load candle deliveries as they land; returns the bar table.
 
-    A micro-batch holds whole deliveries (one landed file each). Per batch:
+    A delivery may arrive over several micro-batches and is judged by all of its
+    lines so far. Per batch:
 
-    * every delivery's report is appended under ``deliveries/batch_id=<id>``,
-      and rejected ones under ``quarantine/batch_id=<id>``;
-    * lines of accepted deliveries are stored typed under ``lines/batch_id=<id>``;
+    * every line is stored typed, with the reason if it is invalid, under
+      ``lines/batch_id=<id>``;
+    * the reports of the touched series' deliveries are written under
+      ``deliveries/batch_id=<id>``, rejected ones under ``quarantine/batch_id=<id>``;
     * the bars of every touched series are rebuilt - for each file its latest
       delivery counts, and only when accepted - numbered per series by file
       name and line number, and written under ``bars/batch_id=<id>`` together
@@ -32,20 +34,18 @@ def load_incrementally(spark: SparkSession, lines: DataFrame, out_dir: str, chec
     quarantine_dir, bars_dir, touched_dir = f"{out_dir}/quarantine", f"{out_dir}/bars", f"{out_dir}/touched"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        report = delivery_report(batch)
+        check_lines(batch).drop("line").write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
+        touched = batch.select("feed", "symbol").distinct()
+        lines_so_far = spark.read.parquet(lines_dir).drop("batch_id").join(touched, ["feed", "symbol"], "left_semi")
+        report = delivery_report(lines_so_far, lines_so_far)
         report.write.mode("overwrite").parquet(f"{deliveries_dir}/batch_id={batch_id}")
         report.where(F.col("status") == "rejected").write.mode("overwrite").parquet(
             f"{quarantine_dir}/batch_id={batch_id}"
         )
-        accepted = report.where(F.col("status") == "accepted").select(*DELIVERY)
-        typed = check_lines(batch.join(accepted, DELIVERY, "left_semi")).drop("reason", "line")
-        typed.write.mode("overwrite").parquet(f"{lines_dir}/batch_id={batch_id}")
-
-        touched = report.select("feed", "symbol").distinct()
-        all_deliveries = spark.read.parquet(deliveries_dir).join(touched, ["feed", "symbol"], "left_semi")
-        latest = all_deliveries.groupBy("file_name").agg(F.max_by(F.struct("landed_at", "status"), "landed_at").alias("_d"))
+        judged = spark.read.parquet(f"{deliveries_dir}/batch_id={batch_id}")
+        latest = judged.groupBy("file_name").agg(F.max_by(F.struct("landed_at", "status"), "landed_at").alias("_d"))
         loadable = latest.where(F.col("_d.status") == "accepted").select("file_name", F.col("_d.landed_at").alias("landed_at"))
-        rows = spark.read.parquet(lines_dir).drop("batch_id").join(loadable, DELIVERY, "left_semi")
+        rows = lines_so_far.drop("reason").join(loadable, DELIVERY, "left_semi")
         rows = number_rows(rows, ["feed", "symbol"], ["file_name", "line_no", "line_id"], line_chunk(), out="id")
         normalize(rows).write.mode("overwrite").parquet(f"{bars_dir}/batch_id={batch_id}")
         touched.write.mode("overwrite").parquet(f"{touched_dir}/batch_id={batch_id}")
@@ -56,8 +56,8 @@ def load_incrementally(spark: SparkSession, lines: DataFrame, out_dir: str, chec
 
 def current_candle_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """Bars of each series as written by the latest batch that touched it."""
-    touched = read_store(spark, f"{out_dir}/touched")
-    bars = read_store(spark, f"{out_dir}/bars")
+    touched = read_store(spark, f"{out_dir}/touched", None)
+    bars = read_store(spark, f"{out_dir}/bars", None)
     if touched is None or bars is None:
         return spark.createDataFrame([], BAR_SCHEMA)
     latest = touched.groupBy("feed", "symbol").agg(F.max("batch_id").alias("batch_id"))

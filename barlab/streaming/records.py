@@ -49,7 +49,7 @@ def maintain_journal_statistics(
         summaries.write.mode("overwrite").parquet(f"{chunks_dir}/batch_id={batch_id}")
 
     run_available(records, apply, checkpoint_dir, "journal_statistics")
-    written = read_store(spark, chunks_dir)
+    written = read_store(spark, chunks_dir, None)
     if written is None:
         return records_statistics(spark.createDataFrame([], records.schema), strategies)
     value_cols = [c for c in written.columns if c not in ("strategy_id", "_chunk", "batch_id")]
