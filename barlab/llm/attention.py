@@ -16,6 +16,11 @@ import numpy as np
 BLOCK = 16
 
 
+def with_before(blocks: np.ndarray) -> np.ndarray:
+    """Each block behind the one that stands before it."""
+    return np.concatenate([np.roll(blocks, 1, axis=0), blocks], axis=1)
+
+
 @dataclass
 class Attention:
     """Query, key and value tables by token, position bias, direct gate by token, and the experts' tables."""
@@ -27,23 +32,22 @@ class Attention:
     distance: np.ndarray
     experts: np.ndarray  # last token x next token x expert
 
-    def gate(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Weights of the experts at each place of blocks of tokens; ``first`` marks blocks that start a text.
+    def gate(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Weights of the experts at each place of blocks of tokens, and the attention; ``first`` marks blocks that start a text.
 
         The block before each block must stand before it in ``tokens``.
         """
-        context = np.concatenate([np.roll(tokens, 1, axis=0), tokens], axis=1)
-        scores = self.query[tokens] @ self.key[context].transpose(0, 2, 1)
+        scores = self.query[tokens] @ with_before(self.key[tokens]).transpose(0, 2, 1)
         scores += self.distance[LAG]
         scores += np.where(first, -1e9, 0).astype(np.float32)[:, None, None] * (np.arange(2 * BLOCK) < BLOCK)
         scores -= scores.max(axis=2, keepdims=True)
         a = np.exp(scores, out=scores)
         a /= a.sum(axis=2, keepdims=True)
-        g = a @ self.value[context] + self.direct[tokens]
+        g = a @ with_before(self.value[tokens]) + self.direct[tokens]
         g -= g.max(axis=2, keepdims=True)
         g = np.exp(g, out=g)
         g /= g.sum(axis=2, keepdims=True)
-        return g, a, context
+        return g, a
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of every token of the texts, one text after the other.
@@ -117,7 +121,8 @@ def train(
         for r in rng.permutation(len(runs)):
             t, y, begins = tokens[runs[r]], targets[runs[r]], first[runs[r]].copy()
             begins[0] = True  # its block before belongs to another run
-            g, a, context = model.gate(t, begins)
+            g, a = model.gate(t, begins)
+            context = with_before(t)
             p = g * model.experts[t, np.maximum(y, 0)]
             dg = (g - p / np.maximum(p.sum(axis=2, keepdims=True), 1e-30)) * (y >= 0)[:, :, None] / max(1, (y >= 0).sum())
             da = dg @ model.value[context].transpose(0, 2, 1)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterable
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -14,12 +15,14 @@ _SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]| |[^ a-z0-9ß-öø-ÿ]+")
 
 
+@lru_cache(maxsize=2)
 def word_ids(path: str, most: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
     """A function from texts to their token ids, each as little-endian unsigned 32-bit numbers.
 
     ``path`` names a BPE tokenizer with word ends, which lower-cases, drops
     white space and splits at it: the ids of a text are those of its words, one
-    after the other. Known words are kept, and forgotten once there are ``most``.
+    after the other. Known words are kept for later tasks of the same process, and forgotten
+    once there are ``most``.
     """
     whole = Tokenizer.from_file(path)
     bare = Tokenizer.from_file(path)
