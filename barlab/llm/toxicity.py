@@ -124,7 +124,7 @@ def _telling_terms(sample: DataFrame, n0: int, n1: int, ratio: float, share: flo
         for b in batches:
             for label, t in zip(b["_label"], b["_text"], strict=True):
                 seen[label].update(set(features(t)))
-        for label in (0, 1):
+        for label in (x for x in (0, 1) if seen[x]):
             yield pd.DataFrame({"term": list(seen[label]), "a": 0, "b": 0}).assign(**{"ab"[label]: list(seen[label].values())})
 
     rows = sample.select("_label", "_text").mapInPandas(count, "term string, a long, b long").groupBy("term").agg(
@@ -199,7 +199,8 @@ def _frequencies(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> tupl
             seen[-1] += len(b)
             for t in b.iloc[:, 0]:
                 seen.update(vocabulary[w] for w in vocabulary.keys() & set(features(t, heads)))
-        yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
 
     found = dict(docs.select(text).mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
     return found.get(-1, 0), np.array([found.get(i, 0) for i in range(len(vocabulary))], dtype=float)
@@ -217,8 +218,8 @@ def with_scores(docs: DataFrame, index: Index, text: str = "text", into: str = "
         found = [shared.value.score(t) for t in texts]
         return pd.DataFrame({
             "score": [min(1.0, max(0.0, s)) for s, _, _ in found],
-            "examples": [shared.value.keys[b].astype("int64") if len(b) else [] for _, b, _ in found],
-            "cosines": [c for _, _, c in found],
+            "examples": [shared.value.keys[b].tolist() for _, b, _ in found],
+            "cosines": [c.tolist() for _, _, c in found],
         })
 
     return docs.withColumn(into, of(F.col(text)))
