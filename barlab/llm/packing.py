@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from barlab.llm.tokens import word_ids
+from barlab.llm.tokens import in_runs, word_ids
 from barlab.session import materialize
 
 TOKENS = "key long, source string, part int, start_in_part long, n long, ids binary"
@@ -32,20 +32,21 @@ def _tokenized(docs: DataFrame, key: str, text: str, source: str, tokenizer: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of, sent, part = word_ids(tokenizer), {}, TaskContext.get().partitionId()
-        end = np.uint32(end_id).tobytes()
-        for batch in batches:
-            keys, texts, sources = (batch.column(i).to_pylist() for i in range(3))
-            for lo in range(0, len(keys), 500):
-                ids = [x + end for x in ids_of([t or "" for t in texts[lo : lo + 500]])]
-                starts = []
-                for s, x in zip(sources[lo : lo + 500], ids, strict=True):
-                    starts.append(sent.get(s, 0))
-                    sent[s] = starts[-1] + len(x) // 4
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(keys[lo : lo + 500], pa.int64()), pa.array(sources[lo : lo + 500], pa.string()),
-                    pa.array([part] * len(ids), pa.int32()), pa.array(starts, pa.int64()),
-                    pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary()),
-                ], names=["key", "source", "part", "start_in_part", "n", "ids"])
+        for batch in (some for b in batches for some in in_runs(b, b.column(1))):
+            ids = ids_of(batch.column(1))
+            ends = ids.offsets.to_numpy()[1:]
+            values = np.insert(ids.values.to_numpy(), ends, np.uint32(end_id))
+            borders = np.append(0, ends + np.arange(1, len(ends) + 1))
+            starts, sizes = [], np.diff(borders)
+            for s, n in zip(batch.column(2).to_pylist(), sizes.tolist(), strict=True):
+                starts.append(sent.get(s, 0))
+                sent[s] = starts[-1] + n
+            packed = pa.BinaryArray.from_buffers(
+                pa.binary(), len(ids), [None, pa.py_buffer((4 * borders).astype(np.int32)), pa.py_buffer(values)])
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0), batch.column(2), pa.array(np.full(len(ids), part, dtype=np.int32)),
+                pa.array(starts, pa.int64()), pa.array(sizes, pa.int64()), packed,
+            ], names=["key", "source", "part", "start_in_part", "n", "ids"])
 
     return docs.select(F.col(key).cast("long"), text, F.col(source).cast("string")).mapInArrow(encode, TOKENS)
 

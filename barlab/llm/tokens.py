@@ -1,68 +1,64 @@
-"""Token ids of whole texts for tokenizers that split at white space, encoding each distinct word once per task."""
+"""Token ids of whole texts for tokenizers that split at white space, encoding each distinct word of a batch once."""
 
 from __future__ import annotations
 
-import re
-from collections.abc import Callable, Iterable
+import os
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 #: Words for which lower-casing and the split below agree with the tokenizer's own rules.
-_SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
-#: The tokenizer's split pattern, for simple words in lower case; a space ends a word.
-_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]| |[^ a-z0-9ß-öø-ÿ]+")
+_SIMPLE = r"^[!-~À-ÖØ-öø-ÿ]*$"
+#: The tokenizer's split pattern, for simple words in lower case.
+_PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-z0-9ß-öø-ÿ]+)"
+
+
+def in_runs(batch: pa.RecordBatch, texts: pa.Array, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``most`` bytes of text; a longer text stands alone or ends its run."""
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
+    borders = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
+    for lo, hi in zip(borders, borders[1:]):
+        if hi > lo:
+            yield batch.slice(lo, hi - lo)
+
+
+def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
+    found = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+    return pa.array([x.ids for x in found], pa.list_(pa.uint32()))
+
+
+def _by_piece(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """Ids of texts whose ids are those of the pieces between their spaces; ``encode`` sees each distinct piece once."""
+    pieces = pc.split_pattern(texts, " ")
+    coded = pieces.values.dictionary_encode()
+    ids = encode(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.offsets), ids.values)
 
 
 @lru_cache(maxsize=2)
-def word_ids(path: str, most: int = 1_000_000) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their token ids, each as little-endian unsigned 32-bit numbers.
+def word_ids(path: str) -> Callable[[pa.Array], pa.ListArray]:
+    """A function from an array of texts to the lists of their token ids; a null text is empty.
 
     ``path`` names a BPE tokenizer with word ends, which lower-cases, drops
     white space and splits at it: the ids of a text are those of its words, one
-    after the other. Known words are kept for later tasks of the same process, and forgotten
-    once there are ``most``.
+    after the other.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks fill the cores already
     whole = Tokenizer.from_file(path)
     bare = Tokenizer.from_file(path)
     bare.normalizer = None
     bare.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-    words: dict[str, bytes] = {"": b""}
-    parts: dict[str, bytes] = {}
-
-    def packed(tokenizer: Tokenizer, texts: list[str]) -> Iterable[bytes]:
-        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [x.ids for x in found]
-        flat = np.fromiter((i for x in ids for i in x), dtype="<u4").tobytes()
-        at = 0
-        for x in ids:
-            yield flat[at : at + 4 * len(x)]
-            at += 4 * len(x)
-
-    def learn(new: list[str]) -> None:
-        simple = [w for w in new if _SIMPLE.fullmatch(w) and "<|" not in w]
-        rest = list(set(new).difference(simple))
-        words.update(zip(rest, packed(whole, rest), strict=True))
-        split = _PARTS.findall(" ".join(simple).lower() + " ")
-        unknown = list(set(split).difference(parts, " "))
-        parts.update(zip(unknown, packed(bare, unknown), strict=True))
-        ids, at = [], 0
-        for part in split if simple else ():
-            if part == " ":
-                words[simple[at]] = b"".join(ids)
-                ids, at = [], at + 1
-            else:
-                ids.append(parts[part])
 
-    def encode(texts: list[str]) -> list[bytes]:
-        if len(words) > most:
-            words.clear()
-            parts.clear()
-            words[""] = b""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        if new := set().union(*split).difference(words):
-            learn(list(new))
-        return [b"".join(map(words.__getitem__, s)) for s in split]
+    def of_words(words: pa.Array) -> pa.ListArray:
+        simple = pc.and_not(pc.match_substring_regex(words, _SIMPLE), pc.match_substring(words, "<|"))
+        parted = pc.replace_substring_regex(pc.utf8_lower(words.filter(simple)), _PARTS, r"\1 ")
+        ids = pa.concat_arrays([
+            _by_piece(parted, lambda parts: _encoded(bare, parts)), _encoded(whole, words.filter(pc.invert(simple)))])
+        order = np.argsort(~simple.to_numpy(zero_copy_only=False), kind="stable")
+        return ids.take(pa.array(np.argsort(order)))
 
-    return encode
+    return lambda texts: _by_piece(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), of_words)
