@@ -14,6 +14,8 @@ from dataclasses import dataclass
 import numpy as np
 
 BLOCK = 16
+#: Bound of the logits, so that their exponentials and sums stay within 32-bit floats.
+LARGE = 30
 
 
 def with_before(blocks: np.ndarray) -> np.ndarray:
@@ -32,22 +34,22 @@ class Attention:
     distance: np.ndarray
     experts: np.ndarray  # last token x next token x expert
 
-    def gate(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Weights of the experts at each place of blocks of tokens, and the attention; ``first`` marks blocks that start a text.
+    def gate(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Weights of the experts at each place of blocks of tokens, the attention and its row sums.
 
-        The block before each block must stand before it in ``tokens``.
+        ``first`` marks blocks that start a text. The block before each block must stand before it in ``tokens``.
         """
         scores = self.query[tokens] @ with_before(self.key[tokens]).transpose(0, 2, 1)
+        np.clip(scores, -LARGE, LARGE, out=scores)
         scores += self.distance[LAG]
         scores += np.where(first, -1e9, 0).astype(np.float32)[:, None, None] * (np.arange(2 * BLOCK) < BLOCK)
-        scores -= scores.max(axis=2, keepdims=True)
         a = np.exp(scores, out=scores)
-        a /= a.sum(axis=2, keepdims=True)
-        g = a @ with_before(self.value[tokens]) + self.direct[tokens]
-        g -= g.max(axis=2, keepdims=True)
-        g = np.exp(g, out=g)
-        g /= g.sum(axis=2, keepdims=True)
-        return g, a
+        mixed = a @ with_before(np.column_stack([self.value, np.ones(len(self.value), np.float32)])[tokens])
+        total = mixed[:, :, -1:]
+        g = mixed[:, :, :-1] / total + self.direct[tokens]
+        g = np.exp(np.clip(g, -LARGE, LARGE, out=g), out=g)
+        g /= (g.reshape(-1, g.shape[2]) @ np.ones(g.shape[2], np.float32)).reshape(total.shape)
+        return g, a, total
 
     def log10(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of every token of the texts, one text after the other.
@@ -85,6 +87,13 @@ def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
     return tokens.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), first, np.repeat(np.arange(len(texts)), rows)
 
 
+def _by_token(tokens: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+    """Sums of the rows that belong to each of ``n`` tokens."""
+    flat = tokens.ravel()
+    sums = [np.bincount(flat, weights=column, minlength=n) for column in rows.reshape(len(flat), -1).T]
+    return np.stack(sums, axis=1).astype(np.float32)
+
+
 def train(
     texts: list[np.ndarray], pairs: np.ndarray, experts: int = 6, width: int = 8, epochs: int = 4, seed: int = 0
 ) -> Attention:
@@ -121,17 +130,17 @@ def train(
         for r in rng.permutation(len(runs)):
             t, y, begins = tokens[runs[r]], targets[runs[r]], first[runs[r]].copy()
             begins[0] = True  # its block before belongs to another run
-            g, a = model.gate(t, begins)
+            g, a, total = model.gate(t, begins)
+            a /= total
             context = with_before(t)
             p = g * model.experts[t, np.maximum(y, 0)]
-            dg = (g - p / np.maximum(p.sum(axis=2, keepdims=True), 1e-30)) * (y >= 0)[:, :, None] / max(1, (y >= 0).sum())
+            dg = (g - p / np.maximum(p.sum(axis=2, keepdims=True), 1e-30)) * (y >= 0)[:, :, None] / max(1, int((y >= 0).sum()))
             da = dg @ model.value[context].transpose(0, 2, 1)
             ds = a * (da - (a * da).sum(axis=2, keepdims=True))
-            slopes = [np.zeros_like(w) for w in weights]
-            np.add.at(slopes[0], t, ds @ model.key[context])
-            np.add.at(slopes[1], context, ds.transpose(0, 2, 1) @ model.query[t])
-            np.add.at(slopes[2], context, a.transpose(0, 2, 1) @ dg)
-            np.add.at(slopes[3], t, dg)
+            slopes = [
+                _by_token(t, ds @ model.key[context], n), _by_token(context, ds.transpose(0, 2, 1) @ model.query[t], n),
+                _by_token(context, a.transpose(0, 2, 1) @ dg, n), _by_token(t, dg, n), np.zeros_like(model.distance),
+            ]
             slopes[4] += np.bincount(LAG.ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * BLOCK + 1).astype(np.float32)
             slopes[4][-1] = 0
             step += 1

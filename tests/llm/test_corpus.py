@@ -9,11 +9,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from barlab.llm import attention, chat, language, mixing, packing, quality, scoring, simhash, token_counts, topk, toxicity
+from barlab.llm import attention, chat, language, mixing, packing, quality, scoring, simhash, token_counts, tokens, topk, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
 
@@ -164,6 +165,28 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.with_language(docs, language.fit(empty)).filter("language.lang = 'und'").count() == docs.count()
 
 
+def test_word_ids_are_those_of_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    path = tokenizer("word_bpe_49k.json")
+    # made up to hold contractions, marks, composed letters and a control string
+    texts = ["", " \n\n", "a\tb", "It's DON'T x'll ''s", "<|endoftext|> hi<|", "Σas ΑΣ", "é é", "a b ß12", "漢字 x", "y" * 3000]
+    want = [x.ids for x in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert tokens.word_ids(path)(pa.array([*texts, None])).to_pylist() == [*want, []]
+
+
+def test_coded_texts_spell_each_word():
+    ranks = tokenizer("byte_bpe_50k.tiktoken")
+    encoding = token_counts.byte_encoding(ranks, 300)
+    texts = ["The the\x0bcat  sat", None, "", " \n", "a   b it's 漢字", "the"]
+    coded = scoring.coder(ranks, 300)(pa.array(texts))
+    words = [re.findall(r"[^\x20\x09-\x0D]+", (t or "").replace("T", "t")) for t in texts]
+    assert [t.tolist() for t in coded.texts()] == [[i for w in ws for i in encoding.encode_ordinary(" " + w)] + [300] for ws in words]
+    assert coded.sizes.tolist() == [len(ws) + 1 for ws in words]
+    places = [coded.words[i].as_py() if i < len(coded.words) else None for i in coded.which.tolist()]
+    assert places == [w for ws in words for w in [*ws, None]]
+
+
 def test_model_is_a_distribution_and_scores_each_token_once():
     r = np.random.default_rng(0)
     texts = [np.append(r.integers(0, 5, n), 5) for n in (0, 15, 16, 40)]
@@ -178,7 +201,7 @@ def test_base_score_matches_its_definition(docs, empty):
     ranks = tokenizer("byte_bpe_50k.tiktoken")
     out = scoring.score_documents(docs, F.coalesce(F.col("doc_id") % 2 == 0, F.lit(False)), ranks, sample=20, frequent=50).toPandas()
     rows = docs.collect()
-    words = {r.doc_id: [*scoring.words_of(r.text), b""] for r in rows}
+    words = {r.doc_id: [*(r.text or "").lower().split(), ""] for r in rows}
     seen = [w for r in rows if r.doc_id is not None and r.doc_id % 2 == 0 for w in words[r.doc_id]]
     count = {w: seen.count(w) for w in set(words[7])}
     want = sum(np.log10((count[w] + 1) / (len(seen) + len(set(seen)) + 1)) for w in words[7])
