@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barlab.functions.timecols import hour_start
 from barlab.operators.running import running_sum
+from barlab.session import materialize
 
 
 def count_at_or_after(
@@ -31,7 +32,10 @@ def count_at_or_after(
     series = list(series)
     hourly = bars.groupBy(*series, hour_start(F.col(bar_time)).alias("_hour")).agg(F.count(F.lit(1)).alias("_n"))
     totals = hourly.groupBy(*series).agg(F.sum("_n").alias("_total"))
-    keyed = points.withColumn("_hour", hour_start(F.col(point_time))).withColumn("_pid", F.monotonically_increasing_id())
+    # The drawn ids are written, since several branches join on them and a recomputed one could draw others.
+    keyed = materialize(
+        points.withColumn("_hour", hour_start(F.col(point_time))).withColumn("_pid", F.monotonically_increasing_id()), "points"
+    )
     stream = hourly.select(*series, "_hour", "_n", F.lit(0).alias("_is_point"), F.lit(None).cast("bigint").alias("_pid"))
     stream = stream.unionByName(
         keyed.select(*series, "_hour", F.lit(0).cast("bigint").alias("_n"), F.lit(1).alias("_is_point"), "_pid")

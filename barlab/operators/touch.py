@@ -12,7 +12,7 @@ The search descends a tree of block summaries instead, using equi-joins only:
   values and keeps ``min(time), max(time), max(high), min(low)`` per block;
   level 0 is the bars themselves;
 * the descent starts at the top-level blocks of each series (a table of a
-  few rows per series); at every level a candidate block is joined to its at
+  few rows per series, joined on the series and a salt); at every level a candidate block is joined to its at
   most ``fanout`` children on ``(series, parent block)``;
 * a child survives when it may hold a match (``max_time >= entry_time`` and
   its range reaches a barrier). A child whose bars all lie at or after the
@@ -39,11 +39,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barlab.session import materialize
+
 DEFAULT_FANOUT = 64
 # Levels above the bars; the top level's blocks span fanout**levels seq values
 # (about 262k minutes, six months of a 24-hour market, with the defaults).
 DEFAULT_LEVELS = 3
 SEQ_BLOCK = "seq_block"
+# Tasks over which the probes of one series can spread in the first step.
+SALTS = 64
 
 
 def seq_block(seq: Column, width: int) -> Column:
@@ -72,7 +76,8 @@ def block_summaries(
 
     Element 0 is the bars themselves (block = seq, parent = seq_block);
     element ``k`` holds blocks of ``fanout**k`` seq values, built from
-    element ``k - 1``.
+    element ``k - 1``. Level 1 is written to the shared folder, so the bars
+    are summarised once and not again for every level above.
     """
     series = list(series)
     if SEQ_BLOCK not in bars.columns:
@@ -87,18 +92,15 @@ def block_summaries(
         F.col(SEQ_BLOCK).alias("parent"),
     )
     out = [base]
-    # Every level aggregates the bars directly (partial aggregation keeps the
-    # shuffles small), so the levels' stages run side by side, not in a chain.
-    for level in range(1, levels + 1):
-        width = fanout ** (level - 1)
-        block = base.withColumn("_b", seq_block(F.col("parent"), width) if level > 1 else F.col("parent"))
-        current = block.groupBy(*series, F.col("_b").alias("block")).agg(
+    for k in range(1, levels + 1):
+        level = out[-1].groupBy(*series, F.col("parent").alias("block")).agg(
             F.min("min_t").alias("min_t"),
             F.max("max_t").alias("max_t"),
             F.max("hi").alias("hi"),
             F.min("lo").alias("lo"),
         )
-        out.append(current.withColumn("parent", seq_block(F.col("block"), fanout)))
+        level = level.withColumn("parent", seq_block(F.col("block"), fanout))
+        out.append(materialize(level, "block-summaries") if k == 1 else level)
     return out
 
 
@@ -153,8 +155,13 @@ def first_touch(
             *search, F.col("child").alias("block")
         )
 
-    top = summaries[levels].select(*series, F.col("block").alias("child"), "min_t", "max_t", "hi", "lo")
-    cand = keep_until_first_sure(cand.join(top, series, "inner").where(may_hold), search)
+    # The top blocks of a series are few: each is repeated per salt, so that the probes of one series spread over many tasks.
+    top = summaries[levels].select(
+        *series, F.col("block").alias("child"), "min_t", "max_t", "hi", "lo",
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
+    )
+    salted = cand.withColumn("_salt", F.pmod(F.hash(*search), F.lit(SALTS)))
+    cand = keep_until_first_sure(salted.join(top, [*series, "_salt"], "inner").where(may_hold), [*search, "_salt"])
 
     for level in range(levels, 0, -1):
         children = summaries[level - 1].select(

@@ -54,3 +54,16 @@ def test_matches_direct_scan(spark, fanout, clock_turns_back):
     for _, f, s, entry, upper, lower in probes:
         want = direct_scan(series.get((f, s), []), entry, upper, lower)
         assert got.get((f, s, entry, upper, lower)) == (want[0] if want else None)
+
+
+def test_search_scans_the_bars_once_beside_their_summary(spark, tmp_path):
+    path = str(tmp_path / "bars")
+    spark.range(500).selectExpr(
+        "'f' feed", "'s' symbol", "id seq", "timestamp_ntz'2022-01-03' + make_dt_interval(0, 0, id) time", "id high", "id low"
+    ).write.parquet(path)
+    bars = spark.read.parquet(path)
+    probes = spark.sql("SELECT 'f' feed, 's' symbol, timestamp_ntz'2022-01-03' entry_time, 400L upper, -1L lower")
+    found = first_touch(probes, bars, fanout=4)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.close_seq for r in found.collect()] == [400]
+    assert sum("high" in line and "Relation" in line for line in plan.splitlines()) == 1
