@@ -1,107 +1,164 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled documents become TF-IDF vectors over the terms that tell the labels
-apart. They stand in an inverted index whose postings are cut into blocks, each
-with the largest weight of every term in it. A document visits the blocks in
-the order of their upper bounds and stops when no block can hold a nearer
-example, so its neighbours by cosine are exact. Their labels vote, weighted by
-similarity, and held-out votes among the examples calibrate the score.
+Labelled documents become TF-IDF vectors over all their terms. A term's weight
+also grows with its correlation with the labels, as idf alone lets the topic
+of a text hide a few telling words; no term's weight is zero. The vectors
+stand in an inverted index whose postings are cut into blocks of examples, each
+with its largest weight; terms of many examples have postings without gaps,
+which are added up first. A document then visits the blocks whose upper bounds
+can hold a nearer example, so its neighbours by cosine are exact. Their labels
+vote, weighted by similarity, and held-out votes among the examples calibrate
+the score.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barlab.session import materialize
 
 LETTERS = re.compile(r"[^\W\d_]+")
+#: Weight of a term that does not correlate with the labels, beside a correlation of 1.
+LEAST = 0.01
+#: Power of the cosine in the votes.
+POWER = 4
+#: Share of the examples above which a term's postings are kept without gaps.
+OFTEN = 0.05
 
 
-def features(text: str | None, heads: frozenset[str] | None = None) -> list[str]:
-    """The terms of a text: its words in lower case, and the stems of four and five letters that longer words start with.
-
-    With ``heads``, only words that start with one of them, whose first four letters they are.
-    """
+def features(text: str | None) -> list[str]:
+    """The terms of a text: its words in lower case, and the stems of four and five letters that longer words start with."""
     words = LETTERS.findall((text or "").lower())
-    if heads is not None:
-        words = [w for w in words if w[:4] in heads]
     return words + [w[:4] + "-" for w in words if len(w) > 4] + [w[:5] + "-" for w in words if len(w) > 5]
 
 
+def coded(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a text's distinct terms and how often each occurs; terms outside ``terms`` have the number ``len(terms)``."""
+    counts, other = Counter(features(text)), len(terms)
+    at = np.fromiter((terms.get(w, other) for w in counts), dtype=np.int32, count=len(counts))
+    return at, np.fromiter(counts.values(), dtype=np.int32, count=len(counts))
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size, one range after the other."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+#: Numbers of terms or examples, and the weight of each.
+Vector = tuple[np.ndarray, np.ndarray]
+
+
 @dataclass
 class Index:
-    """Examples as sorted blocks of postings, and the calibration of their votes."""
+    """Examples as postings of their terms in blocks, and the calibration of their votes."""
 
     terms: dict[str, int]
-    idf: np.ndarray
+    value: np.ndarray  # weight of each term, and at the end of any other
     keys: np.ndarray
     labels: np.ndarray
-    weights: np.ndarray  # examples x terms, rows of length 1
     importance: np.ndarray  # documents that each sampled example stands for
     block: int
     neighbours: int
     prior: float
     steps: tuple[np.ndarray, np.ndarray] | None = None
-    bounds: np.ndarray = field(init=False)
-    heads: frozenset[str] = field(init=False)
-
-    def __post_init__(self) -> None:
-        n, self.heads = len(self.keys), heads_of(self.terms)
-        starts = np.arange(0, n, self.block)
-        self.bounds = np.maximum.reduceat(self.weights, starts, axis=0) if n else np.zeros((0, len(self.idf)), np.float32)
-
-    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Terms of a text and their TF-IDF weights, scaled to length 1."""
-        return self.weigh([self.terms[w] for w in features(text, self.heads) if w in self.terms])
-
-    def weigh(self, found: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for a list of terms, with repeats."""
-        counts = Counter(found)
-        at = np.fromiter(counts, dtype=np.int64, count=len(counts))
-        weight = (1 + np.log(np.fromiter(counts.values(), dtype=float, count=len(counts)))) * self.idf[at]
-        return at, weight / max(np.sqrt((weight**2).sum()), 1e-12)
-
-    def nearest(self, at: np.ndarray, weight: np.ndarray, leave: int = -1) -> tuple[np.ndarray, np.ndarray]:
-        """The nearest examples and their cosines; ties go to the earlier example."""
-        bounds = self.bounds[:, at] @ weight
-        best, scores = np.zeros(0, np.int64), np.zeros(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or len(best) == self.neighbours and bounds[b] < scores[-1] - 1e-9:
-                break
-            lo = b * self.block
-            found = self.weights[lo : lo + self.block, at] @ weight
-            near = np.flatnonzero(found > 0)
-            near = near[near + lo != leave]
-            best, scores = np.concatenate([best, near + lo]), np.concatenate([scores, found[near]])
-            order = np.lexsort((best, -scores))[: self.neighbours]
-            best, scores = best[order], scores[order]
-        return best, scores
-
-    def vote(self, at: np.ndarray, weight: np.ndarray, leave: int = -1) -> tuple[float, np.ndarray, np.ndarray]:
-        """Share of label 1 among the neighbours, weighted by squared cosine and pulled to the prior when they are far."""
-        if not len(at):
-            return self.prior, np.zeros(0, np.int64), np.zeros(0)
-        best, scores = self.nearest(at, weight, leave)
-        w = scores**2 * self.importance[best]
-        return float((w @ self.labels[best] + 0.1 * self.prior) / (w.sum() + 0.1)), best, scores
-
-    def score(self, text: str | None) -> tuple[float, np.ndarray, np.ndarray]:
-        """Calibrated score, with the examples that gave it and their cosines."""
-        raw, best, scores = self.vote(*self.vector(text))
-        return (float(np.interp(raw, *self.steps)) if self.steps else raw), best, scores
-
-
-def heads_of(terms: dict[str, int]) -> frozenset[str]:
-    """The first four letters of all terms."""
-    return frozenset(w.rstrip("-")[:4] for w in terms)
+    first: np.ndarray = field(init=False)  # each term's first block
+    blocks: np.ndarray = field(init=False)  # number of each block of postings, by term
+    tops: np.ndarray = field(init=False)  # its largest weight
+    starts: np.ndarray = field(init=False)  # its first posting
+    examples: np.ndarray = field(init=False)  # the postings: example and weight
+    weights: np.ndarray = field(init=False)
+    row: np.ndarray = field(init=False)  # each frequent term's row in ``full``, -1 for others
+    full: np.ndarray = field(init=False)  # postings of frequent terms, with a place for every example
+
+    def fill(self, vectors: list[Vector]) -> None:
+        """Writes the postings of the examples' vectors."""
+        none, n, m = [np.zeros(0, np.int32)], len(vectors), len(self.terms)
+        terms = np.concatenate([at for at, _ in vectors] or none)
+        examples = np.repeat(np.arange(n, dtype=np.int32), [len(at) for at, _ in vectors])
+        weights = np.concatenate([w for _, w in vectors] or none).astype(np.float32)
+        often = np.flatnonzero(np.bincount(terms, minlength=m) > n * OFTEN)
+        self.row = np.full(m, -1, np.int32)
+        self.row[often] = np.arange(len(often))
+        full = self.row[terms] >= 0
+        self.full = np.zeros((len(often), n), np.float32)
+        self.full[self.row[terms[full]], examples[full]] = weights[full]
+        order = np.flatnonzero(~full)
+        order = order[np.argsort(terms[order], kind="stable")]
+        terms, self.examples, self.weights = terms[order], examples[order], weights[order]
+        place = terms.astype(np.int64) * (n // self.block + 1) + self.examples // self.block
+        begins = np.flatnonzero(np.diff(place, prepend=-1))
+        self.starts = np.append(begins, len(terms)).astype(np.int32)
+        self.blocks = self.examples[begins] // self.block
+        self.tops = np.maximum.reduceat(self.weights, begins) if len(begins) else self.weights
+        self.first = np.searchsorted(terms[begins], np.arange(m + 1)).astype(np.int32)
+
+    def weigh(self, at: np.ndarray, counts: np.ndarray) -> Vector:
+        """Known terms and their weights in a text's vector, which has length 1 with its other terms."""
+        weight = (1 + np.log(counts)) * self.value[at]
+        known = at < len(self.terms)
+        return at[known], weight[known] / max(np.sqrt((weight**2).sum()), 1e-12)
+
+    def nearest(self, vectors: list[Vector], leave: int | None = None) -> Iterator[Vector]:
+        """The nearest examples of each vector and their cosines; ties go to the earlier example.
+
+        With ``leave``, the vectors are those of the examples from this one on, and none is its own neighbour.
+        """
+        for lo in range(0, len(vectors), 64):
+            some = vectors[lo : lo + 64]
+            often = np.zeros((len(some), len(self.full)), np.float32)
+            for i, (at, weight) in enumerate(some):
+                row = self.row[at]
+                often[i, row[row >= 0]] = weight[row >= 0]
+            for i, (scores, (at, weight)) in enumerate(zip(often @ self.full, some, strict=True)):
+                rare = self.row[at] < 0
+                yield self._finish(scores, at[rare], weight[rare], -1 if leave is None else leave + lo + i)
+
+    def _finish(self, scores: np.ndarray, at: np.ndarray, weight: np.ndarray, leave: int) -> Vector:
+        """Adds the rarer terms to the examples' scores, in the blocks that can hold a neighbour, and picks the best."""
+        n = len(scores)
+        if leave >= 0:
+            scores[leave] = -np.inf
+        least = self._mark(scores)
+        sizes = self.first[at + 1] - self.first[at]
+        found, weight = _ranges(self.first[at], sizes), np.repeat(weight, sizes)
+        blocks = self.blocks[found]
+        bounds = np.maximum.reduceat(scores, np.arange(0, n, self.block)) + np.bincount(
+            blocks, weight * self.tops[found], minlength=-(-n // self.block))
+        here = (bounds >= least - 1e-5)[blocks]
+        found, weight = found[here], weight[here]
+        sizes = self.starts[found + 1] - self.starts[found]
+        postings = _ranges(self.starts[found], sizes)
+        scores = scores + np.bincount(self.examples[postings], np.repeat(weight, sizes) * self.weights[postings], minlength=n)
+        best = np.flatnonzero((scores > 0) & (scores >= self._mark(scores)))
+        best = best[np.argsort(-scores[best], kind="stable")][: self.neighbours]
+        return best, scores[best]
+
+    def _mark(self, scores: np.ndarray) -> float:
+        """The score that a neighbour needs."""
+        return np.partition(scores, -self.neighbours)[-self.neighbours] if len(scores) > self.neighbours else 0.0
+
+    def votes(self, vectors: list[Vector], leave: int | None = None) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Share of label 1 among the neighbours, weighted by a power of the cosine and pulled to the prior when they are far."""
+        if not len(self.keys):
+            yield from ((self.prior, np.zeros(0, np.int64), np.zeros(0)) for _ in vectors)
+            return
+        for best, scores in self.nearest(vectors, leave):
+            w = scores**POWER * self.importance[best]
+            yield float((w @ self.labels[best] + 0.1 * self.prior) / (w.sum() + 0.1)), best, scores
+
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
+        """Calibrated score of each text, with the examples that gave it and their cosines."""
+        for raw, best, scores in self.votes([self.weigh(*coded(t, self.terms)) for t in texts]):
+            yield (float(np.interp(raw, *self.steps)) if self.steps else raw), best, scores
 
 
 def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -116,37 +173,24 @@ def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarra
     return table[:, 0] / table[:, 2], (table[:, 1] + 1e-3) / (table[:, 2] + 2e-3)
 
 
-def _telling_terms(sample: DataFrame, n0: int, n1: int, ratio: float, share: float, most: int) -> list[str]:
-    """Terms in ``share`` of a label's documents and ``ratio`` times as frequent as under the other, clearest first."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: tuple[Counter[str], Counter[str]] = (Counter(), Counter())
-        for b in batches:
-            for label, t in zip(b["_label"], b["_text"], strict=True):
-                seen[label].update(set(features(t)))
-        for label in (x for x in (0, 1) if seen[x]):
-            yield pd.DataFrame({"term": list(seen[label]), "a": 0, "b": 0}).assign(**{"ab"[label]: list(seen[label].values())})
-
-    rows = sample.select("_label", "_text").mapInPandas(count, "term string, a long, b long").groupBy("term").agg(
-        F.sum("a").alias("a"), F.sum("b").alias("b"))
-    n0, n1 = max(1, n0), max(1, n1)
-    found = []
-    for w, a, b in rows.filter((F.col("a") + F.col("b") >= 4) & ((F.col("a") >= share * n0) | (F.col("b") >= share * n1))).collect():
-        p, q = (a + 0.5) / (n0 + 1), (b + 0.5) / (n1 + 1)
-        z = abs(p - q) / np.sqrt((a + b + 1) / (n0 + n1 + 2) * (1 / n0 + 1 / n1))
-        if max(p / q, q / p) >= ratio and z >= 4.5:
-            found.append((-z, w))
-    return [w for _, w in sorted(found)[:most]]
+def _correlations(terms: np.ndarray, of: np.ndarray, y: np.ndarray, n_terms: int) -> np.ndarray:
+    """How strongly holding each term correlates with the label, from 0 to 1; ``terms`` are held by the examples ``of``."""
+    n, ones = len(y), y.sum()
+    held = np.bincount(terms, minlength=n_terms)
+    both = np.bincount(terms, y[of], minlength=n_terms)
+    spread = np.sqrt(held * (n - held) * ones * (n - ones))
+    return np.abs(n * both - held * ones) / np.maximum(spread, 1e-12)
 
 
 def fit(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-    examples: int = 6000, neighbours: int = 15, terms: int = 1000, block: int = 64,
+    examples: int = 6000, neighbours: int = 15, block: int = 64,
 ) -> Index:
     """Builds the index from at most ``examples`` labelled documents, half of each label where there are enough.
 
-    Document frequencies come from all of ``docs``. Labels other than 0 and 1 are
-    ignored; a key labelled both ways counts as 1. Without labels every score is 0.
+    Document frequencies come from all of ``docs``; a term that no example holds
+    counts as one of a single document. Labels other than 0 and 1 are ignored; a
+    key labelled both ways counts as 1. Without labels every score is 0.
     """
     spark = docs.sparkSession
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(
@@ -158,64 +202,79 @@ def fit(
     sample = spark.createDataFrame([tuple(r) for rows in chosen for r in rows], "_key long, _label int")
     texts = materialize(docs.select(F.col(key).alias("_of"), F.col(text).alias("_text")).join(
         F.broadcast(sample), F.col("_of") == F.col("_key")).select("_key", "_label", "_text"), "labelled-examples")
-    vocabulary = {w: i for i, w in enumerate(_telling_terms(texts, room[0], room[1], 4.0, 0.02, terms))}
-    heads = heads_of(vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def coded(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: [vocabulary[w] for w in features(t, heads) if w in vocabulary])
+    def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            yield pd.DataFrame({"term": list({w for t in b["_text"] for w in features(t)})}, dtype=object)
+
+    words = texts.select("_text").mapInPandas(distinct, "term string").distinct().toPandas()["term"]
+    vocabulary = {w: i for i, w in enumerate(sorted(words))}
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    @F.pandas_udf("at binary, counts binary")
+    def numbered(column: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([[x.tobytes() for x in coded(t, shared.value)] for t in column], columns=["at", "counts"])
 
-    rows = texts.select("_key", "_label", coded("_text").alias("_terms")).toPandas().sort_values("_key", kind="stable")
+    rows = texts.select("_key", "_label", numbered("_text").alias("t")).select("_key", "_label", "t.*").toPandas()
+    rows = rows.sort_values("_key", kind="stable")
+    found = [(np.frombuffer(a, np.int32), np.frombuffer(c, np.int32)) for a, c in zip(rows["at"], rows["counts"], strict=True)]
     y = rows["_label"].to_numpy(dtype=float)
-    n, frequency = _frequencies(docs, text, vocabulary)
     prior = totals.get(1, 0) / max(1, sum(totals.values()))
     stands_for = np.array([totals.get(int(x), 0) / max(1, room[int(x)]) for x in y])
-    index = Index(vocabulary, np.log((n + 1) / (frequency + 1)) + 1, np.zeros(0), np.zeros(0),
-                  np.zeros((0, len(vocabulary)), np.float32), np.zeros(0), block, neighbours, prior)
-    vectors = [index.weigh(t) for t in rows["_terms"]]
-    silent = np.array([not len(at) for at, _ in vectors], dtype=bool)
-    if silent.any():  # documents without a telling term: how often they bear label 1
-        index.prior = float((stands_for[silent] @ y[silent]) / stands_for[silent].sum())
-    some = np.flatnonzero(~silent)
-    some = some[np.lexsort(([int(vectors[i][0][np.argmax(vectors[i][1])]) for i in some], y[some]))]  # alike side by side
-    weights = np.zeros((len(some), len(vocabulary)), np.float32)
-    for row, i in enumerate(some):
-        weights[row, vectors[i][0]] = vectors[i][1]
-    index = Index(vocabulary, index.idf, rows["_key"].to_numpy()[some], y[some], weights, stands_for[some], block, neighbours, index.prior)
-    votes = np.array([index.vote(*vectors[i], leave=row)[0] for row, i in enumerate(some)] + [index.prior] * int(silent.sum()))
-    if len(votes):
-        index.steps = _rising(votes, np.concatenate([y[some], y[silent]]), np.concatenate([stands_for[some], stands_for[silent]]))
+    n, frequency = _frequencies(docs, text, shared)
+    held = np.concatenate([at for at, _ in found] or [np.zeros(0, np.int32)])
+    telling = _correlations(held, np.repeat(np.arange(len(found)), [len(at) for at, _ in found]), y, len(vocabulary))
+    value = np.append((np.log((n + 1) / (frequency + 1)) + 1) * (LEAST + telling), (np.log((n + 1) / 2) + 1) * LEAST)
+    return index_of(vocabulary, value, rows["_key"].to_numpy(), y, found, stands_for, block, neighbours, prior)
+
+
+def index_of(
+    terms: dict[str, int], value: np.ndarray, keys: np.ndarray, y: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]],
+    stands_for: np.ndarray, block: int, neighbours: int, prior: float,
+) -> Index:
+    """The calibrated index of examples whose terms and counts are ``found``."""
+    index = Index(terms, value, keys, y, stands_for, block, neighbours, prior)
+    vectors = [index.weigh(*x) for x in found]
+    strongest = [int(at[np.argmax(w)]) if len(at) else -1 for at, w in vectors]
+    order = np.lexsort((strongest, y))  # alike side by side
+    index.keys, index.labels, index.importance = keys[order], y[order], stands_for[order]
+    vectors = [vectors[i] for i in order]
+    index.fill(vectors)
+    if len(vectors):
+        votes = np.array([v for v, _, _ in index.votes(vectors, leave=0)])
+        index.steps = _rising(votes, index.labels, index.importance)
     return index
 
 
-def _frequencies(docs: DataFrame, text: str, vocabulary: dict[str, int]) -> tuple[int, np.ndarray]:
+def _frequencies(docs: DataFrame, text: str, vocabulary: Broadcast[dict[str, int]]) -> tuple[int, np.ndarray]:
     """The number of documents, and of those that hold each term."""
 
-    heads = heads_of(vocabulary)
-
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: Counter[int] = Counter()
+        terms = vocabulary.value
+        seen, n = np.zeros(len(terms), dtype=np.int64), 0
         for b in batches:
-            seen[-1] += len(b)
+            n += len(b)
             for t in b.iloc[:, 0]:
-                seen.update(vocabulary[w] for w in vocabulary.keys() & set(features(t, heads)))
-        if seen:
-            yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
+                seen[[terms[w] for w in set(features(t)) if w in terms]] += 1
+        some = np.flatnonzero(seen)
+        yield pd.DataFrame({"term": np.append(some, -1), "n": np.append(seen[some], n)})
 
-    found = dict(docs.select(text).mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n")).collect())
-    return found.get(-1, 0), np.array([found.get(i, 0) for i in range(len(vocabulary))], dtype=float)
+    counts = docs.select(text).mapInPandas(count, "term int, n long").groupBy("term").agg(F.sum("n").alias("n")).toPandas()
+    sums = np.zeros(len(vocabulary.value) + 1)
+    sums[counts["term"]] = counts["n"]  # the number of documents has the number -1, so it comes last
+    return int(sums[-1]), sums[:-1]
 
 
 def with_scores(docs: DataFrame, index: Index, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Adds the struct ``into``: ``score`` from 0 to 1, ``examples`` (keys of the neighbours) and their ``cosines``.
 
-    A text without telling terms, empty or null, gets the share of label 1 among such examples.
+    A text without terms of the examples, empty or null, gets the calibrated share of label 1.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, examples array<long>, cosines array<double>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        found = [shared.value.score(t) for t in texts]
+        found = list(shared.value.score(texts))
         return pd.DataFrame({
             "score": [min(1.0, max(0.0, s)) for s, _, _ in found],
             "examples": [shared.value.keys[b].tolist() for _, b, _ in found],

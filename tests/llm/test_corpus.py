@@ -154,6 +154,16 @@ def test_toxic_words_are_learned(spark, docs, empty):
     assert toxicity.with_scores(docs, toxicity.fit(empty, labels.limit(0))).count() == docs.count()
 
 
+def test_rare_abuse_is_found_beside_its_like(spark):
+    # made-up abuse: one labelled example in a wording of its own, and a text that differs from it by a word
+    own = prose(1, 40, "zor kup vax mig")
+    rows = [(i, prose(i, 50) + (" vile scum" if i % 2 else ""), "en", "s", "") for i in range(300)]
+    rows = spark.createDataFrame([*rows, (1001, own, "en", "s", ""), (1002, own + " the", "en", "s", "")], DOCS)
+    labels = rows.filter("doc_id <> 1002").select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    found = toxicity.with_scores(rows.filter("doc_id = 1002"), toxicity.fit(rows, labels)).first().toxicity
+    assert found.examples[0] == 1001 and found.cosines[0] > 0.9 and found.score >= 0.7
+
+
 def test_languages_are_told_apart(spark, docs, empty):
     other = "der ung sch ein zu ver heit lich ge be"
     rows = spark.createDataFrame(
