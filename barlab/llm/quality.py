@@ -127,16 +127,18 @@ def _distance(x: str) -> Column:
 
 
 def _groups(rows: DataFrame, lang: str, source: str, smallest: int) -> DataFrame:
-    """The group that judges each language and source: itself, or for a small one its language, or all documents."""
+    """For each language and source, the groups it belongs to and the first large enough of them, which judges it.
+
+    ``_all`` holds the pair itself, its language and all documents; ``_group`` is the judge.
+    """
     sizes = rows.groupBy(F.col(lang).alias("_lang"), F.col(source).alias("_source")).agg(F.count("*").alias("n"))
     per_lang = sizes.groupBy(F.col("_lang").alias("_l")).agg(F.sum("n").alias("in_lang"))
+    none = F.lit(None).cast("string")
+    levels = [(2, F.col("_lang"), F.col("_source")), (1, F.col("_lang"), none), (0, none, none)]
+    levels = F.array(*[F.struct(F.lit(n).alias("level"), a.alias("_lang"), b.alias("_source")) for n, a, b in levels])
+    judge = F.when(F.col("n") >= smallest, 0).when(F.col("in_lang") >= smallest, 1).otherwise(2)
     return sizes.join(per_lang, F.col("_lang").eqNullSafe(F.col("_l"))).select(
-        "_lang", "_source",
-        F.when(F.col("n") >= smallest, F.struct(F.lit(2).alias("level"), "_lang", "_source"))
-        .when(F.col("in_lang") >= smallest, F.struct(F.lit(1).alias("level"), "_lang", F.lit(None).cast("string").alias("_source")))
-        .otherwise(F.struct(F.lit(0).alias("level"), F.lit(None).cast("string").alias("_lang"),
-                            F.lit(None).cast("string").alias("_source"))).alias("_group"),
-    )
+        "_lang", "_source", levels.alias("_all"), F.get(levels, judge).alias("_group"))
 
 
 def reject_outliers(
@@ -151,8 +153,8 @@ def reject_outliers(
     nearest) and keeps the start with the smaller determinant. Each spread has
     the floor in ``FEATURES``, so a statistic that is almost always zero rejects
     no text for a trifle. Pairs of language and source with fewer than
-    ``smallest`` documents are judged by their language, and small languages by
-    all documents. Null languages and sources are values of their own. Documents
+    ``smallest`` documents are judged by all documents of their language, and
+    small languages by all of the table. Null languages and sources are values of their own. Documents
     that fail the plain limits are not kept and take no part in the estimates.
     An empty table gives an empty result. Columns ``distance``, ``kept`` and
     names starting with ``_`` that the documents had are replaced.
@@ -162,18 +164,21 @@ def reject_outliers(
     s = F.col(stats)
     groups = materialize(_groups(docs.filter(~base_failed(s)), lang, source, smallest), "quality-groups")
     matched = F.col(lang).eqNullSafe(F.col("_lang")) & F.col(source).eqNullSafe(F.col("_source"))
+    members = groups.select("_lang", "_source", F.explode("_all").alias("_group")).join(
+        groups.select("_group").distinct(), "_group", "left_semi")
     x = F.array(*features(s))
     rows = materialize(
-        docs.filter(~base_failed(s)).select(lang, source, x.alias("_x")).join(groups, matched)
+        docs.filter(~base_failed(s)).select(lang, source, x.alias("_x")).join(materialize(members, "quality-members"), matched)
         .select("_group", "_x", F.explode(F.array(F.lit(0), F.lit(1))).alias("_start")), "quality-vectors")
     p = range(len(FEATURES))
-    medians = rows.filter("_start = 0").groupBy("_group").agg(
-        F.expr(f"array({', '.join(f'percentile_approx(_x[{i}], 0.5)' for i in p)}) AS _middle"))
+    medians = materialize(rows.filter("_start = 0").groupBy("_group").agg(
+        F.expr(f"array({', '.join(f'percentile_approx(_x[{i}], 0.5)' for i in p)}) AS _middle")), "quality-medians")
     near = " + ".join(f"pow((_x[{i}] - _middle[{i}]) / {v}D, 2)" for i, v in zip(p, FEATURES.values(), strict=True))
     plain = " + ".join(f"_x[{i}]" for i in p[1:])
     placed = rows.join(medians, "_group").withColumn("_d", F.expr(f"CASE WHEN _start = 0 THEN {near} ELSE {plain} END"))
     for step in range(steps + 1):
-        halves = placed.groupBy("_group", "_start").agg(F.expr("percentile_approx(_d, 0.5, 1000) AS _half"))
+        halves = materialize(
+            placed.groupBy("_group", "_start").agg(F.expr("percentile_approx(_d, 0.5, 1000) AS _half")), f"quality-halves-{step}")
         inner = placed.join(halves, ["_group", "_start"]).withColumn("_inner", F.expr("_d <= _half"))
         found = materialize(_estimate(inner), f"quality-step-{step}")
         placed = rows.join(found, ["_group", "_start"]).withColumn("_d", _distance("_x"))

@@ -64,6 +64,16 @@ def test_outliers_go_and_clean_documents_stay(docs, empty):
     assert quality.reject_outliers(empty.withColumn("stats", quality.text_statistics(F.col("text")))).count() == 0
 
 
+def test_small_groups_are_judged_by_larger_ones(spark):
+    # the junk is made up: alone in its source, and alone in its language
+    rows = [(i, prose(i, 60), "en", "s0", "") for i in range(80)]
+    rows += [(100, prose(1, 60).replace(" ", "### "), "en", "s1", ""), (101, prose(2, 60).replace(" ", "### "), None, "s0", "")]
+    rows += [(102, prose(3, 60), "en", "s2", ""), (103, prose(4, 60), "xx", None, "")]
+    stats = spark.createDataFrame(rows, DOCS).withColumn("stats", quality.text_statistics(F.col("text")))
+    kept = {r.doc_id: r.kept for r in quality.reject_outliers(stats).collect()}
+    assert not kept.pop(100) and not kept.pop(101) and all(kept.values())
+
+
 def test_chats_round_trip(spark):
     r = random.Random(1)  # texts made up of control strings and their pieces
     parts = ["[INST]", "[/INST]", "<s>", "</s>", "\\", "[", "<", "]", "a", "\n", "[ROLE]", "[TURN]", "é😀"]
