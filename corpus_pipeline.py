@@ -2,8 +2,7 @@
 
 Each stage takes ``(spark, docs, tables_dir)`` and works on what the stage
 before it kept. All but the last return the columns of their documents,
-whatever these are. Documents need distinct ids: a row with a null id passes
-the filters but cannot be mixed.
+whatever these are. Rows with a null or repeated id are documents like others.
 """
 
 from __future__ import annotations
@@ -35,22 +34,26 @@ def toxic_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of every group of near-duplicates."""
-    prints = materialize(simhash.with_fingerprints(docs, "text", "print").select("doc_id", "print"), "document-fingerprints")
-    first = simhash.near_duplicates(prints, "doc_id", "print").select(F.col("component_id").alias("kept_id")).distinct()
-    return docs.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi").union(docs.filter("doc_id IS NULL"))
+    """Keeps one row of every group of near-duplicates: the one with the smallest id, or any if none has an id."""
+    rows = simhash.with_fingerprints(_wrapped(docs, "doc_id", "text"), "text", "print").drop("text")
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()), "document-fingerprints")
+    groups = simhash.near_duplicates(rows, "row", "print")
+    heads = rows.groupBy("print").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("head"))
+    first = heads.join(groups, F.col("print") == F.col("fingerprint")).groupBy("component_id").agg(F.min("head").alias("head"))
+    return rows.join(first.select(F.col("head.row").alias("kept_row")), F.col("row") == F.col("kept_row"), "left_semi").select("doc.*")
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or leaves out documents so that sources meet their target weights; a document cut in half counts whole."""
-    sizes = materialize(docs.filter("doc_id IS NOT NULL").select(
-        "doc_id", F.size(words_of(F.col("text"))).cast("long").alias("size"), F.array("source").alias("sources")), "document-sizes")
-    totals = {r[0][0]: r[1] for r in sizes.groupBy("sources").agg(F.sum("size")).collect()}
+    rows = materialize(_wrapped(docs, "text", "source").select(
+        "doc", F.monotonically_increasing_id().alias("row"), F.size(words_of(F.col("text"))).cast("long").alias("size"),
+        F.array("source").alias("sources")), "document-sizes")
+    totals = {r[0][0]: r[1] for r in rows.groupBy("sources").agg(F.sum("size")).collect()}
     quotas = {s: round(t) for s, t in mixing.capped_targets(totals).items()}
-    taken = mixing.mix_sources(sizes, "doc_id", "size", "sources", quotas).select(
-        F.col("doc_id").alias("taken_id"), F.expr("CAST(round(taken / greatest(size, 1)) AS int)").alias("copies"))
+    taken = mixing.mix_sources(rows, "row", "size", "sources", quotas).select(
+        F.col("row").alias("taken_row"), F.expr("CAST(round(taken / greatest(size, 1)) AS int)").alias("copies"))
     return (
-        _wrapped(docs, "doc_id").join(taken.filter("copies > 0"), F.col("doc_id") == F.col("taken_id"))
+        rows.select("doc", "row").join(taken.filter("copies > 0"), F.col("row") == F.col("taken_row"))
         .select("doc", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
     )
 

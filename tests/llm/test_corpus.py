@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barlab.llm import attention, chat, language, mixing, packing, quality, scoring, simhash, token_counts, tokens, topk, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, kept string"
@@ -104,6 +105,15 @@ def test_mix_takes_the_quotas(docs, empty):
     assert mixing.mix_sources(empty.select("doc_id", F.lit(1).alias("size"), F.array("source").alias("sources")), "doc_id", "size", "sources", {}).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_documents_like_others(spark):
+    rows = [(i, prose(i, 40), "en", "s", "") for i in (*range(10), 3, 3, 3)] + [(None, prose(i, 40), "en", "s", "") for i in (3, 50, 50, 51)]
+    rows = spark.createDataFrame(rows, DOCS)
+    kept = corpus_pipeline.near_duplicates(spark, rows, "").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept) == [*((False, i) for i in range(10)), (True, 0), (True, 0)]
+    mixed = corpus_pipeline.source_mixture(spark, rows, "").collect()
+    assert len(mixed) == round(mixing.capped_targets({"s": 17 * 40})["s"] / 40) and any(r.doc_id is None for r in mixed)
+
+
 def test_packing_places_every_token_once(docs, empty):
     from tokenizers import Tokenizer
 
