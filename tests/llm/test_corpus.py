@@ -256,6 +256,14 @@ def test_base_score_matches_its_definition(docs, empty):
     assert scoring.score_documents(empty, F.lit(True), ranks).count() == 0
 
 
+def test_long_unseen_words_cost_their_whole_spelling(docs):
+    ranks, word = tokenizer("byte_bpe_50k.tiktoken"), "".join(random.Random(3).choices("qzxjvk7", k=500))
+    added = docs.sparkSession.createDataFrame([(2000, word, "en", "s", ""), (2001, word * 2, "en", "s", "")], DOCS)
+    out = scoring.score_documents(docs.union(added), F.coalesce(F.col("doc_id") < 60, F.lit(False)), ranks, sample=20, frequent=50)
+    score = {r.doc_id: r.score for r in out.collect()}
+    assert score[2000] < -400 and score[2001] == pytest.approx(2 * score[2000], rel=0.1)
+
+
 def test_section_tokens_add_up(docs, empty):
     ranks = tokenizer("byte_bpe_50k.tiktoken")
     rows = docs.withColumn("sections", F.split("text", "(?<=e)"))
