@@ -9,6 +9,7 @@ every text; a text gets the mean of its windows' probabilities.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +32,13 @@ def windows(text: str) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, WINDOW)[::step]
 
 
+def drawn(text: str, most: int) -> list[bytes]:
+    """At most ``most`` windows from anywhere in a text, drawn by a hash of it."""
+    found = windows(text)
+    draw = np.random.default_rng(zlib.crc32(text.encode("utf-8", "replace"))).permutation(len(found))[:most]
+    return [found[i].tobytes() for i in np.sort(draw)]
+
+
 @dataclass
 class Network:
     """Filters by width (places x 256 bytes x filters), and the softmax layer."""
@@ -84,10 +92,10 @@ class Network:
         return found
 
 
-def train(texts: list[str], labels: list[str], filters: int = 8, epochs: int = 8, most: int = 6000, seed: int = 0) -> Network:
-    """Trains the network with Adam on at most ``most`` windows of labelled texts."""
+def train(found: list[bytes], labels: list[str], filters: int = 8, epochs: int = 8, most: int = 6000, seed: int = 0) -> Network:
+    """Trains the network with Adam on at most ``most`` labelled windows."""
     rng, names = np.random.default_rng(seed), sorted(set(labels))
-    rows = [(w, names.index(label)) for t, label in zip(texts, labels, strict=True) for w in windows(t)[:8]]
+    rows = [(np.frombuffer(w, np.uint8), names.index(label)) for w, label in zip(found, labels, strict=True)]
     rows = [rows[i] for i in rng.permutation(len(rows))[:most]]
     net = Network(names, {w: rng.normal(0, 0.1, (w, 256, filters)).astype(np.float32) for w in WIDTHS},
                   rng.normal(0, 0.1, (filters * len(WIDTHS), len(names))).astype(np.float32), np.zeros(len(names), np.float32))
@@ -122,17 +130,29 @@ def train(texts: list[str], labels: list[str], filters: int = 8, epochs: int = 8
     return net
 
 
-def fit(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", examples: int = 800) -> Network:
-    """Trains on about ``examples`` documents of each language, drawn by a hash of the key; others are ignored."""
+def fit(
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", examples: int = 800, per_text: int = 8,
+) -> Network:
+    """Trains on about ``examples`` documents of each language, drawn by a hash of the key; others are ignored.
+
+    Each gives at most ``per_text`` windows, drawn from its whole text, so that
+    long texts do not outweigh short ones.
+    """
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
     if not counts:
         return train([], [])
     share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, min(1.0, examples / n))])
     draw = F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1_000_000)) / 1e6
-    rows = labelled.filter(draw < share[F.col(lang)]).select(F.col(key).alias("k"), F.col(text).alias("t"), F.col(lang).alias("l")).toPandas()
-    rows = rows.sort_values(["k", "t"])
-    return train(rows["t"].tolist(), rows["l"].tolist())
+
+    @F.pandas_udf("array<binary>")
+    def some(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: drawn(t, per_text))
+
+    rows = labelled.filter(draw < share[F.col(lang)]).select(
+        F.col(key).alias("k"), F.col(lang).alias("l"), F.explode(some(text)).alias("w")).toPandas()
+    rows = rows.sort_values(["k", "w"])
+    return train(rows["w"].tolist(), rows["l"].tolist())
 
 
 def with_language(docs: DataFrame, network: Network, text: str = "text", into: str = "language") -> DataFrame:

@@ -210,6 +210,12 @@ def test_languages_are_told_apart(spark, docs, empty):
     assert language.with_language(docs, language.fit(empty)).filter("language.lang = 'und'").count() == docs.count()
 
 
+def test_training_windows_come_from_the_whole_text():
+    found = [language.drawn("a" * 20_000 + "b" * 20_000 + " " * i, 8) for i in range(5)]
+    assert all(len(w) == 8 for w in found) and {w[:1] for ws in found for w in ws} >= {b"a", b"b"}
+    assert found[0] == language.drawn("a" * 20_000 + "b" * 20_000, 8) and len(language.drawn("a", 8)) == 1
+
+
 def test_word_ids_are_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
