@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, mixing, packing, quality, scoring, simhash, token_counts, topk, toxicity
+from barlab.llm import language, mixing, packing, quality, scoring, search, simhash, token_counts, topk, toxicity
 from barlab.llm.common import id_remainder, read_table, words_of
 from barlab.session import materialize
 
@@ -94,3 +94,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     scored = scoring.score_documents(docs, id_remainder("doc_id", 7) != 2, tokenizer_file("byte_bpe_50k.tiktoken"))
     return scored.withColumn("held_out", id_remainder("doc_id", 7) == 2)
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages of benchmarks in a corpus."""
+    return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
