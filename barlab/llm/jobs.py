@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlab.llm import language, mixing, packing, quality, scoring, search, simhash, token_counts, topk, toxicity
+from barlab.llm import language, mixing, packing, pages, quality, scoring, search, simhash, token_counts, topk, toxicity
 from barlab.llm.common import id_remainder, read_table, words_of
 from barlab.session import materialize
 
@@ -99,3 +99,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten documents that match each benchmark item best, to find passages of benchmarks in a corpus."""
     return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.with_main_text(read_table(spark, tables_dir, "pages"), into="text")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
