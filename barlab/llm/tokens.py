@@ -26,9 +26,12 @@ def in_runs(batch: pa.RecordBatch, texts: pa.Array, most: int = 16 << 20) -> Ite
             yield batch.slice(lo, hi - lo)
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
-    found = tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-    return pa.array([x.ids for x in found], pa.list_(pa.uint32()))
+def _encoded(tokenizer: Tokenizer, texts: pa.Array, most: int = 10_000) -> pa.ListArray:
+    """Ids of each text; the tokenizer's results take far more memory than the ids, so it gets ``most`` texts at a time."""
+    kind = pa.list_(pa.uint32())
+    return pa.concat_arrays([pa.array([], kind), *(
+        pa.array([x.ids for x in tokenizer.encode_batch_fast(texts[i : i + most].to_pylist(), add_special_tokens=False)], kind)
+        for i in range(0, len(texts), most))])
 
 
 def _by_piece(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
