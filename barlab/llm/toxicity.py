@@ -13,20 +13,20 @@ the score.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlab.session import materialize
 
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Base of the terms' hashes, and characters of a text that are hashed at once.
+BASE, PIECE = 0x9E3779B97F4A7C15, 1 << 16
 #: Weight of a term that does not correlate with the labels, beside a correlation of 1.
 LEAST = 0.01
 #: Power of the cosine in the votes.
@@ -35,17 +35,48 @@ POWER = 4
 OFTEN = 0.05
 
 
-def features(text: str | None) -> list[str]:
-    """The terms of a text: its words in lower case, and the stems of four and five letters that longer words start with."""
-    words = LETTERS.findall((text or "").lower())
-    return words + [w[:4] + "-" for w in words if len(w) > 4] + [w[:5] + "-" for w in words if len(w) > 5]
+@lru_cache(maxsize=1)
+def _letters() -> np.ndarray:
+    """Whether each character is a letter."""
+    return np.array([(c := chr(i)).isalnum() and not c.isdecimal() for i in range(0x110000)])
 
 
-def coded(text: str | None, terms: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers of a text's distinct terms and how often each occurs; terms outside ``terms`` have the number ``len(terms)``."""
-    counts, other = Counter(features(text)), len(terms)
-    at = np.fromiter((terms.get(w, other) for w in counts), dtype=np.int32, count=len(counts))
-    return at, np.fromiter(counts.values(), dtype=np.int32, count=len(counts))
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``BASE`` and of its inverse, modulo 2**64."""
+    steps = np.array([BASE, pow(BASE, -1, 1 << 64)], np.uint64)
+    return tuple(np.multiply.accumulate(np.append(np.uint64(1), np.full(PIECE, step))) for step in steps)
+
+
+def features(text: str | None) -> np.ndarray:
+    """Hashes of a text's terms: its words in lower case, and the stems of four and five letters that longer words start with.
+
+    A hash is a polynomial in the letters, so that differences of one running sum give the hashes of all words at once.
+    """
+    codes = np.frombuffer((text or "").lower().encode("utf-32-le", "surrogatepass"), np.uint32)
+    letter, found, lo = _letters()[codes], [np.zeros(0, np.uint64)], 0
+    powers, inverse = _powers()
+    while lo < len(codes):
+        hi = min(lo + PIECE, len(codes))
+        if hi < len(codes) and letter[hi]:  # no piece ends inside a word, unless the word fills it
+            hi -= int(np.argmin(letter[lo:hi][::-1]))
+        edges = np.flatnonzero(np.diff(letter[lo:hi], prepend=False, append=False))
+        starts, sizes = edges[::2], edges[1::2] - edges[::2]
+        sums = np.append(np.uint64(0), np.cumsum(codes[lo:hi] * powers[: hi - lo]))
+        for n in (0, 4, 5):
+            at, size = (starts[sizes > n], n) if n else (starts, sizes)
+            found.append((sums[at + size] - sums[at]) * inverse[at] ^ np.uint64(n << 60))
+        lo = hi
+    return np.concatenate(found)
+
+
+def coded(text: str | None, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of a text's distinct terms in ``terms``, which is sorted, and how often each occurs; others have the number ``len(terms)``."""
+    found, counts = np.unique(features(text), return_counts=True)
+    at = np.searchsorted(terms, found).astype(np.int32)
+    known = at < len(terms)
+    known[known] = terms[at[known]] == found[known]
+    return np.where(known, at, np.int32(len(terms))), counts.astype(np.int32)
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -57,87 +88,95 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 Vector = tuple[np.ndarray, np.ndarray]
 
 
-@dataclass
-class Index:
-    """Examples as postings of their terms in blocks, and the calibration of their votes."""
+def weigh(value: np.ndarray, at: np.ndarray, counts: np.ndarray) -> Vector:
+    """Known terms and their weights in a text's vector, which has length 1 with its other terms; these have the last value."""
+    weight = (1 + np.log(counts)) * value[at]
+    known = at < len(value) - 1
+    return at[known], (weight[known] / max(np.sqrt((weight**2).sum()), 1e-12)).astype(np.float32)
 
-    terms: dict[str, int]
-    value: np.ndarray  # weight of each term, and at the end of any other
-    keys: np.ndarray
-    labels: np.ndarray
-    importance: np.ndarray  # documents that each sampled example stands for
-    block: int
-    neighbours: int
-    prior: float
-    steps: tuple[np.ndarray, np.ndarray] | None = None
-    first: np.ndarray = field(init=False)  # each term's first block
-    blocks: np.ndarray = field(init=False)  # number of each block of postings, by term
-    tops: np.ndarray = field(init=False)  # its largest weight
-    starts: np.ndarray = field(init=False)  # its first posting
-    examples: np.ndarray = field(init=False)  # the postings: example and weight
-    weights: np.ndarray = field(init=False)
-    row: np.ndarray = field(init=False)  # each frequent term's row in ``full``, -1 for others
-    full: np.ndarray = field(init=False)  # postings of frequent terms, with a place for every example
-
-    def fill(self, vectors: list[Vector]) -> None:
-        """Writes the postings of the examples' vectors."""
-        none, n, m = [np.zeros(0, np.int32)], len(vectors), len(self.terms)
-        terms = np.concatenate([at for at, _ in vectors] or none)
-        examples = np.repeat(np.arange(n, dtype=np.int32), [len(at) for at, _ in vectors])
-        weights = np.concatenate([w for _, w in vectors] or none).astype(np.float32)
+
+class Postings:
+    """Examples by term, in blocks of neighbouring examples with the largest weight of each block."""
+
+    def __init__(self, vectors: Vector, sizes: np.ndarray, m: int, block: int) -> None:
+        (terms, weights), n = vectors, len(sizes)
+        examples = np.repeat(np.arange(n, dtype=np.int32), sizes)
         often = np.flatnonzero(np.bincount(terms, minlength=m) > n * OFTEN)
-        self.row = np.full(m, -1, np.int32)
+        self.row = np.full(m, -1, np.int32)  # each frequent term's row in ``full``, -1 for others
         self.row[often] = np.arange(len(often))
         full = self.row[terms] >= 0
-        self.full = np.zeros((len(often), n), np.float32)
+        self.full = np.zeros((len(often), n), np.float32)  # postings of frequent terms, with a place for every example
         self.full[self.row[terms[full]], examples[full]] = weights[full]
         order = np.flatnonzero(~full)
         order = order[np.argsort(terms[order], kind="stable")]
         terms, self.examples, self.weights = terms[order], examples[order], weights[order]
-        place = terms.astype(np.int64) * (n // self.block + 1) + self.examples // self.block
+        place = terms.astype(np.int64) * (n // block + 1) + self.examples // block
         begins = np.flatnonzero(np.diff(place, prepend=-1))
-        self.starts = np.append(begins, len(terms)).astype(np.int32)
-        self.blocks = self.examples[begins] // self.block
+        self.starts = np.append(begins, len(terms)).astype(np.int32)  # first posting of each block
+        self.blocks = self.examples[begins] // block
         self.tops = np.maximum.reduceat(self.weights, begins) if len(begins) else self.weights
-        self.first = np.searchsorted(terms[begins], np.arange(m + 1)).astype(np.int32)
+        self.first = np.searchsorted(terms[begins], np.arange(m + 1)).astype(np.int32)  # each term's first block
 
-    def weigh(self, at: np.ndarray, counts: np.ndarray) -> Vector:
-        """Known terms and their weights in a text's vector, which has length 1 with its other terms."""
-        weight = (1 + np.log(counts)) * self.value[at]
-        known = at < len(self.terms)
-        return at[known], weight[known] / max(np.sqrt((weight**2).sum()), 1e-12)
+
+@dataclass
+class Index:
+    """Labelled examples, found by their terms: postings in blocks, built in the process that first looks something up."""
+
+    terms: np.ndarray  # hashes, sorted
+    value: np.ndarray  # weight of each term, and at the end of any other
+    keys: np.ndarray
+    labels: np.ndarray
+    importance: np.ndarray  # documents that each sampled example stands for
+    vectors: Vector  # all examples' terms and weights, one example after the other
+    sizes: np.ndarray  # terms of each example
+    block: int
+    neighbours: int
+    prior: float
+
+    def __getstate__(self) -> dict:
+        return {k: v for k, v in self.__dict__.items() if k != "postings"}
+
+    @cached_property
+    def postings(self) -> Postings:
+        return Postings(self.vectors, self.sizes, len(self.terms), self.block)
+
+    def examples(self, lo: int, hi: int) -> list[Vector]:
+        """The vectors of some examples."""
+        ends = np.append(0, np.cumsum(self.sizes))
+        return [(self.vectors[0][a:b], self.vectors[1][a:b]) for a, b in zip(ends[lo:hi], ends[lo + 1 : hi + 1])]
 
     def nearest(self, vectors: list[Vector], leave: int | None = None) -> Iterator[Vector]:
         """The nearest examples of each vector and their cosines; ties go to the earlier example.
 
         With ``leave``, the vectors are those of the examples from this one on, and none is its own neighbour.
         """
+        p = self.postings
         for lo in range(0, len(vectors), 64):
             some = vectors[lo : lo + 64]
-            often = np.zeros((len(some), len(self.full)), np.float32)
+            often = np.zeros((len(some), len(p.full)), np.float32)
             for i, (at, weight) in enumerate(some):
-                row = self.row[at]
+                row = p.row[at]
                 often[i, row[row >= 0]] = weight[row >= 0]
-            for i, (scores, (at, weight)) in enumerate(zip(often @ self.full, some, strict=True)):
-                rare = self.row[at] < 0
+            for i, (scores, (at, weight)) in enumerate(zip(often @ p.full, some, strict=True)):
+                rare = p.row[at] < 0
                 yield self._finish(scores, at[rare], weight[rare], -1 if leave is None else leave + lo + i)
 
     def _finish(self, scores: np.ndarray, at: np.ndarray, weight: np.ndarray, leave: int) -> Vector:
         """Adds the rarer terms to the examples' scores, in the blocks that can hold a neighbour, and picks the best."""
-        n = len(scores)
+        n, p = len(scores), self.postings
         if leave >= 0:
             scores[leave] = -np.inf
         least = self._mark(scores)
-        sizes = self.first[at + 1] - self.first[at]
-        found, weight = _ranges(self.first[at], sizes), np.repeat(weight, sizes)
-        blocks = self.blocks[found]
+        sizes = p.first[at + 1] - p.first[at]
+        found, weight = _ranges(p.first[at], sizes), np.repeat(weight, sizes)
+        blocks = p.blocks[found]
         bounds = np.maximum.reduceat(scores, np.arange(0, n, self.block)) + np.bincount(
-            blocks, weight * self.tops[found], minlength=-(-n // self.block))
+            blocks, weight * p.tops[found], minlength=-(-n // self.block))
         here = (bounds >= least - 1e-5)[blocks]
         found, weight = found[here], weight[here]
-        sizes = self.starts[found + 1] - self.starts[found]
-        postings = _ranges(self.starts[found], sizes)
-        scores = scores + np.bincount(self.examples[postings], np.repeat(weight, sizes) * self.weights[postings], minlength=n)
+        sizes = p.starts[found + 1] - p.starts[found]
+        postings = _ranges(p.starts[found], sizes)
+        scores = scores + np.bincount(p.examples[postings], np.repeat(weight, sizes) * p.weights[postings], minlength=n)
         best = np.flatnonzero((scores > 0) & (scores >= self._mark(scores)))
         best = best[np.argsort(-scores[best], kind="stable")][: self.neighbours]
         return best, scores[best]
@@ -155,10 +194,19 @@ class Index:
             w = scores**POWER * self.importance[best]
             yield float((w @ self.labels[best] + 0.1 * self.prior) / (w.sum() + 0.1)), best, scores
 
-    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, np.ndarray, np.ndarray]]:
-        """Calibrated score of each text, with the examples that gave it and their cosines."""
-        for raw, best, scores in self.votes([self.weigh(*coded(t, self.terms)) for t in texts]):
-            yield (float(np.interp(raw, *self.steps)) if self.steps else raw), best, scores
+
+@dataclass
+class Model:
+    """An index that all tasks share, and the steps that turn its votes into calibrated scores."""
+
+    index: Broadcast[Index]
+    steps: tuple[np.ndarray, np.ndarray] | None
+
+    def score(self, texts: Iterable[str | None]) -> Iterator[tuple[float, list[int], np.ndarray]]:
+        """Calibrated score of each text, with the keys of the examples that gave it and their cosines."""
+        index = self.index.value
+        for raw, best, scores in index.votes([weigh(index.value, *coded(t, index.terms)) for t in texts]):
+            yield (float(np.interp(raw, *self.steps)) if self.steps else raw), index.keys[best].tolist(), scores
 
 
 def _rising(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,7 +233,7 @@ def _correlations(terms: np.ndarray, of: np.ndarray, y: np.ndarray, n_terms: int
 def fit(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
     examples: int = 6000, neighbours: int = 15, block: int = 64,
-) -> Index:
+) -> Model:
     """Builds the index from at most ``examples`` labelled documents, half of each label where there are enough.
 
     Document frequencies come from all of ``docs``; a term that no example holds
@@ -205,48 +253,64 @@ def fit(
 
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame({"term": list({w for t in b["_text"] for w in features(t)})}, dtype=object)
+            yield pd.DataFrame({"term": np.unique(np.concatenate([features(t) for t in b["_text"]])).view(np.int64)})
 
-    words = texts.select("_text").mapInPandas(distinct, "term string").distinct().toPandas()["term"]
-    vocabulary = {w: i for i, w in enumerate(sorted(words))}
-    shared = spark.sparkContext.broadcast(vocabulary)
+    found = texts.select("_text").mapInPandas(distinct, "term long").distinct().toPandas()["term"]
+    vocabulary = np.sort(found.to_numpy(np.int64).view(np.uint64))
+    terms = spark.sparkContext.broadcast(vocabulary)
 
     @F.pandas_udf("at binary, counts binary")
     def numbered(column: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([[x.tobytes() for x in coded(t, shared.value)] for t in column], columns=["at", "counts"])
+        return pd.DataFrame([[x.tobytes() for x in coded(t, terms.value)] for t in column], columns=["at", "counts"])
 
     rows = texts.select("_key", "_label", numbered("_text").alias("t")).select("_key", "_label", "t.*").toPandas()
     rows = rows.sort_values("_key", kind="stable")
-    found = [(np.frombuffer(a, np.int32), np.frombuffer(c, np.int32)) for a, c in zip(rows["at"], rows["counts"], strict=True)]
+    examples = [(np.frombuffer(a, np.int32), np.frombuffer(c, np.int32)) for a, c in zip(rows["at"], rows["counts"], strict=True)]
     y = rows["_label"].to_numpy(dtype=float)
     prior = totals.get(1, 0) / max(1, sum(totals.values()))
     stands_for = np.array([totals.get(int(x), 0) / max(1, room[int(x)]) for x in y])
-    n, frequency = _frequencies(docs, text, shared)
-    held = np.concatenate([at for at, _ in found] or [np.zeros(0, np.int32)])
-    telling = _correlations(held, np.repeat(np.arange(len(found)), [len(at) for at, _ in found]), y, len(vocabulary))
+    n, frequency = _frequencies(docs, text, terms)
+    held = np.concatenate([at for at, _ in examples] or [np.zeros(0, np.int32)])
+    telling = _correlations(held, np.repeat(np.arange(len(examples)), [len(at) for at, _ in examples]), y, len(vocabulary))
     value = np.append((np.log((n + 1) / (frequency + 1)) + 1) * (LEAST + telling), (np.log((n + 1) / 2) + 1) * LEAST)
-    return index_of(vocabulary, value, rows["_key"].to_numpy(), y, found, stands_for, block, neighbours, prior)
+    index = index_of(vocabulary, value, rows["_key"].to_numpy(), y, examples, stands_for, block, neighbours, prior)
+    shared = spark.sparkContext.broadcast(index)
+    return Model(shared, _calibrated(spark, shared, index.labels, index.importance))
+
+
+def _calibrated(
+    spark: SparkSession, index: Broadcast[Index], labels: np.ndarray, importance: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray] | None:
+    """Steps from the votes that each example gets from all others to the share of label 1."""
+
+    def votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for b in batches:
+            if len(b):
+                lo, hi = int(b["id"].iloc[0]), int(b["id"].iloc[-1]) + 1
+                yield b.assign(vote=[v for v, _, _ in index.value.votes(index.value.examples(lo, hi), leave=lo)])
+
+    if not len(labels):
+        return None
+    # Rows of a range are consecutive in every batch.
+    found = spark.range(0, len(labels), 1, -(-len(labels) // 500)).mapInPandas(votes, "id long, vote double").toPandas()
+    return _rising(found.sort_values("id")["vote"].to_numpy(), labels, importance)
 
 
 def index_of(
-    terms: dict[str, int], value: np.ndarray, keys: np.ndarray, y: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]],
+    terms: np.ndarray, value: np.ndarray, keys: np.ndarray, y: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]],
     stands_for: np.ndarray, block: int, neighbours: int, prior: float,
 ) -> Index:
-    """The calibrated index of examples whose terms and counts are ``found``."""
-    index = Index(terms, value, keys, y, stands_for, block, neighbours, prior)
-    vectors = [index.weigh(*x) for x in found]
+    """The index of examples whose terms and counts are ``found``; those that are alike stand side by side."""
+    vectors = [weigh(value, *x) for x in found]
     strongest = [int(at[np.argmax(w)]) if len(at) else -1 for at, w in vectors]
-    order = np.lexsort((strongest, y))  # alike side by side
-    index.keys, index.labels, index.importance = keys[order], y[order], stands_for[order]
-    vectors = [vectors[i] for i in order]
-    index.fill(vectors)
-    if len(vectors):
-        votes = np.array([v for v, _, _ in index.votes(vectors, leave=0)])
-        index.steps = _rising(votes, index.labels, index.importance)
-    return index
+    order = np.lexsort((strongest, y))
+    none = np.zeros(0, np.int32)
+    flat = np.concatenate([vectors[i][0] for i in order] or [none]), np.concatenate([vectors[i][1] for i in order] or [none])
+    sizes = np.array([len(vectors[i][0]) for i in order], np.int64)
+    return Index(terms, value, keys[order], y[order], stands_for[order], flat, sizes, block, neighbours, prior)
 
 
-def _frequencies(docs: DataFrame, text: str, vocabulary: Broadcast[dict[str, int]]) -> tuple[int, np.ndarray]:
+def _frequencies(docs: DataFrame, text: str, vocabulary: Broadcast[np.ndarray]) -> tuple[int, np.ndarray]:
     """The number of documents, and of those that hold each term."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -255,7 +319,8 @@ def _frequencies(docs: DataFrame, text: str, vocabulary: Broadcast[dict[str, int
         for b in batches:
             n += len(b)
             for t in b.iloc[:, 0]:
-                seen[[terms[w] for w in set(features(t)) if w in terms]] += 1
+                at, _ = coded(t, terms)
+                seen[at[at < len(terms)]] += 1
         some = np.flatnonzero(seen)
         yield pd.DataFrame({"term": np.append(some, -1), "n": np.append(seen[some], n)})
 
@@ -265,20 +330,16 @@ def _frequencies(docs: DataFrame, text: str, vocabulary: Broadcast[dict[str, int
     return int(sums[-1]), sums[:-1]
 
 
-def with_scores(docs: DataFrame, index: Index, text: str = "text", into: str = "toxicity") -> DataFrame:
+def with_scores(docs: DataFrame, model: Model, text: str = "text", into: str = "toxicity") -> DataFrame:
     """Adds the struct ``into``: ``score`` from 0 to 1, ``examples`` (keys of the neighbours) and their ``cosines``.
 
-    A text without terms of the examples, empty or null, gets the calibrated share of label 1.
+    It replaces a column of that name. A text without terms of the examples,
+    empty or null, gets the calibrated share of label 1.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(index)
 
     @F.pandas_udf("score double, examples array<long>, cosines array<double>")
     def of(texts: pd.Series) -> pd.DataFrame:
-        found = list(shared.value.score(texts))
-        return pd.DataFrame({
-            "score": [min(1.0, max(0.0, s)) for s, _, _ in found],
-            "examples": [shared.value.keys[b].tolist() for _, b, _ in found],
-            "cosines": [c.tolist() for _, _, c in found],
-        })
+        found = [(min(1.0, max(0.0, s)), keys, cosines.tolist()) for s, keys, cosines in model.score(texts)]
+        return pd.DataFrame(found, columns=["score", "examples", "cosines"])
 
     return docs.withColumn(into, of(F.col(text)))

@@ -189,12 +189,12 @@ def test_nearest_examples_match_brute_force():
     drawn = [np.unique(np.minimum(r.zipf(1.3, 30), 500) - 1, return_counts=True) for _ in range(300)]
     found, value = [(at.astype(np.int32), n.astype(np.int32)) for at, n in drawn], r.random(501)
     y = np.arange(300) % 2.0
-    index = toxicity.index_of({str(i): i for i in range(500)}, value, np.arange(300), y, found, np.ones(300), 8, 5, 0.5)
+    index = toxicity.index_of(np.arange(500, dtype=np.uint64), value, np.arange(300), y, found, np.ones(300), 8, 5, 0.5)
     dense = np.zeros((300, 500))
     for row, (at, n) in zip(dense, found, strict=True):
         row[at] = (1 + np.log(n)) * value[at]
     dense /= np.linalg.norm(dense, axis=1, keepdims=True)
-    for i, (best, cosines) in enumerate(index.nearest([index.weigh(*x) for x in found])):
+    for i, (best, cosines) in enumerate(index.nearest([toxicity.weigh(value, *x) for x in found])):
         want = np.sort(dense @ dense[i])[::-1][:5]
         assert cosines == pytest.approx(want, abs=1e-5) and dense[index.keys[best]] @ dense[i] == pytest.approx(want, abs=1e-5)
 
