@@ -119,6 +119,11 @@ def drawdown_report(spark: SparkSession, tables_dir: str, strategy: Strategy = D
     return bt.drawdown_report(bars(spark, tables_dir), strategy)
 
 
+def trade_excursions(spark: SparkSession, tables_dir: str, strategy: Strategy = DEFAULT_STRATEGY) -> DataFrame:
+    """How far price ran for and against each closed trade before its exit, to size take-profit and stop-loss."""
+    return bt.trade_excursions(bars(spark, tables_dir), strategy.validate())
+
+
 def _probe_searches(probes: DataFrame) -> DataFrame:
     return probes.dropDuplicates(["probe_id"]).withColumns(
         {
@@ -422,3 +427,10 @@ w AS (SELECT *, row_number() OVER (PARTITION BY feed, symbol ORDER BY dd DESC, i
 SELECT feed, symbol, CAST(n AS BIGINT) AS trades, dd AS max_drawdown, CAST(peak AS DECIMAL(17,2)) AS peak_equity,
        id AS trough_id, entry_time AS trough_time
 FROM w WHERE rn = 1"""
+
+TRADE_EXCURSIONS_SQL = "WITH " + CURRENT_BARS_CTE + TRADES_SQL_BODY + """
+SELECT j.feed, j.symbol, j.entry_seq, j.id, j.utility_pips, CAST(count(*) AS BIGINT) AS bars,
+       CAST(max(b.high) - j.open_price AS DECIMAL(7,2)) AS favourable_pips,
+       CAST(j.open_price - min(b.low) AS DECIMAL(7,2)) AS adverse_pips
+FROM j JOIN cur b ON b.feed = j.feed AND b.symbol = j.symbol AND b.bar_time >= j.entry_time AND b.seq <= j.exit_seq
+GROUP BY j.feed, j.symbol, j.entry_seq, j.id, j.utility_pips, j.open_price"""

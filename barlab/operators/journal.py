@@ -53,6 +53,7 @@ def resolve_trades(
     distinct_searches: bool = True,
     keep_open: bool = True,
     levels: int = DEFAULT_LEVELS,
+    summaries: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Attach each trade's exit; trades that never close keep NULL exit columns.
 
@@ -78,11 +79,12 @@ def resolve_trades(
     if not keep_open and not distinct_searches:
         carried = [c for c in with_barriers.columns if c not in keys]
         joined = first_touch(
-            with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=False, carry=carried
+            with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=False, carry=carried, summaries=summaries
         )
         joined = joined.select(*with_barriers.columns, "close_seq", "close_time", "close_high", "close_low")
     else:
-        hits = first_touch(with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=distinct_searches)
+        hits = first_touch(
+            with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=distinct_searches, summaries=summaries)
         joined = with_barriers.join(hits, keys, "left" if keep_open else "inner")
     close_price = exit_price(F.col("close_high"), F.col("close_low"), F.col("upper"), F.col("lower"))
     return joined.withColumns(

@@ -72,7 +72,7 @@ def block_summaries(
     fanout: int = DEFAULT_FANOUT,
     time_col: str = "time",
 ) -> list[DataFrame]:
-    """Summaries per level: ``series, block, parent, min_t, max_t, hi, lo``.
+    """Summaries per level: ``series, block, parent, min_t, max_t, hi, lo, n``.
 
     Element 0 is the bars themselves (block = seq, parent = seq_block);
     element ``k`` holds blocks of ``fanout**k`` seq values, built from
@@ -89,6 +89,7 @@ def block_summaries(
         F.col(time_col).alias("max_t"),
         F.col("high").alias("hi"),
         F.col("low").alias("lo"),
+        F.lit(1).cast("bigint").alias("n"),
         F.col(SEQ_BLOCK).alias("parent"),
     )
     out = [base]
@@ -98,6 +99,7 @@ def block_summaries(
             F.max("max_t").alias("max_t"),
             F.max("hi").alias("hi"),
             F.min("lo").alias("lo"),
+            F.sum("n").alias("n"),
         )
         level = level.withColumn("parent", seq_block(F.col("block"), fanout))
         out.append(materialize(level, "block-summaries") if k == 1 else level)
@@ -116,6 +118,7 @@ def first_touch(
     levels: int = DEFAULT_LEVELS,
     distinct: bool = True,
     carry: Sequence[str] = (),
+    summaries: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Match every distinct ``(series, entry, upper, lower)`` of ``probes`` to its first touching bar.
 
@@ -126,7 +129,8 @@ def first_touch(
     seq must be unique within a series. Pass ``distinct=False`` when the
     searches are already unique, to save a shuffle; then ``carry`` may name
     further probe columns to pass through to the result, which saves joining
-    the matches back to the probes.
+    the matches back to the probes. ``summaries`` may pass the bars' block
+    summaries where the caller has them already.
 
     The search starts from the top-level blocks of each series (a small table,
     joined on the series) and descends ``levels`` levels; no pass over the
@@ -136,7 +140,7 @@ def first_touch(
     if carry and distinct:
         raise ValueError("carried columns need distinct=False")
     search = [*series, entry_col, upper_col, lower_col, *carry]
-    summaries = block_summaries(bars, series, levels, fanout, time_col)
+    summaries = summaries or block_summaries(bars, series, levels, fanout, time_col)
 
     cand = probes.select(*search).where(
         F.col(entry_col).isNotNull() & (F.col(upper_col).isNotNull() | F.col(lower_col).isNotNull())

@@ -19,7 +19,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barlab.functions.prices import LOT_SIZE, SIDES
+from barlab.functions.prices import LOT_SIZE, SIDES, TRADE_PRICE
 from barlab.functions.timecols import iso_weekday
 from barlab.operators.entries import SERIES, add_barriers, entry_chunk, select_entries
 from barlab.operators.journal import (
@@ -30,7 +30,9 @@ from barlab.operators.journal import (
     resolve_trades,
 )
 from barlab.operators.running import running_max, running_sum
-from barlab.operators.touch import DEFAULT_FANOUT
+from barlab.operators.ranges import range_extremes
+from barlab.operators.touch import DEFAULT_FANOUT, DEFAULT_LEVELS, block_summaries
+from barlab.session import materialize
 
 
 @dataclass(frozen=True)
@@ -86,6 +88,7 @@ def resolved_trades(
     time_col: str = "bar_time",
     fanout: int = DEFAULT_FANOUT,
     keep_open: bool = True,
+    summaries: list[DataFrame] | None = None,
 ) -> DataFrame:
     """Every entry of the strategy with its exit columns (NULL while open).
 
@@ -95,7 +98,8 @@ def resolved_trades(
     search.
     """
     trades = trade_barriers(bars, strategy, time_col)
-    return resolve_trades(trades, bars, SERIES, time_col, fanout, distinct_searches=False, keep_open=keep_open)
+    return resolve_trades(
+        trades, bars, SERIES, time_col, fanout, distinct_searches=False, keep_open=keep_open, summaries=summaries)
 
 
 def journal_of(resolved: DataFrame, keys: list[str] | None = None) -> DataFrame:
@@ -224,6 +228,29 @@ def concurrent_trades(bars: DataFrame, strategy: Strategy) -> DataFrame:
     ).select(*SERIES, "entry_seq", "entry_time", F.col("open_at").cast("bigint").alias("open_at_entry"))
 
 
+def trade_excursions(bars: DataFrame, strategy: Strategy) -> DataFrame:
+    """How far price ran for and against each closed trade up to its exit bar.
+
+    One row per closed trade: ``id`` and ``utility_pips`` as in the journal, the
+    number of ``bars`` from the entry time to the exit bar, and the distances of
+    their highest high and lowest low from the entry price. The search and the
+    extremes read the same block summaries.
+    """
+    summaries = block_summaries(bars.withColumn("time", F.col("bar_time")), SERIES, DEFAULT_LEVELS)
+    resolved = resolved_trades(bars, strategy, keep_open=False, summaries=summaries)
+    numbered = number_journal(resolved, list(SERIES), entry_chunk())
+    trades = materialize(
+        numbered.select(*SERIES, "entry_seq", "entry_time", "id", "type", "open_price", "exit_seq", "utility_pips"), "closed-trades")
+    runs = range_extremes(trades, summaries, SERIES, "entry_time", "exit_seq")
+    up, down = F.col("highest") - F.col("open_price"), F.col("open_price") - F.col("lowest")
+    buy = F.col("type") == "buy"
+    return trades.join(runs, [*SERIES, "entry_time", "exit_seq"]).select(
+        *SERIES, "entry_seq", "id", "utility_pips", "bars",
+        F.when(buy, up).otherwise(down).cast(TRADE_PRICE).alias("favourable_pips"),
+        F.when(buy, down).otherwise(up).cast(TRADE_PRICE).alias("adverse_pips"),
+    )
+
+
 def drawdown_report(bars: DataFrame, strategy: Strategy) -> DataFrame:
     """Largest fall of each series' equity from its running peak, trade by trade.
 
