@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,25 +46,44 @@ def run_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/barlab-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+#: The latest run of every table that this process wrote, by its folder.
+_written: dict[str, str] = {}
+
+
 def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as the latest run of the named table and read it back.
 
     Each run has a folder of its own, so results returned by earlier runs stay
-    readable; the session's view ``name`` shows the latest. Reading the written
-    files back cuts the lineage, so later steps and a lost executor never
-    recompute the job that produced it.
+    readable; the session's view ``name`` shows the latest, and ``latest_table``
+    finds it from any session. A run that this session replaces is deleted when
+    the session ends. Reading the written files back cuts the lineage, so later
+    steps and a lost executor never recompute the job that produced it.
     """
-    spark = df.sparkSession
-    path = f"{table_path(spark, name)}/run-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
+    spark, folder = df.sparkSession, table_path(df.sparkSession, name)
+    path = f"{folder}/run-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if folder in _written:
+        delete_at_exit(spark, _written[folder])
+    _written[folder] = path
     written = spark.read.parquet(path)
     written.createOrReplaceTempView(name)
     return written
 
 
+def latest_table(spark: SparkSession, name: str) -> DataFrame:
+    """The latest complete run of the named table, whichever session wrote it."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(table_path(spark, name))
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [r.getPath() for r in fs.listStatus(folder)] if fs.exists(folder) else []
+    for run in sorted(runs, key=lambda r: r.getName(), reverse=True):
+        if run.getName().startswith("run-") and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(run, "_SUCCESS")):
+            return spark.read.parquet(run.toString())
+    raise LookupError(f"no run of table {name!r} under {folder}")
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet to a fresh folder under the shared folder and read it back.
 

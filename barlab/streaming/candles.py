@@ -54,6 +54,48 @@ def load_incrementally(spark: SparkSession, lines: DataFrame, out_dir: str, chec
     return current_candle_bars(spark, out_dir)
 
 
+def delivery_status(spark: SparkSession, lines: DataFrame, notes: DataFrame, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Which deliveries are complete, by the number of lines that their vendor announced.
+
+    The running count of lines per delivery is the stream's own state, kept in its
+    checkpoint: a batch reads only its own lines and writes the counts it changed
+    under ``counts/batch_id=<id>``. A restart goes on from the state, and a replayed
+    batch rewrites its counts. One row per delivery of ``lines`` or ``notes``;
+    ``status`` is 'complete', 'short', 'excess' or, without a note, 'unannounced'.
+    """
+    counts_dir = f"{out_dir}/counts"
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{counts_dir}/batch_id={batch_id}")
+
+    counted = lines.groupBy(*DELIVERY).agg(F.count("*").alias("received_lines"))
+    run_available(counted, apply, checkpoint_dir, "delivery_status", output_mode="update")
+    counts = read_store(spark, counts_dir, "file_name string, landed_at timestamp, received_lines bigint, batch_id bigint")
+    if counts is None:
+        counts = spark.createDataFrame([], "file_name string, landed_at timestamp, received_lines bigint")
+    # A delivery's count only grows, so the latest is the largest.
+    received = counts.groupBy(*DELIVERY).agg(F.max("received_lines").alias("received_lines"))
+    announced = notes.groupBy(*DELIVERY).agg(F.max("line_count").alias("announced_lines"))
+    both = received.join(announced, DELIVERY, "full").withColumn("received_lines", F.coalesce("received_lines", F.lit(0).cast("bigint")))
+    status = (
+        F.when(F.col("announced_lines").isNull(), "unannounced")
+        .when(F.col("received_lines") < F.col("announced_lines"), "short")
+        .when(F.col("received_lines") > F.col("announced_lines"), "excess")
+        .otherwise("complete")
+    )
+    return both.select(*DELIVERY, "announced_lines", "received_lines", status.alias("status"))
+
+
+# Expected-result SQL (DuckDB, tables as views).
+CANDLE_DELIVERY_STATUS_SQL = """
+WITH r AS (SELECT file_name, landed_at, count(*) AS received FROM bar_lines GROUP BY 1, 2),
+n AS (SELECT DISTINCT file_name, landed_at, line_count FROM file_notes)
+SELECT file_name, landed_at, line_count AS announced_lines, CAST(coalesce(received, 0) AS BIGINT) AS received_lines,
+       CASE WHEN line_count IS NULL THEN 'unannounced' WHEN coalesce(received, 0) < line_count THEN 'short'
+            WHEN received > line_count THEN 'excess' ELSE 'complete' END AS status
+FROM r FULL JOIN n USING (file_name, landed_at)"""
+
+
 def current_candle_bars(spark: SparkSession, out_dir: str) -> DataFrame:
     """Bars of each series as written by the latest batch that touched it."""
     touched = read_store(spark, f"{out_dir}/touched", None)

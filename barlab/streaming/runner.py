@@ -23,15 +23,17 @@ def run_available(
     on_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     name: str,
+    output_mode: str = "append",
 ) -> StreamingQuery:
     """Process everything available now in micro-batches, then stop.
 
     ``trigger(availableNow=True)`` honours the source's batch limits, so the
     same code serves a catch-up run and, with a processing-time trigger, a
-    long-running job.
+    long-running job. A stream with aggregates needs ``output_mode`` "update".
     """
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(output_mode)
         .foreachBatch(on_batch)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from barlab.jobs import backtests
 from barlab.operators.current import current_bars
 from barlab.plans import sweep
+from barlab.session import latest_table, table_path, write_table
 from barlab.sources.bar_store import merge_into_store
 from barlab.sources.tables import read_table
 from tests.conftest import data_dir
@@ -52,3 +54,14 @@ def test_sweep_restart_skips_finished_strategies(spark, tmp_path):
     assert _rows(again_journal) == _rows(journal)
     quarantined = spark.read.parquet(f"{out}/quarantine").count()
     assert quarantined == strategies.count() - valid
+
+
+def test_latest_table_is_found_by_name(spark):
+    """By another session too: an unfinished run does not count, and results of earlier runs stay readable."""
+    first = write_table(spark.range(3), "found_by_name")
+    write_table(spark.range(5), "found_by_name")
+    spark.range(9).write.parquet(f"{table_path(spark, 'found_by_name')}/unfinished")
+    assert latest_table(spark.newSession(), "found_by_name").count() == 5
+    assert first.count() == 3
+    with pytest.raises(LookupError):
+        latest_table(spark, "never_written")
