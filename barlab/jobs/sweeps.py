@@ -49,10 +49,15 @@ def _sweep_dir(spark: SparkSession, tables_dir: str) -> str:
     return table_path(spark, f"sweep-{digest}")
 
 
+def _run_sweep(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The sweep reduces and writes the bars itself, so that nothing is read when all strategies are done."""
+    current = current_bars(read_table(spark, tables_dir, "minute_bars"))
+    return sweep.run_sweep(spark, current, _strategies(spark, tables_dir), _sweep_dir(spark, tables_dir))
+
+
 def strategy_sweep_journal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Journal of closed trades of every valid strategy on every series (restartable sweep)."""
-    journal, _ = sweep.run_sweep(spark, bars(spark, tables_dir), _strategies(spark, tables_dir), _sweep_dir(spark, tables_dir))
-    return journal
+    return _run_sweep(spark, tables_dir)[0]
 
 
 def strategy_sweep_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,8 +66,7 @@ def strategy_sweep_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
     The sweep quarantines invalid strategies, writes journal and statistics
     per strategy and skips strategies finished by an earlier, interrupted run.
     """
-    _, stats = sweep.run_sweep(spark, bars(spark, tables_dir), _strategies(spark, tables_dir), _sweep_dir(spark, tables_dir))
-    return stats
+    return _run_sweep(spark, tables_dir)[1]
 
 
 def strategy_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

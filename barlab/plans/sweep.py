@@ -26,7 +26,8 @@ from barlab.operators.journal import (
     resolve_trades,
 )
 from barlab.operators.strategies import valid_strategies, validate_strategies
-from barlab.session import run_path
+from barlab.operators.touch import DEFAULT_LEVELS, block_summaries
+from barlab.session import materialize
 
 TP_GRID = (5, 10, 20, 50, 100, 250)
 SL_GRID = (5, 10, 20, 50, 100)
@@ -65,16 +66,18 @@ def strategy_trades(bars: DataFrame, strategies: DataFrame, time_col: str = "bar
     return trades.drop("_h", "_m", "type_order", "take_profit", "stop_loss")
 
 
-def sweep_resolved(bars: DataFrame, strategies: DataFrame, time_col: str = "bar_time") -> DataFrame:
+def sweep_resolved(
+    bars: DataFrame, strategies: DataFrame, time_col: str = "bar_time", summaries: list[DataFrame] | None = None
+) -> DataFrame:
     """Every trade of every valid strategy with its exit (NULL while open)."""
     trades = strategy_trades(bars, valid_strategies(strategies), time_col)
-    return resolve_trades(trades, bars, SERIES, time_col)
+    return resolve_trades(trades, bars, SERIES, time_col, summaries=summaries)
 
 
-def sweep_journal(bars: DataFrame, strategies: DataFrame) -> DataFrame:
+def sweep_journal(bars: DataFrame, strategies: DataFrame, summaries: list[DataFrame] | None = None) -> DataFrame:
     """Closed trades of every valid strategy; ids restart per strategy and series."""
     group = ["strategy_id", *SERIES]
-    journal = number_journal(sweep_resolved(bars, strategies), group, entry_chunk())
+    journal = number_journal(sweep_resolved(bars, strategies, summaries=summaries), group, entry_chunk())
     return journal.select(*group, *JOURNAL_COLUMNS)
 
 
@@ -219,7 +222,7 @@ def run_sweep(
     bars: DataFrame,
     strategies: DataFrame,
     out_dir: str,
-    batch_size: int = 100,
+    batch_size: int = 300,
 ) -> tuple[DataFrame, DataFrame]:
     """Backtest every valid strategy on every series, restartably; returns ``(journal, statistics)``.
 
@@ -234,8 +237,8 @@ def run_sweep(
     distributed job whose partition replaces any partial output of an
     interrupted earlier attempt (dynamic partition overwrite), and only then
     are its ids recorded as done. A restarted sweep skips the recorded
-    strategies. The current bars are written once per run so batches do not
-    recompute them. Only strategy ids - bounded by the strategies table, not by
+    strategies. The current bars are written and summarised once per run, for
+    all batches, and not at all when no strategy is pending. Only strategy ids - bounded by the strategies table, not by
     the bars - reach the driver.
     """
     checked = validate_strategies(strategies)
@@ -247,15 +250,14 @@ def run_sweep(
     pending = valid if done is None else valid.join(done, "strategy_id", "left_anti")
     ids = [r["strategy_id"] for r in pending.select("strategy_id").orderBy("strategy_id").collect()]
     if ids:
-        stage = run_path(spark, "sweep-bars")
-        bars.select(*SERIES, "seq", "bar_time", "open", "high", "low").write.parquet(stage)
-        staged = spark.read.parquet(stage)
+        staged = materialize(bars.select(*SERIES, "seq", "bar_time", "open", "high", "low"), "sweep-bars")
+        summaries = block_summaries(staged.withColumn("time", F.col("bar_time")), SERIES, DEFAULT_LEVELS)
         series = staged.select(*SERIES).distinct()
         for start in range(0, len(ids), batch_size):
             batch_ids = ids[start : start + batch_size]
             tag = F.lit(batch_ids[0]).cast("bigint").alias("batch")
             batch = valid.where(F.col("strategy_id").isin(batch_ids))
-            journal = sweep_journal(staged, batch)
+            journal = sweep_journal(staged, batch, summaries)
             _write_batch(journal.select("*", tag), f"{out_dir}/journal")
             written = spark.read.schema(f"{SWEEP_JOURNAL_SCHEMA}, batch bigint").parquet(f"{out_dir}/journal").where(F.col("batch") == batch_ids[0]).drop("batch")
             pairs = batch.select("strategy_id").crossJoin(series)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from barlab.jobs import backtests
 from barlab.operators.current import current_bars
+from barlab.operators import touch
 from barlab.plans import sweep
 from barlab.session import latest_table, table_path, write_table
 from barlab.sources.bar_store import merge_into_store
@@ -56,6 +57,17 @@ def test_sweep_restart_skips_finished_strategies(spark, tmp_path):
     assert quarantined == strategies.count() - valid
 
 
+def test_sweep_summarises_the_bars_once_for_all_batches(spark, tmp_path, monkeypatch):
+    tables, out, staged = data_dir("sf0.001"), str(tmp_path / "sweep"), []
+    write = touch.materialize
+    monkeypatch.setattr(touch, "materialize", lambda df, name: staged.append(name) or write(df, name))
+    bars, strategies = current_bars(read_table(spark, tables, "minute_bars")), read_table(spark, tables, "strategies").limit(20)
+    sweep.run_sweep(spark, bars, strategies, out, batch_size=5)
+    assert staged == ["block-summaries"]
+    sweep.run_sweep(spark, bars, strategies, out, batch_size=5)
+    assert staged == ["block-summaries"]
+
+
 def test_latest_table_is_found_by_name(spark):
     """By another session too: an unfinished run does not count, and results of earlier runs stay readable."""
     first = write_table(spark.range(3), "found_by_name")
