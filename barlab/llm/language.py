@@ -8,7 +8,6 @@ every text; a text gets the mean of its windows' probabilities.
 
 from __future__ import annotations
 
-import re
 import zlib
 from dataclasses import dataclass
 
@@ -17,11 +16,15 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-LETTER = re.compile(r"[^\W\d_]")
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; figures such as ½, ² and ① are none."""
+    return any(map(str.isalpha, text))
+
+
 def windows(text: str) -> np.ndarray:
     """The bytes of a text in lower case, in windows that overlap so that no filter misses a place."""
     data = np.frombuffer(text.lower().encode("utf-8", "replace"), dtype=np.uint8)
@@ -68,7 +71,7 @@ class Network:
 
     def identify(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and its probability; ``und`` and 0 for texts without a letter."""
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if t and has_letter(t)]
         found = [("und", 0.0)] * len(texts)
         batch, sizes, owners = [], [], []
 
@@ -131,12 +134,12 @@ def train(found: list[bytes], labels: list[str], filters: int = 8, epochs: int =
 
 
 def fit(
-    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", examples: int = 800, per_text: int = 8,
+    docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", examples: int = 800, per_text: int = 8, most: int = 6000,
 ) -> Network:
     """Trains on about ``examples`` documents of each language, drawn by a hash of the key; others are ignored.
 
     Each gives at most ``per_text`` windows, drawn from its whole text, so that
-    long texts do not outweigh short ones.
+    long texts do not outweigh short ones; ``most`` bounds the windows of all languages.
     """
     labelled = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
     counts = {r[0]: r[1] for r in labelled.groupBy(lang).count().collect()}
@@ -152,7 +155,7 @@ def fit(
     rows = labelled.filter(draw < share[F.col(lang)]).select(
         F.col(key).alias("k"), F.col(lang).alias("l"), F.explode(some(text)).alias("w")).toPandas()
     rows = rows.sort_values(["k", "w"])
-    return train(rows["w"].tolist(), rows["l"].tolist())
+    return train(rows["w"].tolist(), rows["l"].tolist(), most=most)
 
 
 def with_language(docs: DataFrame, network: Network, text: str = "text", into: str = "language") -> DataFrame:
