@@ -17,8 +17,10 @@ from barlab.session import materialize
 
 #: The transformed statistics, and the spread that each has by chance in any clean text.
 FEATURES = {"word_length": 0.15, "symbols": 0.12, "duplicate_lines": 0.15, "repeated_words": 0.15}
-#: Squared distance beyond which a document is rejected: the 1 - 2e-5 quantile of chi-square, 4 degrees of freedom.
-CUTOFF = 27.0
+#: Squared distance beyond which a document is rejected: the 0.988 quantile of chi-square, 4 degrees of freedom.
+CUTOFF = 12.8
+#: How much smaller the covariance of the inner half of normal rows is than that of all, for 4 statistics.
+INNER_HALF = 2.11
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW = 5
@@ -187,7 +189,7 @@ def reject_outliers(
         groups.join(best, "_group").select("_lang", "_source", "b._mean", "b._inverse"), "quality-judges")
     return (
         docs.withColumn("_x", x).join(judges, matched, "left")
-        .withColumn("distance", _distance("_x"))
+        .withColumn("distance", _distance("_x") / INNER_HALF)
         .withColumn("kept", ~base_failed(s) & (F.coalesce(F.col("distance"), F.lit(0.0)) <= cutoff))
         .drop("_lang", "_source", "_mean", "_inverse", "_x")
     )
