@@ -51,11 +51,13 @@ class Attention:
         g /= (g.reshape(-1, g.shape[2]) @ np.ones(g.shape[2], np.float32)).reshape(total.shape)
         return g, a, total
 
-    def log10(self, texts: list[np.ndarray]) -> np.ndarray:
+    def log10(self, texts: list[np.ndarray], among: np.ndarray | None = None) -> np.ndarray:
         """log10 probability of every token of the texts, one text after the other.
 
         Texts are ids that end with the end token, which also stands before them.
+        With ``among``, a second row holds the log10 probability that one of these tokens stands there.
         """
+        shared = None if among is None else self.experts[:, among].sum(1)
         tokens, targets, first, _ = blocks(texts, len(self.query) - 1)
         out, step = [], 2048
         for lo in range(0, len(tokens), step):
@@ -63,8 +65,10 @@ class Attention:
             g = self.gate(tokens[back : lo + step], first[back : lo + step])[0][lo - back :]
             t, y = tokens[lo : lo + step], targets[lo : lo + step]
             p = np.einsum("btk,btk->bt", g, self.experts[t, np.maximum(y, 0)])
-            out.append(np.log10(np.maximum(p[y >= 0], 1e-30)))
-        return np.concatenate(out)
+            if shared is not None:
+                p = np.stack([p, np.einsum("btk,btk->bt", g, shared[t])])
+            out.append(np.log10(np.maximum(p[..., y >= 0], 1e-30)))
+        return np.concatenate(out, axis=-1)
 
 
 #: How far back each place of the context lies from each place of the block; 2 * BLOCK for places ahead.

@@ -280,3 +280,39 @@ def test_section_tokens_add_up(docs, empty):
     assert token_counts.section_counts(lengths, starts, "first").tolist() == [2, 0, 1]
     assert token_counts.section_counts(lengths, starts, "most").tolist() == [1, 1, 1]
     assert token_counts.count_tokens(empty.withColumn("sections", F.array("text")), ranks).count() == 0
+
+
+def test_spellings_of_all_words_sum_to_at_most_one():
+    """A tiny vocabulary: two tokens that start a word, two that go on, and the end (4)."""
+    r = np.random.default_rng(2)
+    model = attention.train([np.append(r.integers(0, 4, 20), 4) for _ in range(30)], np.ones((5, 5)), epochs=1)
+    leads, total = np.array([0, 1, 4]), 0.0
+    words = [[w] for w in (0, 1)]
+    for length in range(1, 9):  # every word of up to eight tokens, after the same beginning
+        starts, ids = [], []
+        for word in words:
+            starts += [len(ids), len(ids) + 2, len(ids) + 2 + length]
+            ids += [0, 2, *word, 4]
+        texts = scoring.Coded(None, None, np.full(len(words), 3), np.array(ids), np.array(starts))
+        total += (10 ** scoring.spelled(model, texts, leads)[1::3]).sum()
+        words = [[*w, x] for w in words for x in (2, 3)]
+    end = scoring.Coded(None, None, np.array([2]), np.array([0, 2, 4]), np.array([0, 2]))
+    total += 10 ** scoring.spelled(model, end, leads)[1]
+    assert 0.9 < total <= 1 + 1e-4
+
+
+def test_figures_are_no_letters():
+    assert not language.has_letter("½ ² 10 ①") and language.has_letter("½ é")
+
+
+def test_clean_normal_rows_are_rejected_at_the_stated_rate(spark):
+    """Invented statistics whose four features are normal and spread far beyond the floors."""
+    r = np.random.default_rng(0)
+    x = r.normal([6, 5, 0.5, 0.25], [1, 0.8, 0.08, 0.03], (20_000, 4))
+    rows = [(float(a), float(b), float(c), float(d)) for a, b, c, d in x]
+    df = spark.createDataFrame(rows, "a double, b double, c double, d double").selectExpr(
+        "'en' AS lang", "'s' AS source",
+        "struct(10000L AS n_words, exp(a) * 10000 AS word_chars, b * b * 10000 AS n_symbols, 10000L AS n_lines, "
+        "c * c * 10000 AS n_dup_lines, d * d * 10000 AS n_repeat_words) AS stats")
+    rejected = quality.reject_outliers(df).filter("NOT kept AND 100 * stats.n_repeat_words <= 20 * stats.n_words").count()
+    assert rejected <= 0.02 * len(rows)
