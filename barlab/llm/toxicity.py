@@ -225,7 +225,7 @@ def _correlations(terms: np.ndarray, of: np.ndarray, y: np.ndarray, n_terms: int
     """How strongly holding each term correlates with the label, from 0 to 1; ``terms`` are held by the examples ``of``."""
     n, ones = len(y), y.sum()
     held = np.bincount(terms, minlength=n_terms)
-    both = np.bincount(terms, y[of], minlength=n_terms)
+    both = np.bincount(terms[(y > 0)[of]], minlength=n_terms)
     spread = np.sqrt(held * (n - held) * ones * (n - ones))
     return np.abs(n * both - held * ones) / np.maximum(spread, 1e-12)
 
@@ -271,7 +271,8 @@ def fit(
     stands_for = np.array([totals.get(int(x), 0) / max(1, room[int(x)]) for x in y])
     n, frequency = _frequencies(docs, text, terms)
     held = np.concatenate([at for at, _ in examples] or [np.zeros(0, np.int32)])
-    telling = _correlations(held, np.repeat(np.arange(len(examples)), [len(at) for at, _ in examples]), y, len(vocabulary))
+    telling = _correlations(held, np.repeat(np.arange(len(examples), dtype=np.int32), [len(at) for at, _ in examples]), y, len(vocabulary))
+    del held  # the driver's memory is short while the index is built
     value = np.append((np.log((n + 1) / (frequency + 1)) + 1) * (LEAST + telling), (np.log((n + 1) / 2) + 1) * LEAST)
     index = index_of(vocabulary, value, rows["_key"].to_numpy(), y, examples, stands_for, block, neighbours, prior)
     shared = spark.sparkContext.broadcast(index)
