@@ -1,8 +1,9 @@
-"""The bar store: one current row per bar, partitioned by symbol and year, sorted by time.
+"""The bar store: one current row per bar, partitioned by symbol and year, within them by month, sorted by time.
 
 Merging deliveries is an upsert keyed by ``(feed, symbol, seq)`` where the
-version with the latest ``ingested_at`` wins. Only the ``(symbol, year)``
-partitions that the deliveries touch are read and rewritten:
+version with the latest ``ingested_at`` wins. Only the ``(symbol, year, month)``
+partitions that the deliveries touch are read and rewritten, so that bars which
+arrive day by day do not rewrite all of their year each time:
 
 1. the touched partitions of the store are read (partition pruning) and
    unioned with the deliveries;
@@ -28,12 +29,12 @@ from barlab.operators.current import current_versions
 from barlab.session import run_path
 
 STORE_COLUMNS = ["feed", "symbol", "seq", "bar_time", "open", "high", "low", "close", "ingested_at"]
-PARTITIONS = ["symbol", "year"]
+PARTITIONS = ["symbol", "year", "month"]
 
 
 STORE_SCHEMA = (
     "feed string, symbol string, seq bigint, bar_time timestamp_ntz, open decimal(6,2), high decimal(6,2), "
-    "low decimal(6,2), close decimal(6,2), ingested_at timestamp, year int"
+    "low decimal(6,2), close decimal(6,2), ingested_at timestamp, year int, month int"
 )
 
 
@@ -47,36 +48,40 @@ def read_store(spark: SparkSession, store_path: str, schema: str | None = STORE_
 
 def merge_into_store(spark: SparkSession, deliveries: DataFrame, store_path: str) -> DataFrame:
     """Upsert bar deliveries into the store at ``store_path`` and return the store."""
-    incoming = deliveries.select(*STORE_COLUMNS).withColumn("year", F.year("bar_time"))
+    incoming = deliveries.select(*STORE_COLUMNS)
     existing = read_store(spark, store_path)
     if existing is not None:
-        old = existing.where(in_partitions(incoming)).select(*STORE_COLUMNS, "year")
-        incoming = old.unionByName(incoming)
-    merged = current_versions(incoming, key=("feed", "symbol", "seq"))
+        incoming = existing.where(in_partitions(with_partitions(incoming))).select(*STORE_COLUMNS).unionByName(incoming)
+    merged = with_partitions(current_versions(incoming, key=("feed", "symbol", "seq")))
     staging = run_path(spark, "bar-store-stage")
     merged.write.parquet(staging)
     staged = spark.read.parquet(staging)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = staged.repartitionByRange(n, "symbol", "year", "bar_time").sortWithinPartitions(
-        "symbol", "year", "bar_time", "feed", "seq"
+    laid_out = staged.repartitionByRange(n, *PARTITIONS, "bar_time").sortWithinPartitions(
+        *PARTITIONS, "bar_time", "feed", "seq"
     )
-    writer = laid_out.select(*STORE_COLUMNS, "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(*PARTITIONS).parquet(store_path)
     return read_store(spark, store_path)
 
 
+def with_partitions(rows: DataFrame, time_col: str = "bar_time") -> DataFrame:
+    """Add the ``year`` and ``month`` under which the store keeps bars of that time."""
+    return rows.withColumns({"year": F.year(time_col), "month": F.month(time_col)})
+
+
 def in_partitions(rows: DataFrame) -> Column:
-    """A filter of literals for the store partitions that ``rows`` (with ``symbol`` and ``year``) fall in.
+    """A filter of literals for the store partitions that ``rows`` (with ``symbol``, ``year`` and ``month``) fall in.
 
     Literals prune folders when the scan is planned. One value per symbol and
-    year reaches the driver.
+    month reaches the driver.
     """
-    years: dict[int, list[str]] = {}
-    for symbol, year in rows.select(*PARTITIONS).distinct().collect():
-        years.setdefault(year, []).append(symbol)
+    months: dict[tuple[int, int], list[str]] = {}
+    for symbol, year, month in rows.select(*PARTITIONS).distinct().collect():
+        months.setdefault((year, month), []).append(symbol)
     found = F.lit(False)
-    for year, symbols in years.items():
-        found = found | ((F.col("year") == year) & F.col("symbol").isin(symbols))
+    for (year, month), symbols in months.items():
+        found = found | ((F.col("year") == year) & (F.col("month") == month) & F.col("symbol").isin(symbols))
     return found
 
 

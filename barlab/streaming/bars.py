@@ -12,7 +12,7 @@ from barlab.functions.timecols import hour_start
 from barlab.operators.resample import hourly_bars
 from barlab.plans.backtest import Strategy, trade_barriers
 from barlab.session import run_path
-from barlab.sources.bar_store import in_partitions, merge_into_store, read_store
+from barlab.sources.bar_store import in_partitions, merge_into_store, read_store, with_partitions
 from barlab.streaming.runner import run_available
 
 SERIES = list(_SERIES_TUPLE)
@@ -71,7 +71,7 @@ def maintain_hourly_bars(
         hours = batch.select(*SERIES, hour_start(F.col("bar_time")).alias("hour_time")).distinct()
         hours = _staged(hours, "hourly-touched")
         store = merge_into_store(spark, batch, store_dir)
-        current = store.where(in_partitions(hours.select("symbol", F.year("hour_time").alias("year"))))
+        current = store.where(in_partitions(with_partitions(hours, "hour_time")))
         current = current.withColumn("_hour", hour_start(F.col("bar_time"))).join(
             hours.withColumnRenamed("hour_time", "_hour"), [*SERIES, "_hour"], "left_semi"
         ).drop("_hour")
