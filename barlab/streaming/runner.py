@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def parquet_stream(spark: SparkSession, landing_dir: str, schema, max_files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files of ``landing_dir`` in arrival (modification time) order."""
+def parquet_stream(spark: SparkSession, landing_dir: str, schema, max_bytes_per_trigger: int = 1 << 30) -> DataFrame:
+    """Stream the Parquet files of ``landing_dir`` in arrival (modification time) order.
+
+    A micro-batch takes waiting files up to ``max_bytes_per_trigger``, at least
+    one. Every batch has fixed costs and may rewrite what an earlier one wrote,
+    so the number of batches must not follow the number of files, of which a
+    delivery can have hundreds.
+    """
     return (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxBytesPerTrigger", max_bytes_per_trigger)
         .option("latestFirst", "false")
         .parquet(landing_dir)
     )

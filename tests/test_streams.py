@@ -6,6 +6,7 @@ import datetime as dt
 from pathlib import Path
 
 from barlab.sources.bar_store import STORE_SCHEMA, merge_into_store
+from barlab.streaming.runner import parquet_stream, run_available
 
 
 def _bars(spark, *days: dt.datetime, first: int = 1):
@@ -19,6 +20,13 @@ def _bars(spark, *days: dt.datetime, first: int = 1):
     return spark.createDataFrame(rows, given).selectExpr(*[f"CAST({c} AS {types[c]}) AS {c}" for c in list(types)[:9]])
 
 
+def test_waiting_files_share_a_batch(spark, tmp_path):
+    landing, sizes = str(tmp_path / "landing"), []
+    spark.range(70).repartition(7).write.parquet(landing)
+    run_available(parquet_stream(spark, landing, "id bigint"), lambda b, _: sizes.append(b.count()), str(tmp_path / "c"), "waiting")
+    assert sizes == [70]
+
+
 def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     store = tmp_path / "store"
     merge_into_store(spark, _bars(spark, dt.datetime(2023, 1, 10), dt.datetime(2023, 6, 10)), str(store))
