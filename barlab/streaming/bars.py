@@ -11,7 +11,7 @@ from barlab.operators.journal import JOURNAL_COLUMNS, number_journal, resolve_tr
 from barlab.functions.timecols import hour_start
 from barlab.operators.resample import hourly_bars
 from barlab.plans.backtest import Strategy, trade_barriers
-from barlab.session import run_path
+from barlab.session import materialize, run_path
 from barlab.sources.bar_store import in_partitions, merge_into_store, read_store, with_partitions
 from barlab.streaming.runner import run_available
 
@@ -100,8 +100,10 @@ def resolve_trades_stream(
     may be new or revised) or when it is open or exits at seq ``s`` or later
     (a new bar may close it earlier). A trade that exited before ``s`` keeps
     its exit: no bar below ``s`` changed, and the exit is the lowest touching
-    seq. The recomputed trades and the kept ones replace the touched symbols'
-    partitions.
+    seq. For the same reason no bar before ``s`` can close an older trade, so
+    the search takes only the bars from the earliest time at or after ``s`` on,
+    and a batch's work follows its own span, not the history. The recomputed
+    trades and the kept ones replace the touched symbols' partitions.
     """
     strategy.validate()
 
@@ -109,7 +111,11 @@ def resolve_trades_stream(
         touched = _staged(batch.groupBy(*SERIES).agg(F.min("seq").alias("_s")), "trades-touched")
         store = merge_into_store(spark, batch, store_dir)
         symbols = touched.select("symbol").distinct()
-        bars = store.join(symbols, "symbol", "left_semi").join(touched.select(*SERIES), SERIES, "left_semi")
+        # By time, not by seq: after the clock turns back, a new entry may close on a bar with a smaller seq than its own.
+        since = store.join(F.broadcast(touched), SERIES).where(F.col("seq") >= F.col("_s"))
+        since = _staged(since.groupBy(*SERIES).agg(F.min("bar_time").alias("_since")), "trades-since")
+        bars = store.select(*SERIES, "seq", "bar_time", "open", "high", "low").join(F.broadcast(since), SERIES)
+        bars = materialize(bars.where(F.col("bar_time") >= F.col("_since")).drop("_since"), "trades-bars")
         old = read_store(spark, trades_dir, TRADE_SCHEMA)
         fresh = trade_barriers(bars, strategy).join(touched, SERIES).where(F.col("entry_seq") >= F.col("_s"))
         fresh = fresh.drop("_s")

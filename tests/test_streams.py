@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+from barlab.plans.backtest import DEFAULT_STRATEGY
 from barlab.sources.bar_store import STORE_SCHEMA, merge_into_store
+from barlab.streaming import bars as streams
 from barlab.streaming.runner import parquet_stream, run_available
 
 
@@ -35,3 +37,16 @@ def test_a_merge_rewrites_only_the_months_it_touches(spark, tmp_path):
     assert merged.count() == 9
     kept = before & set(Path(store).rglob("*.parquet"))
     assert kept and kept == {p for p in before if "month=1" in p.parts}
+
+
+def test_a_batch_searches_no_bars_before_its_own(spark, tmp_path, monkeypatch):
+    landing, searched = str(tmp_path / "landing"), []
+    resolve = streams.resolve_trades
+    monkeypatch.setattr(streams, "resolve_trades", lambda todo, bars: searched.append(bars.count()) or resolve(todo, bars))
+    for i, day in enumerate((dt.datetime(2023, 1, 10), dt.datetime(2023, 1, 11))):
+        bars = _bars(spark, day, first=1 + 3 * i)
+        bars.write.mode("append").parquet(landing)
+        streams.resolve_trades_stream(
+            spark, parquet_stream(spark, landing, bars.schema), DEFAULT_STRATEGY,
+            str(tmp_path / "store"), str(tmp_path / "trades"), str(tmp_path / "checkpoint"))
+    assert searched == [3, 3]
