@@ -11,7 +11,8 @@ from barlab.functions.prices import exit_price, lower_barrier, to_bigint, trade_
 from barlab.functions.stats import profit_factor, win_rate
 from barlab.functions.timecols import seconds_between
 from barlab.operators.running import number_rows, running_sum
-from barlab.operators.touch import DEFAULT_FANOUT, DEFAULT_LEVELS, first_touch
+from barlab.operators.touch import DEFAULT_FANOUT, DEFAULT_LEVELS, first_touch, touches_nearby
+from barlab.session import materialize
 
 SERIES = ("feed", "symbol")
 
@@ -54,6 +55,7 @@ def resolve_trades(
     keep_open: bool = True,
     levels: int = DEFAULT_LEVELS,
     summaries: list[DataFrame] | None = None,
+    dense: bool = False,
 ) -> DataFrame:
     """Attach each trade's exit; trades that never close keep NULL exit columns.
 
@@ -65,6 +67,8 @@ def resolve_trades(
     With ``keep_open=False`` only closed trades are returned; when the
     searches are also unique (``distinct_searches=False``) the trade columns
     travel through the search and no join back to the trades is needed.
+    ``dense`` is for about as many trades as bars: most then close in one pass
+    over the bars near their entry (needs ``entry_seq``).
     """
     series = list(series)
     with_barriers = trades.withColumns(
@@ -83,9 +87,15 @@ def resolve_trades(
         )
         joined = joined.select(*with_barriers.columns, "close_seq", "close_time", "close_high", "close_low")
     else:
+        near = None
+        if dense:
+            near = materialize(touches_nearby(with_barriers, search_bars, series), "near-exits")
+            with_barriers = near.where(F.col("close_seq").isNull()).select(*with_barriers.columns)
         hits = first_touch(
             with_barriers, search_bars, series, fanout=fanout, levels=levels, distinct=distinct_searches, summaries=summaries)
         joined = with_barriers.join(hits, keys, "left" if keep_open else "inner")
+        if near is not None:
+            joined = joined.unionByName(near.where(F.col("close_seq").isNotNull()))
     close_price = exit_price(F.col("close_high"), F.col("close_low"), F.col("upper"), F.col("lower"))
     return joined.withColumns(
         {

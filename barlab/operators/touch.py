@@ -36,8 +36,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barlab.session import materialize
 
@@ -48,6 +52,8 @@ DEFAULT_LEVELS = 3
 SEQ_BLOCK = "seq_block"
 # Tasks over which the probes of one series can spread in the first step.
 SALTS = 64
+# Bars of one series that touches_nearby searches together (about eleven days of minute bars).
+NEARBY = 1 << 14
 
 
 def seq_block(seq: Column, width: int) -> Column:
@@ -186,3 +192,64 @@ def first_touch(
     )
     found = cand.groupBy(*search).agg(F.min_by(hit, F.col("child")).alias("_hit"))
     return found.select(*search, "_hit.*")
+
+
+def _first_touches(entry: np.ndarray, upper: np.ndarray, lower: np.ndarray, time: np.ndarray, high: np.ndarray, low: np.ndarray) -> np.ndarray:
+    """Per search, the place of the first bar at or after ``entry`` that reaches a barrier; ``len(time)`` for none."""
+    n, highs, lows = len(time), [high], [low]  # extremes of the 2**k bars from each place on
+    while 2 ** len(highs) <= n:
+        half = 2 ** (len(highs) - 1)
+        highs.append(np.maximum(highs[-1][:-half], highs[-1][half:]))
+        lows.append(np.minimum(lows[-1][:-half], lows[-1][half:]))
+    at = np.searchsorted(np.maximum.accumulate(time), entry)
+    todo = np.arange(len(entry))
+    while len(todo):
+        place, up, down = at[todo], upper[todo], lower[todo]
+        for k in range(len(highs) - 1, -1, -1):
+            i = np.minimum(place, len(highs[k]) - 1)
+            place = place + 2**k * ((place < len(highs[k])) & (highs[k][i] < up) & (lows[k][i] > down))
+        at[todo] = place
+        # After the clock turned back, a bar can lie before the entry again.
+        todo = todo[(place < n) & (time[np.minimum(place, n - 1)] < entry[todo])]
+        at[todo] += 1
+    return at
+
+
+def touches_nearby(trades: DataFrame, bars: DataFrame, series: Sequence[str] = ("feed", "symbol"), width: int = NEARBY) -> DataFrame:
+    """``trades`` with the match of ``first_touch`` where it lies in the entry's own block of ``width`` seq values, else NULL.
+
+    For searches as many as the bars: each block of bars is read once for all of
+    its entries, and only searches that are still open need the descent. Trades
+    need ``entry_seq``, ``entry_time``, ``upper`` and ``lower``. An entry whose time
+    an earlier block reaches too, as in the repeated hour, is left open here.
+    """
+    series = list(series)
+    keys = [*series, "_near"]
+    bars = bars.select(*series, "seq", "time", "high", "low", seq_block(F.col("seq"), width).alias("_near")).dropna(subset=keys)
+    before = Window.partitionBy(*series).orderBy("_near").rowsBetween(Window.unboundedPreceding, -1)
+    latest = bars.groupBy(*keys).agg(F.max("time").alias("_t")).select(*keys, F.max("_t").over(before).alias("_earlier"))
+    placed = trades.withColumn("_near", seq_block(F.col("entry_seq"), width)).join(latest, keys, "left")
+    columns, names = trades.columns, {"close_seq": "seq", "close_time": "time", "close_high": "high", "close_low": "low"}
+    schema = StructType([*trades.schema.fields, *bars.select(*[F.col(c).alias(out) for out, c in names.items()]).schema.fields])
+
+    def search(found: pa.Table, block: pa.Table) -> pa.Table:
+        def numbers(column: pa.ChunkedArray, missing: float) -> np.ndarray:
+            return pc.fill_null(pc.cast(column, pa.float64()), missing).to_numpy()
+
+        def micros(column: pa.ChunkedArray) -> np.ndarray:
+            return pc.fill_null(pc.cast(column, pa.int64()), np.iinfo(np.int64).min).to_numpy()
+
+        block, entry = block.sort_by("seq"), micros(found["entry_time"])
+        at = np.full(len(found), len(block))
+        if len(block):
+            at = _first_touches(entry, numbers(found["upper"], np.inf), numbers(found["lower"], -np.inf),
+                                micros(block["time"]), numbers(block["high"], -np.inf), numbers(block["low"], np.inf))
+        at = pa.array(at, mask=(at == len(block)) | (micros(found["_earlier"]) >= entry))
+        out = found.select(columns)
+        for name, column in names.items():
+            out = out.append_column(name, block[column].take(at))
+        return out
+
+    # Entries are often picked from the same bars; keys of their own keep the two sides apart.
+    blocks = bars.select(*[F.col(k).alias(f"_of_{k}") for k in keys], *[F.col(c).alias(c) for c in names.values()])
+    return placed.groupBy(*keys).cogroup(blocks.groupBy(*[f"_of_{k}" for k in keys])).applyInArrow(search, schema)

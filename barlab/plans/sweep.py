@@ -156,7 +156,7 @@ def entry_minute_scan(bars: DataFrame, side: str, tp: int, sl: int, by_weekday:
         raise ValueError("side must be 'buy' or 'sell' and tp, sl must be set")
     entries = entry_bars(bars)
     trades = add_barriers(entries, F.lit(side), F.lit(int(tp)), F.lit(int(sl)), F.lit(1).cast(LOT_SIZE))
-    resolved = resolve_trades(trades, bars, SERIES)
+    resolved = resolve_trades(trades, bars, SERIES, dense=True)
     resolved = resolved.withColumnRenamed("_h", "hour").withColumnRenamed("_m", "minute")
     keys = ["hour", "minute"]
     if by_weekday:

@@ -8,7 +8,7 @@ from decimal import Decimal as D
 
 import pytest
 
-from barlab.operators.touch import first_touch
+from barlab.operators.touch import first_touch, touches_nearby
 
 
 def random_series(rng, n, clock_turns_back):
@@ -56,6 +56,23 @@ def test_matches_direct_scan(spark, fanout, clock_turns_back):
         assert got.get((f, s, entry, upper, lower)) == (want[0] if want else None)
 
 
+@pytest.mark.parametrize("clock_turns_back", [False, True])
+def test_nearby_matches_are_the_first_of_all(spark, clock_turns_back):
+    """A match given by the entry's own block is that of a direct scan; without turned clocks each such match is found."""
+    rng, width = random.Random(7), 64
+    series = random_series(rng, 400, clock_turns_back)
+    bars = spark.createDataFrame([("f", "A", *b) for b in series], "feed string, symbol string, seq bigint, time timestamp_ntz, high decimal(7,2), low decimal(7,2)")
+    entries = {seq: (t, D(f"{float(hi) + rng.uniform(0, 6):.2f}"), D(f"{float(lo) - rng.uniform(0, 6):.2f}")) for seq, t, hi, lo in series}
+    trades = spark.createDataFrame([("f", "A", seq, *e) for seq, e in entries.items()], "feed string, symbol string, entry_seq bigint, entry_time timestamp_ntz, upper decimal(7,2), lower decimal(7,2)")
+    got = {r.entry_seq: r.close_seq for r in touches_nearby(trades, bars, width=width).collect()}
+    assert got.keys() == entries.keys()
+    for seq, entry in entries.items():
+        want = direct_scan(series, *entry)
+        inside = want is not None and want[0] // width == seq // width
+        assert got[seq] == (want[0] if inside else None) or (clock_turns_back and got[seq] is None)
+    assert sum(x is not None for x in got.values()) > 100
+
+
 def test_search_scans_the_bars_once_beside_their_summary(spark, tmp_path):
     path = str(tmp_path / "bars")
     spark.range(500).selectExpr(
