@@ -41,7 +41,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from barlab.session import materialize
 
@@ -230,7 +230,7 @@ def touches_nearby(trades: DataFrame, bars: DataFrame, series: Sequence[str] = (
     latest = bars.groupBy(*keys).agg(F.max("time").alias("_t")).select(*keys, F.max("_t").over(before).alias("_earlier"))
     placed = trades.withColumn("_near", seq_block(F.col("entry_seq"), width)).join(latest, keys, "left")
     columns, names = trades.columns, {"close_seq": "seq", "close_time": "time", "close_high": "high", "close_low": "low"}
-    schema = StructType([*trades.schema.fields, *bars.select(*[F.col(c).alias(out) for out, c in names.items()]).schema.fields])
+    schema = StructType([*trades.schema.fields, *[StructField(out, bars.schema[c].dataType) for out, c in names.items()]])
 
     def search(found: pa.Table, block: pa.Table) -> pa.Table:
         def numbers(column: pa.ChunkedArray, missing: float) -> np.ndarray:
