@@ -9,7 +9,7 @@ every token is scored once, in the second block, and sees the whole first one.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -34,6 +34,25 @@ class Attention:
     distance: np.ndarray
     experts: np.ndarray  # last token x next token x expert
 
+    def weights(self) -> list[np.ndarray]:
+        """All that the attention learns."""
+        return [self.query, self.key, self.value, self.direct, self.distance]
+
+    def moved(self, by: np.ndarray) -> Attention:
+        """A copy whose attention weights, one after the other, differ by so much."""
+        weights, ends = self.weights(), np.cumsum([w.size for w in self.weights()])
+        steps = np.split(np.broadcast_to(by, ends[-1]), ends[:-1])
+        query, key, value, direct, distance = [w + d.reshape(w.shape).astype(np.float32) for w, d in zip(weights, steps, strict=True)]
+        return replace(self, query=query, key=key, value=value, direct=direct, distance=distance)
+
+    def closest(self, texts: list[np.ndarray]) -> np.ndarray:
+        """The expert whose table alone fits each text best."""
+        sizes, ids = np.array([len(t) for t in texts]), np.concatenate(texts)
+        starts = np.cumsum(sizes) - sizes
+        before = np.roll(ids, 1)
+        before[starts] = len(self.query) - 1
+        return np.add.reduceat(np.log(self.experts[before, ids]), starts).argmax(axis=1)
+
     def gate(self, tokens: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, ...]:
         """Weights of the experts at each place of blocks of tokens, the attention and its row sums.
 
@@ -80,8 +99,8 @@ def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
     """Texts cut into blocks: tokens, next tokens (-1 past the end), whether a block starts its text, and its text."""
     sizes = np.array([len(t) for t in texts])
     rows = -(-sizes // BLOCK)
-    tokens = np.full(rows.sum() * BLOCK, end, dtype=np.int64)
-    targets = np.full(rows.sum() * BLOCK, -1, dtype=np.int64)
+    tokens = np.full(rows.sum() * BLOCK, end, dtype=np.int32)
+    targets = np.full(rows.sum() * BLOCK, -1, dtype=np.int32)
     starts = (np.cumsum(rows) - rows) * BLOCK
     for at, t in zip(starts.tolist(), texts, strict=True):
         targets[at : at + len(t)] = t
@@ -91,17 +110,62 @@ def blocks(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, ...]:
     return tokens.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), first, np.repeat(np.arange(len(texts)), rows)
 
 
-def _by_token(tokens: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
-    """Sums of the rows that belong to each of ``n`` tokens."""
-    flat = tokens.ravel()
-    sums = [np.bincount(flat, weights=column, minlength=n) for column in rows.reshape(len(flat), -1).T]
-    return np.stack(sums, axis=1).astype(np.float32)
+class Learner:
+    """Trains a copy of a model's attention with Adam, some blocks at a time; the experts' tables stay as they are."""
+
+    def __init__(self, model: Attention, rate: float = 0.02) -> None:
+        self.model, self.rate, self.steps = model.moved(np.zeros(1, np.float32)), rate, 0
+        self.moments = [(np.zeros_like(w), np.zeros_like(w)) for w in model.weights()]
+
+    def read(self, texts: list[np.ndarray], step: int = 512) -> None:
+        """Learns from every token of the texts once."""
+        tokens, targets, first, _ = blocks(texts, len(self.model.query) - 1)
+        for lo in range(0, len(tokens), step):
+            self.see(tokens[lo : lo + step], targets[lo : lo + step], first[lo : lo + step])
+
+    def see(self, t: np.ndarray, y: np.ndarray, first: np.ndarray) -> None:
+        """One step on blocks of tokens ``t`` and their next tokens ``y``; ``first`` marks blocks that start a text."""
+        model, first = self.model, first.copy()
+        first[0] = True  # its block before is not here
+        g, a, total = model.gate(t, first)
+        a /= total
+        p = g * model.experts[t, np.maximum(y, 0)]
+        dg = (g - p / np.maximum(p.sum(axis=2, keepdims=True), 1e-30)) * ((y >= 0) / np.float32(max(1, (y >= 0).sum())))[:, :, None]
+        da = dg @ with_before(model.value[t]).transpose(0, 2, 1)
+        ds = a * (da - (a * da).sum(axis=2, keepdims=True))
+        slopes = np.concatenate([
+            ds @ with_before(model.key[t]), _of_context(ds.transpose(0, 2, 1) @ model.query[t]), _of_context(a.transpose(0, 2, 1) @ dg), dg], axis=2)
+        order = np.argsort(t.ravel().astype(np.uint16), kind="stable")  # few bits sort faster
+        found, at = np.unique(t.ravel()[order], return_index=True)
+        sums = np.zeros((len(model.query), slopes.shape[2]), np.float32)
+        sums[found] = np.add.reduceat(slopes.reshape(t.size, -1)[order], at)
+        distance = np.bincount(LAG.ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * BLOCK + 1).astype(np.float32)
+        distance[-1] = 0
+        self.steps += 1
+        borders = np.cumsum([model.query.shape[1], model.key.shape[1], model.value.shape[1]])
+        for w, (m, v), s in zip(model.weights(), self.moments, [*np.split(sums, borders, axis=1), distance], strict=True):
+            m += 0.1 * (s - m)
+            v += 0.01 * (s * s - v)
+            w -= self.rate * (m / (1 - 0.9**self.steps)) / (np.sqrt(v / (1 - 0.99**self.steps)) + 1e-9)
+
+
+def _of_context(rows: np.ndarray) -> np.ndarray:
+    """Rows for the places of contexts, summed for each block: its own context's second half and the next one's first."""
+    return rows[:, BLOCK:] + np.roll(rows[:, :BLOCK], -1, axis=0)
+
+
+def smoothed(counts: np.ndarray) -> np.ndarray:
+    """Experts' tables (last token x next token x expert) from counts of that shape."""
+    pairs = counts.sum(axis=2)
+    single = (pairs.sum(axis=0) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+    common = (pairs + 20 * single) / (pairs.sum(axis=1, keepdims=True) + 20)
+    return ((counts + 30 * common[:, :, None]) / (counts.sum(axis=1, keepdims=True) + 30)).astype(np.float32)
 
 
 def train(
     texts: list[np.ndarray], pairs: np.ndarray, experts: int = 6, width: int = 8, epochs: int = 4, seed: int = 0
 ) -> Attention:
-    """Trains on sample texts (ids ending with the end token); ``pairs`` counts next tokens by last token in the whole corpus.
+    """Trains on texts that fit in memory (ids ending with the end token); ``pairs`` counts next tokens by last token.
 
     The experts come from expectation maximisation over the texts, smoothed by
     ``pairs``; the attention that weighs them is trained with Adam.
@@ -127,29 +191,9 @@ def train(
 
     model = Attention(start(n, width), start(n, width), start(n, experts), np.zeros((n, experts), np.float32),
                       np.append(np.zeros(2 * BLOCK), -1e9).astype(np.float32), table.astype(np.float32))
-    weights = [model.query, model.key, model.value, model.direct, model.distance]
-    m1, m2, step = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights], 0
+    learner = Learner(model)
     runs = [r for r in np.array_split(np.arange(len(tokens)), max(1, len(tokens) // 256)) if len(r)]
     for _ in range(epochs):
         for r in rng.permutation(len(runs)):
-            t, y, begins = tokens[runs[r]], targets[runs[r]], first[runs[r]].copy()
-            begins[0] = True  # its block before belongs to another run
-            g, a, total = model.gate(t, begins)
-            a /= total
-            context = with_before(t)
-            p = g * model.experts[t, np.maximum(y, 0)]
-            dg = (g - p / np.maximum(p.sum(axis=2, keepdims=True), 1e-30)) * (y >= 0)[:, :, None] / max(1, int((y >= 0).sum()))
-            da = dg @ model.value[context].transpose(0, 2, 1)
-            ds = a * (da - (a * da).sum(axis=2, keepdims=True))
-            slopes = [
-                _by_token(t, ds @ model.key[context], n), _by_token(context, ds.transpose(0, 2, 1) @ model.query[t], n),
-                _by_token(context, a.transpose(0, 2, 1) @ dg, n), _by_token(t, dg, n), np.zeros_like(model.distance),
-            ]
-            slopes[4] += np.bincount(LAG.ravel(), weights=ds.sum(axis=0).ravel(), minlength=2 * BLOCK + 1).astype(np.float32)
-            slopes[4][-1] = 0
-            step += 1
-            for w, m, v, s in zip(weights, m1, m2, slopes, strict=True):
-                m += 0.1 * (s - m)
-                v += 0.01 * (s * s - v)
-                w -= 0.02 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
-    return model
+            learner.see(tokens[runs[r]], targets[runs[r]], first[runs[r]])
+    return learner.model

@@ -262,6 +262,22 @@ def test_base_score_matches_its_definition(docs, empty):
     assert scoring.score_documents(empty, F.lit(True), ranks).count() == 0
 
 
+def test_model_learns_from_every_training_row(spark, docs):
+    ranks = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken"
+    rows = docs.select("text").coalesce(1)
+    texts = scoring.coder(ranks, 300)(pa.array([r.text for r in rows.collect()], pa.string())).texts()
+    start = attention.train(texts[:3], np.ones((301, 301)), epochs=1)
+    model = scoring._model(scoring._counted(rows, "text", ranks, 300, spark.sparkContext.broadcast(start)), start)
+    pairs = np.zeros(start.experts.shape)
+    for t, expert in zip(texts, start.closest(texts), strict=True):
+        np.add.at(pairs, (np.append(300, t[:-1]), t, expert), 1)
+    assert model.experts == pytest.approx(attention.smoothed(pairs))
+    learner = attention.Learner(start)
+    learner.read(texts)
+    for new, want, old in zip(model.weights(), learner.model.weights(), start.weights(), strict=True):
+        assert new == pytest.approx(want, abs=1e-4) and (new != old).any()
+
+
 def test_long_unseen_words_cost_their_whole_spelling(docs):
     ranks, word = tokenizer("byte_bpe_50k.tiktoken"), "".join(random.Random(3).choices("qzxjvk7", k=500))
     added = docs.sparkSession.createDataFrame([(2000, word, "en", "s", ""), (2001, word * 2, "en", "s", "")], DOCS)
