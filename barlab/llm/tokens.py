@@ -17,16 +17,20 @@ _SIMPLE = r"^[!-~À-ÖØ-öø-ÿ]*$"
 _PARTS = r"('s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^ a-z0-9ß-öø-ÿ]+)"
 
 
-def in_runs(batch: pa.RecordBatch, texts: pa.Array, most: int = 16 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of a batch in runs of about ``most`` bytes of text; a longer text stands alone or ends its run."""
+def in_runs(batch: pa.RecordBatch, texts: pa.Array, most: int = 6 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of about ``most`` bytes of text; a longer text stands alone or ends its run.
+
+    What a run has left unused is given back before the next, as several workers share a machine's memory.
+    """
     run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // most
     borders = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), batch.num_rows]
     for lo, hi in zip(borders, borders[1:]):
         if hi > lo:
             yield batch.slice(lo, hi - lo)
+            pa.default_memory_pool().release_unused()
 
 
-def _encoded(tokenizer: Tokenizer, texts: pa.Array, most: int = 10_000) -> pa.ListArray:
+def _encoded(tokenizer: Tokenizer, texts: pa.Array, most: int = 1_000) -> pa.ListArray:
     """Ids of each text; the tokenizer's results take far more memory than the ids, so it gets ``most`` texts at a time."""
     kind = pa.list_(pa.uint32())
     return pa.concat_arrays([pa.array([], kind), *(
