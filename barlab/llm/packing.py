@@ -24,7 +24,7 @@ from barlab.llm.tokens import in_runs, word_ids
 from barlab.session import materialize
 
 TOKENS = "key long, source string, part int, start_in_part long, n long, ids binary"
-PIECES = "key long, source string, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+PIECES = "array<struct<start: long, length: long, sequence_id: long, offset: long>>"
 
 
 def _tokenized(docs: DataFrame, key: str, text: str, source: str, tokenizer: str, end_id: int) -> DataFrame:
@@ -143,23 +143,20 @@ def pack(
     queues = sorted(totals, key=lambda s: (s is None, s or ""))
     schedule = Schedule([totals[s] for s in queues], window)
 
-    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = {s: i for i, s in enumerate(queues)}
-        for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                b = batch.slice(lo, 500)
-                queue = np.array([number[s] for s in b.column("source").to_pylist()])
-                first, n = b.column("first").to_numpy(), b.column("n").to_numpy()
-                doc, start, length, sequence, offset = cut(schedule, queue, first, n)
-                ids = [memoryview(x.as_buffer()) for x in b.column("ids")]
-                cuts = [ids[d][4 * s : 4 * (s + k)] for d, s, k in zip(doc.tolist(), start.tolist(), length.tolist(), strict=True)]
-                yield pa.RecordBatch.from_arrays([
-                    b.column("key").take(pa.array(doc)), b.column("source").take(pa.array(doc)), pa.array(start),
-                    pa.array(length), pa.array(n[doc]), pa.array(sequence), pa.array(offset), pa.array(cuts, pa.binary()),
-                ], names=["key", "source", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
+    number = {s: i for i, s in enumerate(queues)}
+
+    @F.arrow_udf(PIECES)
+    def pieces(sources: pa.Array, first: pa.Array, n: pa.Array) -> pa.Array:
+        doc, *found = cut(schedule, np.array([number[s] for s in sources.to_pylist()]), first.to_numpy(), n.to_numpy())
+        order = np.argsort(doc, kind="stable")
+        borders = np.searchsorted(doc[order], np.arange(len(n) + 1)).astype(np.int32)
+        rows = pa.StructArray.from_arrays([pa.array(x[order]) for x in found], ["start", "length", "sequence_id", "offset"])
+        return pa.ListArray.from_arrays(pa.array(borders), rows)
 
     placed = tokens.join(bases, (F.col("part") == F.col("_part")) & F.col("source").eqNullSafe(F.col("_source")))
-    return (
-        placed.select("key", "source", "n", "ids", (F.col("start_in_part") + F.col("base")).alias("first"))
-        .mapInArrow(pieces, PIECES).withColumnRenamed("key", key)
-    )
+    # The ids themselves do not pass through Python again: each piece is cut out of its document's where they are.
+    return placed.select(
+        "key", "source", "n", "ids", F.explode(pieces("source", F.col("start_in_part") + F.col("base"), "n")).alias("piece")
+    ).select(
+        F.col("key").alias(key), "source", "piece.start", "piece.length", F.col("n").alias("doc_tokens"), "piece.sequence_id", "piece.offset",
+        F.substring("ids", (4 * F.col("piece.start") + 1).cast("int"), (4 * F.col("piece.length")).cast("int")).alias("ids"))
