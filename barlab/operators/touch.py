@@ -26,7 +26,7 @@ when wall-clock time is not monotonic in seq (the repeated autumn hour): a
 straddling block is always searched, and only blocks after a sure match are
 skipped.
 
-Every join and window is keyed by ``(series, block)``, so a series holding a
+Every join is keyed by ``(series, block)``, so a series holding a
 third of all bars still spreads over many tasks; the summaries shrink by
 ``fanout`` per level, and adaptive execution broadcasts the small upper levels
 once their measured size allows it.
@@ -155,42 +155,40 @@ def first_touch(
         cand = cand.distinct()
 
     entry, upper, lower = F.col(entry_col), F.col(upper_col), F.col(lower_col)
-    may_hold = (F.col("max_t") >= entry) & ((F.col("hi") >= upper) | (F.col("lo") <= lower))
-    sure = F.col("min_t") >= entry
-
-    def keep_until_first_sure(step: DataFrame, per: list[str]) -> DataFrame:
-        first_sure = F.min(F.when(sure, F.col("child"))).over(Window.partitionBy(*per))
-        step = step.withColumn("_first_sure", first_sure)
-        return step.where(F.col("_first_sure").isNull() | (F.col("child") <= F.col("_first_sure"))).select(
-            *search, F.col("child").alias("block")
-        )
+
+    def may_hold(block: Column | DataFrame) -> Column:
+        return (block["max_t"] >= entry) & ((block["hi"] >= upper) | (block["lo"] <= lower))
+
+    def until_first_sure(step: DataFrame) -> DataFrame:
+        step = step.withColumn("_children", F.filter("_children", may_hold))
+        sure = F.filter("_children", lambda b: b["min_t"] >= entry)
+        step = step.withColumn("_first_sure", F.array_min(F.transform(sure, lambda b: b["child"])))
+        kept = F.filter("_children", lambda b: F.col("_first_sure").isNull() | (b["child"] <= F.col("_first_sure")))
+        return step.select(*search, F.explode(F.transform(kept, lambda b: b["child"])).alias("block"))
+
+    # A parent's children come as one array, so that a candidate stays one row until its few kept children are known.
+    children = F.collect_list(F.struct(F.col("block").alias("child"), "min_t", "max_t", "hi", "lo")).alias("_children")
 
     # The top blocks of a series are few: each is repeated per salt, so that the probes of one series spread over many tasks.
-    top = summaries[levels].select(
-        *series, F.col("block").alias("child"), "min_t", "max_t", "hi", "lo",
-        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("_salt"),
-    )
+    top = summaries[levels].groupBy(*series).agg(children)
+    top = top.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     salted = cand.withColumn("_salt", F.pmod(F.hash(*search), F.lit(SALTS)))
-    cand = keep_until_first_sure(salted.join(top, [*series, "_salt"], "inner").where(may_hold), [*search, "_salt"])
-
-    for level in range(levels, 0, -1):
-        children = summaries[level - 1].select(
-            *series, F.col("parent").alias("block"), F.col("block").alias("child"), "min_t", "max_t", "hi", "lo"
-        )
-        step = cand.join(children, [*series, "block"], "inner").where(may_hold)
-        if level == 1:
-            cand = step
-            break
-        cand = keep_until_first_sure(step, [*search, "block"])
-
-    # Level 0 children are bars that satisfy the touch predicate.
-    hit = F.struct(
-        F.col("child").alias("close_seq"),
-        F.col("min_t").alias("close_time"),
-        F.col("hi").alias("close_high"),
-        F.col("lo").alias("close_low"),
+    cand = until_first_sure(salted.join(top, [*series, "_salt"], "inner"))
+
+    for level in range(levels - 1, 0, -1):
+        below = summaries[level].groupBy(*series, F.col("parent").alias("_parent")).agg(children)
+        cand = until_first_sure(cand.join(below.withColumnRenamed("_parent", "block"), [*series, "block"], "inner"))
+
+    # Level 0 blocks are bars, which hold a match where they satisfy the touch predicate.
+    bar = summaries[0].select(*series, F.col("parent").alias("block"), F.col("block").alias("child"), "min_t", "max_t", "hi", "lo")
+    touched = cand.join(bar, [*series, "block"], "inner")
+    touched = touched.where(may_hold(touched))
+    # Within a block, one min_by per column keeps fixed-width buffers, so Spark aggregates by hash and sorts no touched bars.
+    rest = {"close_time": "min_t", "close_high": "hi", "close_low": "lo"}
+    firsts = touched.groupBy(*search, "block").agg(
+        F.min("child").alias("close_seq"), *[F.min_by(c, "child").alias(name) for name, c in rest.items()]
     )
-    found = cand.groupBy(*search).agg(F.min_by(hit, F.col("child")).alias("_hit"))
+    found = firsts.groupBy(*search).agg(F.min_by(F.struct("close_seq", *rest), "close_seq").alias("_hit"))
     return found.select(*search, "_hit.*")
 
 

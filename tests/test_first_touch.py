@@ -84,3 +84,14 @@ def test_search_scans_the_bars_once_beside_their_summary(spark, tmp_path):
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert [r.close_seq for r in found.collect()] == [400]
     assert sum("high" in line and "Relation" in line for line in plan.splitlines()) == 1
+
+
+def test_search_never_sorts_all_blocks_that_may_hold_a_match(spark):
+    """A search that can end in any later block must keep one row per parent block, or its memory grows with the series."""
+    bars = spark.sql(
+        "SELECT 'f' feed, 's' symbol, id seq, timestamp_ntz'2022-01-03' + make_dt_interval(0, 0, id) time, id high, id low FROM range(500)"
+    )
+    probes = spark.sql("SELECT 'f' feed, 's' symbol, timestamp_ntz'2022-01-03' entry_time, 7L upper, -1L lower")
+    found = first_touch(probes, bars, fanout=4)
+    assert [(r.close_seq, r.close_high, r.close_low) for r in found.collect()] == [(7, 7, 7)]
+    assert "Window" not in found._jdf.queryExecution().optimizedPlan().toString()
