@@ -5,16 +5,18 @@ later ``ingested_at``. The current bar of a ``(feed, symbol, seq)`` is the
 version with the latest ``ingested_at``; rows equal in those four columns are
 copies, so the choice is deterministic.
 
-The reduction is one ``groupBy`` with ``max_by``: Spark aggregates partially
-before the shuffle, and a key holds only a handful of versions, so no key can
-be hot however the series sizes are skewed.
+Versions are dealt out by key and sorted there. Few bars have a second
+version, so aggregating before the shuffle would hold nearly every row of an
+input file in a table of the reading task's memory and save nothing. A key
+holds only a handful of versions, so no key can be hot however the series
+sizes are skewed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SERIES = ("feed", "symbol")
@@ -29,10 +31,10 @@ def current_versions(
     """One row per ``key``: the version with the largest ``order``, all columns kept."""
     key = list(key)
     rest = [c for c in versions.columns if c not in key]
-    # One max_by per column keeps fixed-width buffers, so Spark uses a hash
-    # aggregate with partial aggregation; versions tied on ``order`` are copies.
-    latest = [F.max_by(c, order).alias(c) if c != order else F.max(c).alias(c) for c in rest]
-    return versions.groupBy(*key).agg(*latest).select(*key, *rest)
+    # The bar's number first: it tells most rows apart, so the sort seldom compares texts.
+    versions_of_key = Window.partitionBy(*reversed(key)).orderBy(order)
+    newest = versions.withColumn("_later", F.lead(F.lit(True)).over(versions_of_key)).where(F.col("_later").isNull())
+    return newest.select(*key, *rest)
 
 
 BAR_COLUMNS = ["feed", "symbol", "seq", "bar_time", "open", "high", "low", "close", "ingested_at"]
